@@ -13,7 +13,7 @@ from forecourt.config import ONE_DAY, OutcomePeriod, TrainingPeriod, shift_month
 from forecourt.functions.arithmetic import flag
 from forecourt.functions.dates import day_of
 from forecourt.operators.facts import dated
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize_as_table
 
 ANCHOR = ["user_id", "t0"]
 
@@ -33,8 +33,8 @@ class Cohort:
     purchases_from: date | None = None
 
     def materialized(self) -> Cohort:
-        """The same cohort computed once, for use in several joins."""
-        return replace(self, members=materialize(self.members))
+        """The same cohort computed once. If it proves small, joins drop other users' facts before shuffling."""
+        return replace(self, members=materialize_as_table(self.members))
 
     def with_lookback(self, months: int) -> Cohort:
         """The same members, each counting the purchases of the ``months`` before their own ``t0``."""

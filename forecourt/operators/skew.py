@@ -12,6 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.runtime import reads_little
+
 # Session option: a key with fewer rows than this is left to one task, whatever its share.
 MIN_HEAVY_ROWS_OPTION = "spark.forecourt.minHeavyKeyRows"
 DEFAULT_MIN_HEAVY_ROWS = 25_000
@@ -42,6 +44,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def heavy_keys(frame: DataFrame, *key: str) -> HeavyKeys:
     """Find the keys that would overload a task. This runs one Spark job, which shuffles only the sample."""
+    if reads_little(frame):
+        return {}
     floor = min_heavy_rows(frame.sparkSession)
     fraction = min(1.0, SAMPLE_HITS / floor)
     sample = frame.select(*key).sample(fraction, seed=0).select(F.xxhash64(*key).alias("key"))

@@ -22,6 +22,8 @@ CONCURRENT_JOBS = 10
 SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -56,6 +58,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose true size Spark checks when it decides whether to broadcast."""
+    spark = frame.sparkSession
+    folder = output_folder(spark, None, "table")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all that a frame reads is under the session's broadcast threshold, and so fits in any task."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, under the caller's job group. Results keep their order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -13,8 +13,8 @@ from forecourt.functions.dates import day_of, follows_within, wall_clock
 from forecourt.operators.cohorts import ANCHOR, Cohort
 from forecourt.operators.facts import stack
 from forecourt.operators.features import compare_datasets
-from forecourt.operators.identity import resolve_totals
 from forecourt.operators.purchases import count_transactions
+from forecourt.operators.skew import salted_join
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, literal_frame
 from forecourt.sources import FACT_TABLES, SCHEMAS, Source
@@ -82,6 +82,11 @@ def anchor_leakage_audit(spark: SparkSession, source: Source, settings: Settings
         )
         return stack(*named).groupBy("source_table", key, "day", "loaded_on").count()
 
+    def through(links: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+        # Only anchors matter here, so a key's users are counted per anchor, however many it has.
+        anchors = salted_join(links, members, ["user_id"]).groupBy(key, "t0", "label").agg(F.count("*").alias("links"))
+        return facts.join(anchors, key).withColumn("count", F.col("count") * F.col("links"))
+
     direct = by_dates(
         "user_id",
         ("purchases", programme.keyed("purchases"), "tx_date"),
@@ -93,8 +98,8 @@ def anchor_leakage_audit(spark: SparkSession, source: Source, settings: Settings
     views = by_dates("device_id", ("app_events", programme.views, "event_date"))
     reached = stack(
         direct.join(members, "user_id"),
-        resolve_totals(emails, programme.contact_links, "contact_key", members),
-        resolve_totals(views, programme.device_links, "device_id", members),
+        through(programme.contact_links, emails, "contact_key"),
+        through(programme.device_links, views, "device_id"),
         literal_frame(
             spark,
             [(name, label) for name in FACT_TABLES if name != "app_activity" for label in (0, 1)],

@@ -25,6 +25,10 @@ def month_ends(through: date, count: int) -> list[date]:
     return [shift_months(next_month, -back) - ONE_DAY for back in reversed(range(count))]
 
 
+def _kind(value: object) -> type:
+    return list if isinstance(value, tuple) else type(value)
+
+
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise ValueError(message)
@@ -65,6 +69,10 @@ class Codes:
         default_factory=lambda: {"catalog": "cata", "promo": "promo", "coupon": "coup"}
     )
 
+    def __post_init__(self) -> None:
+        for topic in self.view_topics:
+            _require(topic.isascii() and topic.isidentifier(), f"topic {topic!r} cannot be part of a column name")
+
 
 @dataclass(frozen=True)
 class FeatureRules:
@@ -148,8 +156,10 @@ class Settings:
         updated = {}
         for name, values in sections.items():
             _require(name in {section.name for section in fields(self)}, f"unknown section {name!r}")
-            unknown = set(values) - {setting.name for setting in fields(getattr(self, name))}
-            _require(not unknown, f"unknown settings in {name!r}: {sorted(unknown)}")
+            current = asdict(getattr(self, name))
+            for setting, value in values.items():
+                _require(setting in current, f"unknown setting {name}.{setting}")
+                _require(_kind(value) is _kind(current[setting]), f"{name}.{setting} must be like {current[setting]!r}")
             updated[name] = replace(getattr(self, name), **values)
         return replace(self, **updated)
 

@@ -7,16 +7,21 @@ Spark shuffles queries and candidates to bounded blocks, and a block returns onl
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.runtime import materialize
 
+# This is the library's only Python code that runs in tasks. It is sent along with them, so executors need
+# numpy, pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_CANDIDATES = 512
 
 # The cuts are learned from a sample of at most about MAX_CELLS * SAMPLE_PER_CELL points.
@@ -30,8 +35,7 @@ BLOCK_ROWS = 16_384
 DISTANCES_AT_ONCE = 1_000_000
 
 
-@dataclass(frozen=True)
-class Cells:
+class Cells(NamedTuple):
     """A k-d tree in arrays. An inner node's children are ``child`` and ``child + 1``; a leaf has child -1."""
 
     axis: np.ndarray
@@ -76,7 +80,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     # Of candidates on the very same point, only the k smallest ids can ever be chosen.
     on_same_point = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     candidates = materialize(candidates.withColumn("copy", on_same_point).where(F.col("copy") <= k).drop("copy"))
-    cells = queries.sparkSession.sparkContext.broadcast(_learn_cells(candidates, k))
+    cells = queries.sparkSession.sparkContext.broadcast(tuple(_learn_cells(candidates, k)))
     own_cell = _cells_within(cells, F.lit(0.0))[0]
     candidates = materialize(candidates.withColumn("cell", own_cell))
     queries = materialize(queries.withColumn("cell", own_cell))
@@ -114,10 +118,10 @@ def _best_cut(points: np.ndarray, min_size: int) -> tuple[int, float] | None:
     return None
 
 
-def _cells_within(cells: Broadcast[Cells], radius: Column) -> Column:
+def _cells_within(cells: Broadcast[tuple], radius: Column) -> Column:
     @F.pandas_udf("array<int>")
     def locate(points: pd.Series, radii: pd.Series) -> pd.Series:
-        return pd.Series(cells.value.within(np.stack(points), radii.to_numpy()))
+        return pd.Series(Cells(*cells.value).within(np.stack(points), radii.to_numpy()))
 
     return locate("point", radius)
 
@@ -139,7 +143,7 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         )
 
     def best_in_block(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        return _closest(asking, offered.sort_values("id"), k)
+        return _closest(asking, offered, k)
 
     block = ["block_cell", "query_part", "candidate_part"]
     return (

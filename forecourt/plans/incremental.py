@@ -19,7 +19,7 @@ from forecourt.functions.dates import month_label, wall_clock
 from forecourt.operators.cohorts import first_activation
 from forecourt.programme import Programme
 from forecourt.runtime import materialize, output_folder
-from forecourt.sources import Source, StoredTable, VersionedFolder
+from forecourt.sources import Source, StoredTable, pin_parameters
 
 # Load times at which one batch ends and the next begins.
 LOAD_BORDERS = (date(2025, 1, 1), date(2025, 6, 1), date(2025, 10, 1))
@@ -38,7 +38,7 @@ def first_activation_upsert(
     """Maintain each user's activation date batch by batch, letting late rows move it earlier."""
     folder = output_folder(spark, output, "activations")
     activity = Programme(spark, source, settings).activity
-    _pin_borders(spark, folder, borders)
+    pin_parameters(spark, folder, _parameters(settings, borders))
     for number, batch in load_batches(activity, borders):
         upsert_activations(folder, batch, number)
     return StoredTable(spark, f"{folder}/activations").read().drop("month")
@@ -55,7 +55,7 @@ def daily_purchase_merge(
     """Maintain purchase totals per user, day and category, merging late rows into days already stored."""
     folder = output_folder(spark, output, "daily_purchases")
     purchases = Programme(spark, source, settings).purchases
-    _pin_borders(spark, folder, borders)
+    pin_parameters(spark, folder, _parameters(settings, borders))
     for number, batch in load_batches(purchases, borders):
         merge_daily_purchases(folder, batch, number)
     return StoredTable(spark, f"{folder}/totals").read().drop("tx_month")
@@ -83,7 +83,7 @@ def upsert_activations(folder: str, activity: DataFrame, batch: int) -> None:
         {"inserted_batch": F.lit(batch), "updated_batch": F.lit(batch), "month": month_label(F.col("activated_on"))}
     )
     if not table.exists:
-        table.replace(arrived, batch=batch)
+        table.replace(table.clustered(arrived), batch=batch)
         return
 
     known = table.read().select("user_id", F.struct("activated_on", "inserted_batch", "month").alias("known"))
@@ -93,8 +93,8 @@ def upsert_activations(folder: str, activity: DataFrame, batch: int) -> None:
         .withColumn("inserted_batch", F.coalesce("known.inserted_batch", "inserted_batch"))
     )
     months = _months(changes.select(F.explode(F.array("month", "known.month"))))
-    unchanged = table.read(months).join(changes, "user_id", "left_anti")
-    table.replace_partitions(unchanged.unionByName(changes.drop("known")), months, batch=batch)
+    rewritten = table.read(months).join(changes, "user_id", "left_anti").unionByName(changes.drop("known"))
+    table.replace_partitions(table.clustered(rewritten), months, batch=batch)
 
 
 def merge_daily_purchases(folder: str, purchases: DataFrame, batch: int) -> None:
@@ -127,8 +127,8 @@ def merge_daily_purchases(folder: str, purchases: DataFrame, batch: int) -> None
             money_total("spend").alias("spend"),
             F.max("last_batch").alias("last_batch"),
         )
-        totals.replace_partitions(merged, months, batch=batch)
-    seen_ids.append(arrived.where("tx_count = 1").select(*transaction), batch=batch)
+        totals.replace_partitions(totals.clustered(merged), months, batch=batch)
+    seen_ids.append(seen_ids.clustered(arrived.where("tx_count = 1").select(*transaction)), batch=batch)
 
 
 def _is_due(table: StoredTable, batch: int) -> bool:
@@ -142,11 +142,5 @@ def _months(labels: DataFrame) -> list[str]:
     return [month for (month,) in labels.dropna().distinct().collect()]
 
 
-def _pin_borders(spark: SparkSession, folder: str, borders: Sequence[date]) -> None:
-    """Batch numbers only mean something under one set of borders, so a resumed run must bring the same."""
-    pinned = VersionedFolder(spark, f"{folder}/borders")
-    record = {"borders": [str(border) for border in sorted(borders)]}
-    if not pinned.exists:
-        pinned.commit(record)
-    elif pinned.record != record:
-        raise ValueError(f"{folder} was started with the batch borders {pinned.record['borders']}")
+def _parameters(settings: Settings, borders: Sequence[date]) -> dict[str, object]:
+    return {**settings.describe("codes"), "borders": [str(border) for border in sorted(borders)]}

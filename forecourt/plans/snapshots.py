@@ -45,7 +45,7 @@ def scoring_snapshot_backfill(
         dates = missing[start : start + dates_per_pass]
         rows = programme.dataset(programme.scoring_cohort(dates))
         snapshots = rows.select(F.col("t0").alias("as_of"), "user_id", *settings.features)
-        table.replace_partitions(snapshots, dates, parameters=parameters)
+        table.replace_partitions(table.clustered(snapshots), dates, parameters=parameters)
     return table.read(wanted)
 
 

@@ -14,10 +14,15 @@ from forecourt.functions.arithmetic import MONEY, money_total, or_zero, sums
 from forecourt.functions.dates import day_of, follows_within, trailing_window_exit
 from forecourt.operators.engagement import email_measures
 from forecourt.operators.facts import dated, stack
+from forecourt.operators.history import join_per_user
 from forecourt.operators.identity import resolve_totals
 from forecourt.programme import Programme
+from forecourt.runtime import materialize_as_table
 from forecourt.sources import Source
 
+# The values that a user carries from one send day to the next, and how changes to each one combine.
+_RUNNING = {"tx_1m": F.sum, "tx_3m": F.sum, "spend_3m": F.sum, "points": F.sum, "bought_on": F.max, "emailed_on": F.max}
+
 
 def points_balance_history(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The points ledger as balance intervals, for looking up any user's balance at any anchor date.
@@ -70,58 +75,58 @@ def send_day_features(spark: SparkSession, source: Source, settings: Settings =
     user reads off all anchors.
     """
     programme = Programme(spark, source, settings)
-    send_days = dated(programme.sends, "event_on").selectExpr("contact_key", "event_on AS t0").distinct()
-    changes = stack(
-        resolve_totals(send_days, programme.contact_links, "contact_key").withColumn("emailed", F.lit(True)),
-        programme.ledger.selectExpr("user_id", "entry_date + 1 AS t0", "amount AS points"),
-        _purchase_changes(programme.purchases),
-    )
-    totals = ("tx_1m", "tx_3m", "spend_3m", "points")
-    days = changes.groupBy("user_id", "t0").agg(
-        *sums(*totals), F.max("bought_on").alias("bought_on"), F.max("emailed").alias("emailed")
-    )
-    so_far = Window.partitionBy("user_id").orderBy("t0")
-    running = days.withColumns(
-        {
-            **{name: F.sum(name).over(so_far) for name in totals},
-            "bought_on": F.max("bought_on").over(so_far),
-        }
+    key_days = dated(programme.sends, "event_on").selectExpr("contact_key", "event_on AS day").distinct()
+    send_days = resolve_totals(key_days, programme.contact_links, "contact_key")
+    facts = stack(
+        programme.purchases.selectExpr("user_id", "'purchase' AS kind", "tx_date AS day", "tx_id", "amount"),
+        programme.ledger.selectExpr("user_id", "'points' AS kind", "entry_date AS day", "amount"),
+        materialize_as_table(send_days.selectExpr("user_id", "'email' AS kind", "day")),
     )
     users = programme.users.select("user_id").join(programme.activations(), "user_id", "left")
-    return (
-        running.where("emailed")
-        .join(users, "user_id")
-        .where("activated_on IS NULL OR activated_on > t0")
-        .select(
-            "user_id",
-            "t0",
-            *(or_zero(name).alias(name) for name in ("tx_1m", "tx_3m")),
-            *(or_zero(name).cast(MONEY).alias(name) for name in ("spend_3m", "points")),
-            F.datediff("t0", "bought_on").alias("days_since_purchase"),
-            follows_within("activated_on", "t0", settings.outcome.days).alias("outcome"),
-        )
+    return join_per_user(facts, users, _totals_on_send_days).select(
+        "user_id",
+        "t0",
+        *(or_zero(name).alias(name) for name in ("tx_1m", "tx_3m")),
+        *(or_zero(name).cast(MONEY).alias(name) for name in ("spend_3m", "points")),
+        F.datediff("t0", "bought_on").alias("days_since_purchase"),
+        follows_within("activated_on", "t0", settings.outcome.days).alias("outcome"),
+    )
+
+
+def _totals_on_send_days(facts: DataFrame) -> DataFrame:
+    user = ["user_id", "activated_on"]
+    next_sighting = F.lead("day").over(Window.partitionBy("user_id", "tx_id").orderBy("day"))
+    changes = (
+        facts.where("activated_on IS NULL OR day < activated_on")
+        .groupBy(*user, "kind", "tx_id", "day")
+        .agg(*sums("amount"))
+        .withColumn("handover", next_sighting + 1)
+        .select(*user, F.inline(_changes()))
     )
+    days = changes.groupBy(*user, "t0").agg(*(combine(name).alias(name) for name, combine in _RUNNING.items()))
+    so_far = Window.partitionBy("user_id").orderBy("t0")
+    running = days.withColumns({name: combine(name).over(so_far) for name, combine in _RUNNING.items()})
+    return running.where("emailed_on = t0")
 
 
-def _purchase_changes(purchases: DataFrame) -> DataFrame:
-    """How each purchase moves the trailing totals, and from which anchor date ``t0`` on.
+def _changes() -> Column:
+    """How a fact moves the running values, and from which anchor date ``t0`` on.
 
     A transaction id seen on several days hands over from one day to the next, so it never counts twice.
     """
-    lines = purchases.groupBy("user_id", "tx_id", "tx_date").agg(F.sum("amount").alias("amount"))
-    lines = lines.withColumn(
-        "handover", F.lead("tx_date").over(Window.partitionBy("user_id", "tx_id").orderBy("tx_date")) + 1
-    )
-    day, counted = F.col("tx_date"), F.expr("int(tx_id IS NOT NULL)")
+    kind, day, amount, counted = F.col("kind"), F.col("day"), F.col("amount"), F.expr("int(tx_id IS NOT NULL)")
 
     def change(t0: Column, **moves: Column) -> Column:
-        names = ("tx_1m", "tx_3m", "spend_3m", "bought_on")
-        return F.struct(t0.alias("t0"), *(moves.get(name, F.lit(None)).alias(name) for name in names))
+        return F.struct(t0.alias("t0"), *(moves.get(name, F.lit(None)).alias(name) for name in _RUNNING))
 
-    changes = F.array(
-        change(day + 1, tx_1m=counted, tx_3m=counted, spend_3m=F.col("amount"), bought_on=day),
+    of_purchase = F.array(
+        change(day + 1, tx_1m=counted, tx_3m=counted, spend_3m=amount, bought_on=day),
         change(F.least(trailing_window_exit(day, 1), "handover"), tx_1m=-counted),
         change(F.least(trailing_window_exit(day, 3), "handover"), tx_3m=-counted),
-        change(trailing_window_exit(day, 3), spend_3m=-F.col("amount")),
+        change(trailing_window_exit(day, 3), spend_3m=-amount),
+    )
+    return (
+        F.when(kind == "purchase", of_purchase)
+        .when(kind == "points", F.array(change(day + 1, points=amount)))
+        .otherwise(F.array(change(day, emailed_on=day)))
     )
-    return lines.select("user_id", F.inline(changes))

@@ -2,7 +2,7 @@
 
 from forecourt.sources.reader import Source, Sources
 from forecourt.sources.schemas import DATE_COLUMNS, FACT_TABLES, SCHEMAS, SchemaError, key_column
-from forecourt.sources.stored import StoredTable, VersionedFolder
+from forecourt.sources.stored import StoredTable, VersionedFolder, pin_parameters
 
 __all__ = [
     "DATE_COLUMNS",
@@ -14,4 +14,5 @@ __all__ = [
     "StoredTable",
     "VersionedFolder",
     "key_column",
+    "pin_parameters",
 ]

@@ -102,6 +102,14 @@ class StoredTable(VersionedFolder):
             rows = _newest_rows(rows, self.record["key"])
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows regrouped for writing, so that a small partition gets one file and a large one many tasks.
+
+        Only adaptive execution can split the large ones, so without it the rows stay where they are.
+        """
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", self.partition_by) if adaptive else rows
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self._publish(rows, self._write(rows), notes)
@@ -160,9 +168,8 @@ class StoredTable(VersionedFolder):
             rows.write.parquet(self.folder.path(name))
             return {_WHOLE: [name]}
         # Folders are named by a copy of the column, so each one can be read alone with the column in it.
-        # Rebalancing gives small partitions one file and splits large ones over many tasks.
         label = f"by_{self.partition_by}"
-        labelled = rows.withColumn(label, F.col(self.partition_by).cast("string")).hint("rebalance", label)
+        labelled = rows.withColumn(label, F.col(self.partition_by).cast("string"))
         labelled.write.partitionBy(label).parquet(self.folder.path(name))
         return {unquote(part.split("=")[1]): [f"{name}/{part}"] for part in self.folder.names(name)}
 
@@ -183,6 +190,16 @@ class StoredTable(VersionedFolder):
         )
 
 
+def pin_parameters(spark: SparkSession, folder: str, parameters: dict[str, Any]) -> None:
+    """Record a resumable job's parameters, and refuse to resume it under others, which would mix its results."""
+    pinned = VersionedFolder(spark, f"{folder}/parameters")
+    if not pinned.exists:
+        pinned.commit(parameters)
+    elif pinned.record != parameters:
+        differing = {name: value for name, value in pinned.record.items() if parameters.get(name) != value}
+        raise ValueError(f"{folder} was started with {differing}; use those or a new folder")
+
+
 def _newest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest change of each key. A key has at most one row per change set."""
     latest = F.max(_VERSION).over(Window.partitionBy(*key))

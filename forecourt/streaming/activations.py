@@ -11,9 +11,9 @@ from forecourt.operators.facts import dated, stack
 from forecourt.operators.identity import resolve
 from forecourt.operators.sequences import open_conversions
 from forecourt.programme import Programme
-from forecourt.runtime import materialize, output_folder
+from forecourt.runtime import materialize
 from forecourt.sources import Source
-from forecourt.streaming.runner import MicroBatch, Pace, keep_current
+from forecourt.streaming.runner import MicroBatch, Pace, job_folder, keep_current
 
 CONVERSION_HOURS = 7 * 24
 
@@ -39,7 +39,7 @@ def stream_outcome_labels(
         return batch.rows.join(listed, "user_id", "left").where(~too_early | F.col("listed")).drop("listed")
 
     earliest = live.activations(before=period.last_day + ONE_DAY).withColumn("outcome", F.lit(1))
-    folder = output_folder(spark, output, "live_outcomes")
+    folder = job_folder(spark, output, "live_outcomes", settings.describe("codes", "outcome"))
     return keep_current(earliest, folder, ["user_id"], pace, listed_or_withdrawn, deleted=too_early)
 
 
@@ -77,12 +77,12 @@ def stream_open_conversions(
             earlier = events.read(months).join(nearby, ["user_id", "week"], "left_semi")
             known = arrived.unionByName(materialize(earlier))
         if batch.is_new_to(events):
-            events.append(arrived, batch=batch.number)
+            events.append(events.clustered(arrived), batch=batch.number)
         return open_conversions(known, CONVERSION_HOURS)
 
     both_logs = stack(
         dated(live.opens, "event_at").select("contact_key", "event_at", "kind"),
         live.activity.selectExpr("user_id", "activity_at AS event_at", "'activity' AS kind"),
     )
-    folder = output_folder(spark, output, "live_conversions")
+    folder = job_folder(spark, output, "live_conversions", settings.describe("codes"))
     return keep_current(both_logs, folder, ["user_id", "opened_at"], pace, conversions)

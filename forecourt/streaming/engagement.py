@@ -17,9 +17,8 @@ from forecourt.operators.engagement import email_measures
 from forecourt.operators.facts import dated
 from forecourt.operators.identity import resolve_totals
 from forecourt.programme import Programme
-from forecourt.runtime import output_folder
 from forecourt.sources import Source
-from forecourt.streaming.runner import MicroBatch, Pace, keep_current
+from forecourt.streaming.runner import MicroBatch, Pace, job_folder, keep_current
 
 
 def stream_points_balance(
@@ -39,7 +38,8 @@ def stream_points_balance(
         money_total(amount).alias("points"),
         F.max("entry_date").alias("last_entry_date"),
     )
-    return keep_current(balances, output_folder(spark, output, "live_points"), ["user_id"], pace)
+    folder = job_folder(spark, output, "live_points", settings.describe("codes"))
+    return keep_current(balances, folder, ["user_id"], pace)
 
 
 def stream_email_engagement(
@@ -60,7 +60,7 @@ def stream_email_engagement(
         return batch.merged_with_result(resolve_totals(per_contact, links, "contact_key"), key, sums(*measures))
 
     events = dated(live.emails, "event_on").withColumns({"week_start": week_start(F.col("event_on")), **measures})
-    folder = output_folder(spark, output, "live_emails")
+    folder = job_folder(spark, output, "live_emails", settings.describe("codes"))
     return keep_current(events.select("contact_key", "week_start", *measures), folder, key, pace, new_totals)
 
 
@@ -94,4 +94,5 @@ def stream_app_views(
         F.col("event_date").alias("first_seen_on"),
         F.col("event_date").alias("last_seen_on"),
     )
-    return keep_current(views, output_folder(spark, output, "live_views"), key, pace, new_totals)
+    folder = job_folder(spark, output, "live_views", settings.describe("codes"))
+    return keep_current(views, folder, key, pace, new_totals)

@@ -11,9 +11,9 @@ from forecourt.functions.dates import in_trailing_window
 from forecourt.operators.facts import dated, stack
 from forecourt.operators.purchases import derived_features, row_measures
 from forecourt.programme import Programme
-from forecourt.runtime import materialize, output_folder
+from forecourt.runtime import materialize
 from forecourt.sources import Source
-from forecourt.streaming.runner import MicroBatch, Pace, keep_current
+from forecourt.streaming.runner import MicroBatch, Pace, job_folder, keep_current
 
 # A payment label as text that is never null and sorts a null label last.
 _SORTABLE_METHOD = "coalesce('0' || payment_method, '1')"
@@ -35,7 +35,7 @@ def stream_purchase_features(
     purchases = _live_purchases(Programme(spark, source, settings), pace)
     measures = row_measures(settings.rules)
     every_row = purchases.withColumns({"any_method": F.expr(_SORTABLE_METHOD), **measures})
-    first_sightings = purchases.select("user_id", F.inline(_sightings(settings))).dropna().dropDuplicates()
+    first_sightings = _first_sightings(purchases, settings)
 
     counted, label = F.col("counted"), F.col("label")
     favourite = F.coalesce(F.mode(F.when(counted == "method", label), deterministic=True), F.min("any_method"))
@@ -69,7 +69,8 @@ def stream_purchase_features(
     result = features.select(
         "user_id", "payment_group", *counts, "spend", "mean_gap_days", "weekend_share", "peak_share", "cross_sell"
     )
-    return keep_current(result, output_folder(spark, output, "live_features"), ["user_id"], pace)
+    folder = job_folder(spark, output, "live_features", settings.describe("codes", "rules", "scoring"))
+    return keep_current(result, folder, ["user_id"], pace)
 
 
 def stream_scoring_eligibility(
@@ -112,7 +113,8 @@ def stream_scoring_eligibility(
         )
 
     purchases = _live_purchases(programme, pace).where("tx_id IS NOT NULL").select("user_id", "tx_id", "tx_date")
-    return keep_current(purchases, output_folder(spark, output, "live_eligibility"), ["user_id"], pace, eligible)
+    folder = job_folder(spark, output, "live_eligibility", settings.describe("codes", "rules", "scoring"))
+    return keep_current(purchases, folder, ["user_id"], pace, eligible)
 
 
 def _live_purchases(programme: Programme, pace: Pace) -> DataFrame:
@@ -121,6 +123,13 @@ def _live_purchases(programme: Programme, pace: Pace) -> DataFrame:
     return dated(live.purchases, "tx_date", period.window_start, period.as_of)
 
 
+def _first_sightings(purchases: DataFrame, settings: Settings) -> DataFrame:
+    # Deduplicating a stream sends all copies of a row to one task, so copies are thinned per input split first.
+    lines = purchases.select("user_id", "user_key", "tx_id", "tx_date", "category", "payment_method")
+    thinned = lines.withColumn("split", F.spark_partition_id()).dropDuplicates()
+    return thinned.select("user_id", F.inline(_sightings(settings))).dropna().dropDuplicates()
+
+
 def _sightings(settings: Settings) -> Column:
     """Everything about a purchase row that counts only once, as ``(counted, label, item)``."""
     tx_id, t0 = F.col("tx_id"), F.lit(settings.scoring.as_of)

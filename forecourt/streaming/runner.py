@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from forecourt.runtime import materialize
-from forecourt.sources import StoredTable
+from forecourt.runtime import materialize, output_folder
+from forecourt.sources import StoredTable, pin_parameters
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,13 @@ class MicroBatch:
         return added.unionByName(result.read().join(added, list(key), "left_semi")).groupBy(*key).agg(*totals)
 
 
+def job_folder(spark: SparkSession, output: str | None, job: str, parameters: dict[str, object]) -> str:
+    """The folder of a streaming job. State built by one job and one set of parameters is no use to another."""
+    folder = output_folder(spark, output, job)
+    pin_parameters(spark, folder, {"job": job, **parameters})
+    return folder
+
+
 def keep_current(
     stream: DataFrame,
     folder: str,

@@ -12,6 +12,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The share of positive-negative pairs in which the positive scores higher, with ties as half."""
+    values, positive = np.asarray(scores), np.asarray(labels) == 1
+    return float((np.sign(values[positive][:, None] - values[~positive]).mean() + 1) / 2)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """Change session options for the length of a block."""

@@ -19,7 +19,11 @@ compared AS (
 )
 SELECT
     user_id,
-    CASE WHEN early_tx_count IS NULL THEN 'added' WHEN final_tx_count IS NULL THEN 'removed' ELSE 'changed' END AS status,
+    CASE
+        WHEN early_tx_count IS NULL THEN 'added'
+        WHEN final_tx_count IS NULL THEN 'removed'
+        ELSE 'changed'
+    END AS status,
     changed_features, early_tx_count, final_tx_count
 FROM compared
 LEFT JOIN (

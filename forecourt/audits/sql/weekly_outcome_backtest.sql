@@ -4,7 +4,9 @@ WITH weeks AS (
     FROM range(52) AS steps (step)
 ),
 members AS (
-    SELECT as_of, user_id, activated_on, count(DISTINCT tx_id) FILTER (tx_date >= window_start AND tx_date < as_of) AS ids
+    SELECT
+        as_of, user_id, activated_on,
+        count(DISTINCT tx_id) FILTER (tx_date >= window_start AND tx_date < as_of) AS ids
     FROM weeks
     JOIN user_milestones ON registered_on BETWEEN window_start AND as_of AND (activated_on <= as_of) IS NOT TRUE
     LEFT JOIN consumer_purchases USING (user_id)

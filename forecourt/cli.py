@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from forecourt import audits, insights, models, plans, streaming
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = _settings(options)
         spark = build_session(f"forecourt {options['job']}")
         rows = job(spark, options["source"], settings, **_job_arguments(job, options))
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"forecourt: {error}", file=sys.stderr)
         return 1
     if rows is not None and "save" in options:

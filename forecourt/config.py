@@ -163,6 +163,10 @@ class Settings:
             updated[name] = replace(getattr(self, name), **values)
         return replace(self, **updated)
 
+    def require_outcome_after_scoring(self) -> None:
+        """For jobs that pair the two periods: an outcome cannot be predicted from a day that it precedes."""
+        _require(self.outcome.first_day > self.scoring.as_of, "the outcome window must start after the as-of date")
+
     def describe(self, *sections: str) -> dict[str, Any]:
         """The named sections as plain JSON values, to be stored beside a result."""
         return json.loads(json.dumps({name: asdict(getattr(self, name)) for name in sections}, default=str))

@@ -15,5 +15,7 @@ steps AS (
     WHERE step.activated > 0
     GROUP BY ALL
 )
-SELECT *, 1 - product(1 - activated / at_risk) OVER (PARTITION BY cohort_quarter ORDER BY duration_days) AS activated_share
+SELECT
+    *,
+    1 - product(1 - activated / at_risk) OVER (PARTITION BY cohort_quarter ORDER BY duration_days) AS activated_share
 FROM steps

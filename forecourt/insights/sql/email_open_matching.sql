@@ -1,5 +1,7 @@
 -- needs: email_log
-WITH sent AS (SELECT DISTINCT contact_key, event_at AS sent_at FROM email_log WHERE kind = 'sent' AND event_at IS NOT NULL),
+WITH sent AS (
+    SELECT DISTINCT contact_key, event_at AS sent_at FROM email_log WHERE kind = 'sent' AND event_at IS NOT NULL
+),
 opened AS (
     SELECT sent.contact_key, sent_at, min(epoch_us(event_at) - epoch_us(sent_at)) / 3600e6 AS hours_to_open
     FROM (FROM email_log WHERE kind = 'open') AS opens

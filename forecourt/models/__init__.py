@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply models of activation, on Spark ML."""
+"""Jobs that train, evaluate and apply models of activation, on Spark ML."""
 
 from forecourt.models.explanation import activation_drivers, activation_score_reasons
 from forecourt.models.propensity import ActivationModel

@@ -5,33 +5,36 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULTS, Settings
-from forecourt.models.propensity import ActivationModel, fit_classifier, logistic, model_terms, plain_terms
+from forecourt.models.newton import fit_ridge_logistic
+from forecourt.models.propensity import ActivationModel, model_terms, plain_terms
 from forecourt.models.scaling import standardised
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, literal_frame, materialize
 from forecourt.sources import Source
 
+WEIGHT_PENALTY = 0.005
+
 
 def activation_drivers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How much one standard deviation of each term multiplies the odds of activating.
 
-    The model is a logistic regression that minimises mean log loss plus 0.005 times the squared weights.
-    There are no rows unless both labels occur.
+    The model is a logistic regression that minimises mean log loss plus ``WEIGHT_PENALTY`` times the sum of
+    squared weights, with a free intercept. There are no rows unless both labels occur.
     """
     training = materialize(Programme(spark, source, settings).training_set())
     terms = plain_terms(settings)
-    point = standardised(training, [F.expr(term.expression) for term in terms.values()])
-    estimator = logistic(0.01, standardization=False, tol=1e-12, maxIter=500)
-    model = fit_classifier(training.select("label", array_to_vector(point).alias("features")), estimator)
     weights = {}
-    if isinstance(model, LogisticRegressionModel):
-        weights = {**dict(zip(terms, model.coefficients.toArray())), "intercept": model.intercept}
+    if training.select("label").distinct().count() == 2:
+        point = F.array_append(standardised(training, [F.expr(term.expression) for term in terms.values()]), 1.0)
+        penalties = np.array([2 * WEIGHT_PENALTY] * len(terms) + [0])
+        fitted = fit_ridge_logistic(materialize(training.select("label", point.alias("point"))), penalties)
+        weights = dict(zip([*terms, "intercept"], fitted))
     ratios = [(term, math.exp(weight)) for term, weight in weights.items()]
     return literal_frame(spark, ratios, "term string, odds_ratio double")
 

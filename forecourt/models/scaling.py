@@ -17,4 +17,5 @@ def standardised(basis: DataFrame, values: Sequence[Column]) -> Column:
     moments = basis.agg(
         *(F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_samp(value))) for value in values)
     ).first()
-    return F.array(*((value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(values, moments)))
+    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(values, moments)]
+    return F.array(*scaled)

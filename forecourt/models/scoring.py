@@ -129,7 +129,9 @@ def _store_scores(rows: DataFrame, model: str, folder: str) -> DataFrame:
 
 def _fresh_scores(programme: Programme) -> DataFrame:
     programme.sources.check()
-    model, rows = in_parallel(programme.spark, [lambda: _train(programme), lambda: materialize(programme.scoring_set())])
+    model, rows = in_parallel(
+        programme.spark, [lambda: _train(programme), lambda: materialize(programme.scoring_set())]
+    )
     return model.score(rows).select(F.lit(programme.settings.scoring.as_of).alias("as_of"), "user_id", "score")
 
 

@@ -90,8 +90,9 @@ def _centres(users: DataFrame, count: int) -> list[list[float]]:
     points = users.select(array_to_vector("point").alias("features"))
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
-        # One seeding step per centre also finds rare points when most users share a few.
-        model = KMeans(k=count, seed=seed, initSteps=count, maxIter=30, tol=1e-3).fit(points)
+        # One seeding step per centre also finds rare points when most users share a few. Unlike the block
+        # solver, the row solver accepts fewer distinct points than centres.
+        model = KMeans(k=count, seed=seed, initSteps=count, solver="row", maxIter=30, tol=1e-3).fit(points)
         return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
     return min(in_parallel(points.sparkSession, [partial(fit, seed) for seed in range(KMEANS_STARTS)]))[1]

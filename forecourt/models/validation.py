@@ -1,4 +1,4 @@
-"""Judges models on training users whom they have not seen."""
+"""Evaluates models on training users whom they have not seen."""
 
 from __future__ import annotations
 

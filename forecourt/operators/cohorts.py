@@ -31,10 +31,11 @@ class Cohort:
     last_t0: date
     first_t0: date | None = None
     purchases_from: date | None = None
+    computed: bool = False
 
     def materialized(self) -> Cohort:
         """The same cohort computed once. If it proves small, joins drop other users' facts before shuffling."""
-        return replace(self, members=materialize_as_table(self.members))
+        return self if self.computed else replace(self, members=materialize_as_table(self.members), computed=True)
 
     def with_lookback(self, months: int) -> Cohort:
         """The same members, each counting the purchases of the ``months`` before their own ``t0``."""

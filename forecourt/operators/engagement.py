@@ -55,14 +55,23 @@ def _linked_totals(
 def _daily_totals(
     facts: DataFrame, key: str, day: str, measures: Mapping[str, Column], cohort: Cohort
 ) -> DataFrame:
-    # No member can tell apart the days before the cohort's earliest anchor, so those share one row.
-    told_apart = F.greatest(day, F.lit(cohort.first_t0 - ONE_DAY)) if cohort.first_t0 else F.col(day)
     return (
         facts.where(F.col(day) < cohort.last_t0)
-        .groupBy(key, told_apart.alias("day"))
+        .groupBy(key, _coarsened(day, cohort).alias("day"))
         .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     )
 
 
+def _coarsened(day: str, cohort: Cohort) -> Column:
+    """No member can tell apart the days before the cohort's earliest anchor, so those count as one day.
+
+    With a single anchor date the day is a constant, and the grouping shares its shuffle with the next join.
+    """
+    if cohort.first_t0 is None:
+        return F.col(day)
+    eve = F.lit(cohort.first_t0 - ONE_DAY)
+    return eve if cohort.first_t0 == cohort.last_t0 else F.greatest(day, eve)
+
+
 def _totals_before_anchor(days: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     return days.where("day < t0").groupBy(*ANCHOR).agg(*sums(*measures))

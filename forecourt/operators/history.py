@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.cohorts import Cohort
 from forecourt.operators.facts import dated
 from forecourt.operators.skew import heavy_keys, is_heavy, salted_join
+from forecourt.runtime import reads_little
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -22,17 +23,15 @@ _IN_WINDOW = "tx_date >= purchases_from AND tx_date < t0"
 
 def history_before_anchor(purchases: DataFrame, cohort: Cohort) -> DataFrame:
     """Every member's history row by row, with the member's ``t0`` and ``label``."""
-    return salted_join(_candidates(purchases, cohort), _windows(cohort), ["user_id"]).where(_IN_WINDOW)
+    return salted_join(*_join_sides(purchases, cohort), ["user_id"]).where(_IN_WINDOW)
 
 
 def summarise_history(
     purchases: DataFrame, cohort: Cohort, summary: Summary, heavy_summary: Summary | None = None
 ) -> DataFrame:
     """Apply ``summary``, a chain of groupings and windows keyed by ``user_id`` and more, to the history."""
-    candidates, windows = _candidates(purchases, cohort), _windows(cohort)
     return join_per_user(
-        candidates,
-        windows,
+        *_join_sides(purchases, cohort),
         lambda rows: summary(rows.where(_IN_WINDOW)),
         lambda rows: (heavy_summary or summary)(rows.where(_IN_WINDOW)),
     )
@@ -56,9 +55,8 @@ def join_per_user(
     return summary(ordinary_rows).unionByName((heavy_summary or summary)(heavy_rows))
 
 
-def _candidates(purchases: DataFrame, cohort: Cohort) -> DataFrame:
-    return dated(purchases, "tx_date", cohort.purchases_from, cohort.last_t0)
-
-
-def _windows(cohort: Cohort) -> DataFrame:
-    return cohort.members.select("user_id", "t0", "label", "purchases_from")
+def _join_sides(purchases: DataFrame, cohort: Cohort) -> tuple[DataFrame, DataFrame]:
+    """The purchases that any member could need, and the members' windows."""
+    members = cohort.members if reads_little(purchases) else cohort.materialized().members
+    windows = members.select("user_id", "t0", "label", "purchases_from")
+    return dated(purchases, "tx_date", cohort.purchases_from, cohort.last_t0), windows

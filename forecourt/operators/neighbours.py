@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.runtime import materialize
 
-# This is the library's only Python code that runs in tasks. It is sent along with them, so executors need
-# numpy, pandas and pyarrow but not this package.
+# This module's code is sent along with its tasks, so executors need numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_CANDIDATES = 512
@@ -167,8 +166,8 @@ def _closest(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.Data
         last = min(k, len(offered)) - 1
         limit = np.minimum(np.partition(distance, last, axis=1)[:, last], np.asarray(chunk.get("radius", np.inf)))
         rows, matches = np.nonzero(distance <= limit[:, None])
-        ids = chunk["id"].to_numpy()
-        found.append(pd.DataFrame({"id": ids[rows], "match_id": offered_ids[matches], "distance": distance[rows, matches]}))
+        ids = chunk["id"].to_numpy()[rows]
+        found.append(pd.DataFrame({"id": ids, "match_id": offered_ids[matches], "distance": distance[rows, matches]}))
     return pd.concat(found)
 
 

@@ -32,8 +32,7 @@ def publish_model_datasets(
     runs. A restarted run skips datasets that are already stored with the same parameters; ``rebuild`` builds
     them again, as is needed after late rows have arrived.
     """
-    if settings.outcome.first_day <= settings.scoring.as_of:
-        raise ValueError("the outcome window must start after the as-of date")
+    settings.require_outcome_after_scoring()
     programme = Programme(spark, source, settings)
     programme.sources.check()
     folder = output_folder(spark, output, "release")

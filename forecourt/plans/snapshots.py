@@ -71,7 +71,7 @@ def scoring_set_refresh(
     parameters = settings.describe("codes", "rules", "scoring")
 
     if table.notes.get("parameters") == parameters:
-        return report.read()
+        return StoredTable(spark, report.folder.location, version=table.notes["report"]).read()
     if not table.exists:
         earlier = as_of - timedelta(days=start_days_back)
         both = materialize(programme.dataset(programme.scoring_cohort([earlier, as_of])))
@@ -85,7 +85,8 @@ def scoring_set_refresh(
     changes = materialize(_actions(table.read(), current, settings))
     report.replace(_explained(changes, programme), previous_as_of=table.notes["as_of"], as_of=as_of)
     merged = changes.where("action != 'keep'").selectExpr("user_id", "0 AS label", "new.*")
-    table.upsert(merged, ["user_id"], deleted=F.col("tx_count").isNull(), as_of=as_of, parameters=parameters)
+    gone = F.col("tx_count").isNull()
+    table.upsert(merged, ["user_id"], deleted=gone, as_of=as_of, parameters=parameters, report=report.version)
     return report.read()
 
 

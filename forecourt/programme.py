@@ -143,6 +143,7 @@ class Programme:
 
     def with_outcome(self, users: DataFrame) -> DataFrame:
         """Add ``outcome``: 1 for users who activated in the outcome period, else 0."""
+        self.settings.require_outcome_after_scoring()
         return users.join(self.outcome_labels(), "user_id", "left").fillna({"outcome": 0})
 
     def eligible_buyers(self, cohort: Cohort, columns: Sequence[Column]) -> DataFrame:

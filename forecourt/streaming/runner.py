@@ -37,6 +37,8 @@ class MicroBatch:
 
     def is_new_to(self, table: StoredTable) -> bool:
         """Whether a table has yet to take this batch. Spark replays the last batch after some stops."""
+        if table.exists and table.notes["batch"] > self.number:
+            raise ValueError(f"{table.folder.location} is ahead of its checkpoint; restore that or use a new folder")
         return not table.exists or table.notes["batch"] < self.number
 
     def merged_with_result(self, parts: DataFrame, key: Sequence[str], totals: Sequence[Column]) -> DataFrame:

@@ -55,7 +55,8 @@ def arrow_table(table: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -
     """Rows of a source table, as mappings or in column order. Missing values are null; dates may be text."""
     schema = to_arrow_schema(SCHEMAS[table])
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return pa.table({field.name: [_typed(row.get(field.name), field.type) for row in named] for field in schema}, schema)
+    columns = {field.name: [_typed(row.get(field.name), field.type) for row in named] for field in schema}
+    return pa.table(columns, schema=schema)
 
 
 def write_sources(folder: Path, **tables: Iterable[Sequence[Any] | Mapping[str, Any]]) -> str:

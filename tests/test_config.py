@@ -1,6 +1,7 @@
 """Settings and their calendar helpers."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,12 @@ def test_the_model_has_22_features_and_none_gives_the_label_away():
     assert not {"user_id", "label", "t0"} & set(DEFAULTS.features)
 
 
+def test_the_example_file_states_the_defaults():
+    example = Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text())
+    sections = ("codes", "rules", "training", "scoring", "outcome")
+    assert example.describe(*sections) == DEFAULTS.describe(*sections)
+
+
 def test_toml_overrides_only_what_it_names():
     loaded = Settings.from_toml('[scoring]\nas_of = 2025-06-30\n[codes]\nchannels = ["TILL"]')
     assert loaded.scoring.window_start == date(2025, 2, 28)

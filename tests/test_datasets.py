@@ -113,7 +113,9 @@ def test_dates_codes_and_rules_are_parameters(spark, worked_example):
     )
     rows = plans.training_set(spark, worked_example, settings)
     assert rows.columns[3:] == settings.features
-    chosen = rows.select("user_id", "label", "payment_group", "tx_store", "tx_2m", "weekend_share", "peak_share", "saw_brochure")
+    chosen = rows.select(
+        "user_id", "label", "payment_group", "tx_store", "tx_2m", "weekend_share", "peak_share", "saw_brochure"
+    )
     assert tuples(chosen) == [(1, 0, "CREDIT CARD", 1, 1, 0.333, 0.333, 1), (3, 0, "CASH", 0, 0, 1.0, 1.0, 0)]
 
 
@@ -122,6 +124,11 @@ def test_a_longer_lookback_reaches_earlier_purchases(spark, worked_example):
     assert tuples(rows.select("user_id", "tx_count", "tx_fuel")) == [(4, 3, 1)]
 
 
+def test_outcomes_must_follow_the_scoring_date(spark, worked_example):
+    with pytest.raises(ValueError, match="must start after"):
+        plans.labelled_scoring_set(spark, worked_example, DEFAULTS.changed(scoring={"as_of": date(2025, 10, 31)}))
+
+
 def test_a_rerun_replaces_the_stored_rows_and_the_view(spark, worked_example, tmp_path):
     plans.outcome_labels(spark, worked_example, output=tmp_path, view="latest_outcomes")
     one_day = DEFAULTS.changed(outcome={"last_day": date(2025, 10, 1)})
@@ -130,7 +137,7 @@ def test_a_rerun_replaces_the_stored_rows_and_the_view(spark, worked_example, tm
 
 
 def test_malformed_keys_in_scope_are_reported_or_fail_a_strict_run(spark, tmp_path, caplog):
-    folder = extended(tmp_path / "in", purchases=[purchase("GUEST", "g", "2025-01-01"), purchase(None, "n", "2025-01-01")])
+    folder = extended(tmp_path / "in", purchases=[purchase(user, "g", "2025-01-01") for user in ("GUEST", None)])
     with pytest.raises(MalformedKeyError, match="1 in purchases, such as 'GUEST'"):
         plans.training_set(spark, folder, output=tmp_path / "out", strict=True)
     assert not StoredTable(spark, tmp_path / "out").exists

@@ -14,11 +14,11 @@ from tests.support import key, purchase, records, run_sql, stated, tuples, write
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
     """Two months at one site, with several times more users and amounts than any sketch keeps."""
+    users = [n % 150 if n % 3 == 0 else n % 70_000 for n in range(150_000)]
     return write_sources(
         tmp_path_factory.mktemp("crowded"),
         purchases=[
-            purchase(n % 150 if n % 3 == 0 else n % 70_000, "a", f"2025-0{1 + n % 2}-15", amount=n * 7919 % 99_991 / 100)
-            for n in range(150_000)
+            purchase(user, "a", f"2025-0{1 + n % 2}-15", amount=n * 7919 % 99_991 / 100) for n, user in enumerate(users)
         ],
         app_activity=[(key(user), "2025-01-20") for user in range(40_000, 100_000)],
     )

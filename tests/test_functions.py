@@ -46,8 +46,8 @@ def test_unlisted_payment_labels_pass_through(spark):
 @pytest.mark.parametrize("places", [0, 2, 3])
 def test_ratios_round_exactly_with_halves_away_from_zero(spark, places):
     pairs = [(n, d) for n in range(-60, 200) for d in range(90)] + [(10**12 - 1, 2 * 10**12), (1, 2000), (23, 40)]
-    ratios = literal_frame(spark, pairs, "n bigint, d bigint").withColumn("r", rounded_ratio(F.col("n"), F.col("d"), places))
-    for n, d, found in tuples(ratios):
+    frame = literal_frame(spark, pairs, "n bigint, d bigint")
+    for n, d, found in tuples(frame.select("n", "d", rounded_ratio(F.col("n"), F.col("d"), places))):
         if d == 0:
             assert found is None
         else:

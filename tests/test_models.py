@@ -48,8 +48,8 @@ def activated_within(folder, users, days, of=AS_OF):
 
 
 def buying_profile(rows):
-    spend = rows.spend.astype(float).clip(lower=0)
-    columns = [np.log(rows.tx_count), np.log1p(spend), rows.tx_fuel / rows.tx_count, rows.weekend_share, rows.peak_share]
+    log_spend = np.log1p(rows.spend.astype(float).clip(lower=0))
+    columns = [np.log(rows.tx_count), log_spend, rows.tx_fuel / rows.tx_count, rows.weekend_share, rows.peak_share]
     return pd.concat(columns, axis=1, ignore_index=True)
 
 
@@ -176,8 +176,9 @@ def test_reasons_are_the_largest_contributions_each_way(spark, medium, training)
     expected = set()
     for row in records(with_contributions(training, scoring, DEFAULTS)):
         for effect, sign in (("raised", 1), ("lowered", -1)):
-            parts = sorted(((sign * part["contribution"], part["feature"]) for part in row["contributions"]), reverse=True)
-            expected |= {(row["user_id"], effect, rank, name) for rank, (size, name) in enumerate(parts[:3], 1) if size > 0}
+            parts = [(sign * part["contribution"], part["feature"]) for part in row["contributions"]]
+            largest = [name for size, name in sorted(parts, reverse=True)[:3] if size > 0]
+            expected |= {(row["user_id"], effect, rank, name) for rank, name in enumerate(largest, start=1)}
     found = models.activation_score_reasons(spark, medium).select("user_id", "effect", "reason_rank", "feature")
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
@@ -215,7 +216,8 @@ def test_uplift_finds_a_planted_effect_despite_targeted_mailing(spark):
     chance = np.random.default_rng(7)
     past = pd.DataFrame({"keen": chance.integers(0, 2, 20_000), "persuadable": chance.integers(0, 2, 20_000)})
     past["emailed"] = (chance.random(len(past)) < 0.15 + 0.7 * past.keen).astype(int)
-    past["label"] = (chance.random(len(past)) < 0.1 + 0.4 * past.keen + 0.3 * past.emailed * past.persuadable).astype(int)
+    true_rate = 0.1 + 0.4 * past.keen + 0.3 * past.emailed * past.persuadable
+    past["label"] = (chance.random(len(past)) < true_rate).astype(int)
     assert past.groupby("emailed").label.mean().diff().iloc[-1] > 0.4
 
     rows = spark.createDataFrame(past).coalesce(1)

@@ -60,7 +60,9 @@ def test_next_events_of_light_and_heavy_keys(spark):
     def following(key, moment, kind):
         return min((at for other, at, what in events if (other, what) == (key, kind) and at > moment), default=None)
 
-    expected = {(key, at, (key, at, "a") in events, following(key, at, "a"), following(key, at, "b")) for key, at, _ in events}
+    expected = {
+        (key, at, (key, at, "a") in events, following(key, at, "a"), following(key, at, "b")) for key, at, _ in events
+    }
     found = with_next_events(frame, "key", ["a", "b"]).select("key", "event_at", "is_a", "next_a", "next_b")
     assert Counter(tuples(found)) == Counter(expected)
 

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from forecourt import Programme
+from forecourt.sources import DATE_COLUMNS
 from tests.support import sample_tables, session_options
 
 UNSCALABLE = ("Python", "Cartesian", "NestedLoop", "Expand", "SinglePartition")
@@ -33,10 +34,9 @@ def programme(spark):
 def test_each_fact_table_is_scanned_once_with_its_filters_and_needed_columns(programme, dataset, end):
     plan = plan_of(getattr(programme, dataset)())
     assert not [word for word in (*UNSCALABLE, "Broadcast") if word in plan]
-    dated_by = {"purchases": "tx_date", "points_ledger": "entry_date", "email_sends": "event_at", "app_events": "event_date"}
-    for table, column in dated_by.items():
+    for table in ("purchases", "points_ledger", "email_sends", "email_opens", "app_events"):
         (scan,) = scans(plan, table)
-        assert f"LessThan({column},{end}" in scan
+        assert f"LessThan({DATE_COLUMNS[table]},{end}" in scan
         assert "loaded_at" not in scan and "site" not in scan
     assert "In(merchant, [FUEL,SHOP_A,SHOP_B])" in scans(plan, "purchases")[0]
 

@@ -32,7 +32,8 @@ def stopped_before(table: str, version: int):
 
 def test_a_release_appears_whole_and_builds_each_dataset_once(spark, worked_example, tmp_path):
     def versions():
-        return [StoredTable(spark, tmp_path / name).version for name in ("training_set", "scoring_set", "outcome_labels")]
+        names = ("training_set", "scoring_set", "outcome_labels")
+        return [StoredTable(spark, tmp_path / name).version for name in names]
 
     with stopped_before("scoring_set", 1):
         plans.publish_model_datasets(spark, worked_example, output=tmp_path)
@@ -90,8 +91,14 @@ def test_a_stopped_refresh_leaves_last_week_and_a_repeated_one_changes_nothing(s
         assert table.version == 2
         assert_same_rows(table.read(), stated(awkward, "scoring_set"))
 
+    earlier = DEFAULTS.changed(scoring={"as_of": date(2025, 9, 1)})
     with pytest.raises(ValueError, match="already as of 2025-09-30"):
-        plans.scoring_set_refresh(spark, awkward, DEFAULTS.changed(scoring={"as_of": date(2025, 9, 1)}), output=tmp_path)
+        plans.scoring_set_refresh(spark, awkward, earlier, output=tmp_path)
+
+    later = DEFAULTS.changed(scoring={"as_of": date(2025, 10, 7)})
+    with stopped_before("scoring_set", 3):
+        plans.scoring_set_refresh(spark, awkward, later, output=tmp_path)
+    assert_same_rows(plans.scoring_set_refresh(spark, awkward, output=tmp_path), expected)
 
 
 @pytest.mark.parametrize(
@@ -125,7 +132,8 @@ def test_a_late_purchase_rewrites_only_its_month(spark, tmp_path):
 def test_a_late_activity_moves_its_user_to_an_earlier_month(spark, tmp_path):
     batches = [[(key(1), "2025-03-05"), (key(2), "2025-04-05")], [], [(key(1), "2025-01-05"), (key(2), "2025-04-05")]]
     for number, rows in enumerate(batches, start=1):
-        upsert_activations(tmp_path, Programme(spark, write_sources(tmp_path / str(number), app_activity=rows)).activity, number)
+        batch = Programme(spark, write_sources(tmp_path / str(number), app_activity=rows)).activity
+        upsert_activations(tmp_path, batch, number)
     table = StoredTable(spark, tmp_path / "activations")
     assert tuples(table.read().drop("month")) == [(1, date(2025, 1, 5), 1, 3), (2, date(2025, 4, 5), 1, 1)]
     assert table.layout["2025-04"] == StoredTable(spark, tmp_path / "activations", version=1).layout["2025-04"]
@@ -142,4 +150,5 @@ def test_a_second_purchase_load_stores_no_row_again(spark, tmp_path):
     assert list(checked.layout) == ["2025-03", "2025-04"]
     assert tuples(checked.read().select("user_id", "category")) == [(1, "fuel"), (2, "store")]
     assert quarantine.columns == [*SCHEMAS["purchases"].names, "status"]
-    assert tuples(quarantine.select("tx_id", "status")) == [("a", "no_user_key"), ("b", "bad_user_key"), ("c", "no_date")]
+    reasons = dict(tuples(quarantine.select("tx_id", "status")))
+    assert reasons == {"a": "no_user_key", "b": "bad_user_key", "c": "no_date"}

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULTS, Settings
-from forecourt.functions.arithmetic import or_zero
 from forecourt.operators.facts import stack
 from forecourt.operators.ranking import feature_values, ranked_values, value_counts, with_quantile_bin
 from forecourt.operators.skew import salted_join

@@ -95,6 +95,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (right_heavy and how != "inner"):
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
+    if any(left.schema[name].dataType != right.schema[name].dataType for name in on):
+        raise ValueError("keys are recognised by their hash, so they need the same type on both sides")
     left_heavy = heavy_keys(left, *on) if left_heavy is None else left_heavy
     right_heavy = {key: slices for key, slices in (right_heavy or {}).items() if key not in left_heavy}
     if not left_heavy and not right_heavy:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import DEFAULTS, Settings
 from forecourt.operators import engagement
+from forecourt.operators.cohorts import Cohort
 from forecourt.operators.features import assemble_features
 from forecourt.programme import Programme
 from forecourt.sources import Source
@@ -80,15 +81,14 @@ def purchase_cadence(spark: SparkSession, source: Source, settings: Settings = D
 
 def points_balance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The loyalty points balance on the eve of the anchor date."""
-    programme = Programme(spark, source, settings)
-    return engagement.points_balance(programme.ledger, programme.training_cohort()).drop("t0")
+    programme, cohort = _open(spark, source, settings, "points_ledger")
+    return engagement.points_balance(programme.ledger, cohort).drop("t0")
 
 
 def email_engagement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Emails sent and opened before the anchor date. Opens are not matched to sends and may exceed them."""
-    programme = Programme(spark, source, settings)
-    counts = engagement.email_engagement(programme.emails, programme.contact_links, programme.training_cohort())
-    return counts.drop("t0")
+    programme, cohort = _open(spark, source, settings, "email_sends", "email_opens", "contacts")
+    return engagement.email_engagement(programme.emails, programme.contact_links, cohort).drop("t0")
 
 
 def app_view_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,13 +103,19 @@ def app_view_flags(spark: SparkSession, source: Source, settings: Settings = DEF
     return _view_block(spark, source, settings, *settings.view_features)
 
 
-def _purchase_block(spark: SparkSession, source: Source, settings: Settings, *columns: str) -> DataFrame:
+def _open(spark: SparkSession, source: Source, settings: Settings, *tables: str) -> tuple[Programme, Cohort]:
     programme = Programme(spark, source, settings)
-    return programme.purchase_features(programme.training_cohort()).select("user_id", *columns)
+    programme.sources.check("users", "app_activity", *tables)
+    return programme, programme.training_cohort()
+
+
+def _purchase_block(spark: SparkSession, source: Source, settings: Settings, *columns: str) -> DataFrame:
+    programme, cohort = _open(spark, source, settings, "purchases")
+    return programme.purchase_features(cohort).select("user_id", *columns)
 
 
 def _view_block(spark: SparkSession, source: Source, settings: Settings, *columns: str) -> DataFrame:
-    programme = Programme(spark, source, settings)
-    cohort = programme.training_cohort().materialized()
+    programme, cohort = _open(spark, source, settings, "app_events", "devices")
+    cohort = cohort.materialized()
     counts = engagement.app_view_counts(programme.views, programme.device_links, cohort, settings.codes)
     return assemble_features(cohort.members, [counts], ["user_id", *columns], zero_filled=columns)

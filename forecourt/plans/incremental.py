@@ -17,14 +17,16 @@ from forecourt.config import DEFAULTS, Settings
 from forecourt.functions.arithmetic import money_total, sums
 from forecourt.functions.dates import month_label, wall_clock
 from forecourt.operators.cohorts import first_activation
+from forecourt.operators.facts import stack
 from forecourt.programme import Programme
-from forecourt.runtime import materialize, output_folder
+from forecourt.runtime import in_parallel, materialize, output_folder
 from forecourt.sources import Source, StoredTable, pin_parameters
 
 # Load times at which one batch ends and the next begins.
 LOAD_BORDERS = (date(2025, 1, 1), date(2025, 6, 1), date(2025, 10, 1))
 
 _DAY = ["tx_month", "user_id", "tx_date", "category"]
+_TRANSACTION = [*_DAY, "tx_id"]
 
 
 def first_activation_upsert(
@@ -101,34 +103,40 @@ def merge_daily_purchases(folder: str, purchases: DataFrame, batch: int) -> None
     """Merge one batch of in-scope purchases into ``<folder>/totals``, rewriting only the months it touches.
 
     Distinct counts cannot be added up, so ``<folder>/seen_ids`` remembers which transaction ids each day has
-    counted. It is written after the totals, which therefore always meet the ids of earlier batches only.
+    counted, and in which batch.
     """
-    totals = StoredTable(purchases.sparkSession, f"{folder}/totals", partition_by="tx_month")
-    seen_ids = StoredTable(purchases.sparkSession, f"{folder}/seen_ids", partition_by="tx_month")
-    if not _is_due(seen_ids, batch):
+    spark = purchases.sparkSession
+    totals = StoredTable(spark, f"{folder}/totals", partition_by="tx_month")
+    seen_ids = StoredTable(spark, f"{folder}/seen_ids", partition_by="tx_month")
+    if not _is_due(totals, batch) and not _is_due(seen_ids, batch):
         return
-    transaction = [*_DAY, "tx_id"]
     rows = purchases.withColumn("tx_month", month_label(F.col("tx_date")))
     months = _months(rows.select("tx_month"))
-    arrived = rows.groupBy(*transaction).agg(F.count("*").alias("purchase_rows"), F.sum("amount").alias("spend"))
-    known = seen_ids.read(months) if seen_ids.exists else arrived.select(*transaction).limit(0)
+    counted = seen_ids.read(months).where(F.col("batch") < batch) if seen_ids.exists else rows.limit(0)
     arrived = materialize(
-        arrived.join(known.withColumn("known", F.lit(True)), transaction, "left")
-        .withColumns({"tx_count": F.expr("bigint(tx_id IS NOT NULL AND known IS NULL)"), "last_batch": F.lit(batch)})
-        .drop("known")
+        rows.groupBy(*_TRANSACTION)
+        .agg(F.count("*").alias("purchase_rows"), F.sum("amount").alias("spend"))
+        .join(counted.select(*_TRANSACTION, F.lit(True).alias("counted")), _TRANSACTION, "left")
+        .withColumn("tx_count", F.expr("bigint(tx_id IS NOT NULL AND counted IS NULL)"))
     )
 
-    if _is_due(totals, batch):
-        parts = arrived.drop("tx_id")
+    def add_to_totals() -> None:
+        parts = arrived.withColumn("last_batch", F.lit(batch))
         if totals.exists:
-            parts = parts.unionByName(totals.read(months))
+            parts = stack(parts, totals.read(months))
         merged = parts.groupBy(*_DAY).agg(
             *sums("purchase_rows", "tx_count"),
             money_total("spend").alias("spend"),
             F.max("last_batch").alias("last_batch"),
         )
         totals.replace_partitions(totals.clustered(merged), months, batch=batch)
-    seen_ids.append(seen_ids.clustered(arrived.where("tx_count = 1").select(*transaction)), batch=batch)
+
+    def remember_ids() -> None:
+        new_ids = arrived.where("tx_count = 1").select(*_TRANSACTION, F.lit(batch).alias("batch"))
+        seen_ids.append(seen_ids.clustered(new_ids), batch=batch)
+
+    writes = {add_to_totals: totals, remember_ids: seen_ids}
+    in_parallel(spark, [write for write, table in writes.items() if _is_due(table, batch)])
 
 
 def _is_due(table: StoredTable, batch: int) -> bool:

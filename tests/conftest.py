@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forecourt import build_session
-from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
 from tests.awkward import awkward_tables
-from tests.support import session_options, write_sources
+from tests.support import AS_IF_LARGE, OTHER_TIME_ZONE, session_options, write_sources
 from tests.worked_example import WORKED_EXAMPLE
 
 
@@ -29,15 +28,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the routes of large ones: nothing is broadcast, and 20 rows make a key heavy."""
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_HEAVY_ROWS_OPTION: 20}):
+    with session_options(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def other_time_zone(spark: SparkSession) -> Iterator[None]:
-    """A session zone that is far from UTC and has daylight saving time."""
-    with session_options(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with session_options(spark, OTHER_TIME_ZONE):
         yield
 
 

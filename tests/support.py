@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,14 +16,22 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
 from forecourt.sources import SCHEMAS
 from forecourt.statements import sql_statement
 
 Record = dict[str, Any]
 
+# Makes small tables take the routes of large ones: Spark broadcasts nothing, and 20 rows make a key heavy.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_HEAVY_ROWS_OPTION: 20}
+
+# A session zone that is far from UTC and has daylight saving time.
+OTHER_TIME_ZONE = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
@@ -67,6 +76,16 @@ def write_sources(folder: Path, **tables: Iterable[Sequence[Any] | Mapping[str,
     return str(folder)
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[Callable, Future]:
+    """For a fixture: the finished run of each ``job`` that a selected test uses it for.
+
+    Small jobs leave most cores idle, so several run at a time. A job's error is raised in its own test.
+    """
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in dict.fromkeys(jobs)}
+
+
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the source tables of a folder."""
     with duckdb.connect() as connection:

@@ -269,25 +269,3 @@ def test_there_are_no_more_segments_than_distinct_users(spark, tmp_path):
     )
     found = table(models.behaviour_segments(spark, folder))
     assert list(found.segment) == [0, 1, 2] * 3 and found.distance.max() < 1e-9
-
-
-@pytest.mark.parametrize("tables", ["empty", "worked_example"])
-@pytest.mark.parametrize(
-    "job",
-    [
-        models.activated_lookalikes,
-        models.activation_cross_validation,
-        models.activation_drivers,
-        models.activation_model_evaluation,
-        models.activation_model_selection,
-        models.activation_score_reasons,
-        models.activation_scores,
-        models.behaviour_segments,
-        models.campaign_target_list,
-        models.email_activation_uplift,
-        models.time_to_activation_model,
-        models.walk_forward_scores,
-    ],
-)
-def test_jobs_cope_with_few_users_or_none(spark, request, job, tables):
-    assert bool(job(spark, request.getfixturevalue(tables)).collect()) == (tables != "empty")

@@ -102,7 +102,12 @@ def test_a_stopped_refresh_leaves_last_week_and_a_repeated_one_changes_nothing(s
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(plans.first_activation_upsert, "activations"), (plans.daily_purchase_merge, "seen_ids")]
+    ("job", "table"),
+    [
+        (plans.first_activation_upsert, "activations"),
+        (plans.daily_purchase_merge, "totals"),
+        (plans.daily_purchase_merge, "seen_ids"),
+    ],
 )
 def test_batches_resume_after_a_stop_and_are_never_applied_twice(spark, awkward, tmp_path, job, table):
     with stopped_before(table, 3):

@@ -44,8 +44,13 @@ def test_both_sides_of_a_salted_join_may_be_heavy(spark, facts):
     links = spark.range(200).selectExpr("CASE WHEN id < 30 THEN 0 WHEN id < 130 THEN 3 ELSE id END AS user_id", "id")
     salted = salted_join(facts, links, ["user_id"], right_heavy=heavy_keys(links, "user_id"))
     assert_same_rows(salted, facts.join(links, "user_id"))
-    with pytest.raises(ValueError):
-        salted_join(facts, links, ["user_id"], "full")
+
+
+def test_joins_that_salting_would_get_wrong_are_refused(facts):
+    with pytest.raises(ValueError, match="would repeat"):
+        salted_join(facts, facts, ["user_id"], "full")
+    with pytest.raises(ValueError, match="same type"):
+        salted_join(facts, facts.selectExpr("int(user_id) AS user_id"), ["user_id"])
 
 
 def test_no_task_gets_a_heavy_key_whole(spark, facts):

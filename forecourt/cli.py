@@ -25,15 +25,23 @@ Job = Callable[..., DataFrame | None]
 # Sections of the settings that change from run to run, and so have options of their own.
 _PERIODS = ("training", "scoring", "outcome")
 
+
+def positive_int(text: str) -> int:
+    """Read a count. Every whole-number option is one."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 # How an option is read, by the annotation of the parameter that it fills.
 _OPTION_KINDS: dict[str, dict[str, Any]] = {
     "bool": {"action": "store_true"},
     "str": {},
-    "int": {"type": int},
+    "int": {"type": positive_int, "metavar": "N"},
     "float": {"type": float},
     "date": {"type": date.fromisoformat, "metavar": "DATE"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "TIME"},
-    "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[int]": {"type": positive_int, "nargs": "+", "metavar": "N"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
 }
 

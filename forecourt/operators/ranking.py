@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from forecourt.runtime import materialize
 
 
+def in_sorted_ranges(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows into ranges of about equal size, one per shuffle partition, numbered in order by ``_range``."""
+    # Range borders come from a sample, so they are fixed on disk before several readers rely on them.
+    return materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def with_running_total(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
@@ -19,8 +25,7 @@ def with_running_total(
     running total, and the totals of earlier ranges are added on. Only those totals, one per shuffle
     partition and group, are broadcast, so ``group`` is meant to have few values, such as feature names.
     """
-    # Range borders come from a sample, so they are fixed on disk before two readers rely on them.
-    ranges = materialize(frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = in_sorted_ranges(frame, *group, *order)
     of_group = Window.partitionBy(*group)
     offsets = (
         ranges.groupBy(*group, "_range")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import day_of, hours_between
+from forecourt.functions.dates import hours_between
+from forecourt.operators.ranking import in_sorted_ranges
 from forecourt.operators.skew import per_key
 
 
@@ -15,37 +16,32 @@ def with_next_events(events: DataFrame, key: str, kinds: Sequence[str]) -> DataF
     """From ``(key, event_at, kind)`` rows, one row per key and time with what happened then and next.
 
     For each kind, ``is_<kind>`` says whether it happened at that time and ``next_<kind>`` is the earliest
-    strictly later time at which it did. A heavy key's events are searched hour by hour in separate tasks, and
-    each hour then learns what the later hours begin with.
+    strictly later time at which it did. A heavy key's events are cut into ranges of time that separate tasks
+    search, and each range then learns what the later ones begin with.
     """
+    times = {kind: F.when(F.col(f"is_{kind}"), F.col("event_at")) for kind in kinds}
 
-    def later_rows(partition: Sequence[str], order: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    def moments(rows: DataFrame) -> DataFrame:
+        happened = (F.bool_or(F.col("kind") == kind).alias(f"is_{kind}") for kind in kinds)
+        return rows.groupBy(key, "event_at").agg(*happened)
 
     def search(rows: DataFrame, *partition: str) -> DataFrame:
-        moments = rows.groupBy(*partition, "event_at").agg(
-            *(F.bool_or(F.col("kind") == kind).alias(f"is_{kind}") for kind in kinds)
-        )
-        later = later_rows(partition, "event_at")
-        return moments.withColumns(
-            {f"next_{kind}": F.min(F.when(F.col(f"is_{kind}"), F.col("event_at"))).over(later) for kind in kinds}
-        )
+        later = _later_rows(partition, "event_at")
+        return rows.withColumns({f"next_{kind}": F.min(time).over(later) for kind, time in times.items()})
 
-    def search_by_hour(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("hour", F.unix_date(day_of("event_at")).cast("bigint") * 24 + F.hour("event_at"))
-        firsts = rows.groupBy(key, "hour").agg(
-            *(F.min(F.when(F.col("kind") == kind, F.col("event_at"))).alias(kind) for kind in kinds)
-        )
-        ahead = F.struct(*(F.min(kind).over(later_rows([key], "hour")).alias(kind) for kind in kinds))
+    def search_in_ranges(rows: DataFrame) -> DataFrame:
+        ranges = in_sorted_ranges(moments(rows), key, "event_at")
+        firsts = ranges.groupBy(key, "_range").agg(*(F.min(time).alias(kind) for kind, time in times.items()))
+        ahead = F.struct(*(F.min(kind).over(_later_rows([key], "_range")).alias(kind) for kind in kinds))
         return (
-            search(rows, key, "hour")
-            .join(firsts.select(key, "hour", ahead.alias("ahead")), [key, "hour"])
+            search(ranges, key, "_range")
+            .join(firsts.select(key, "_range", ahead.alias("ahead")), [key, "_range"])
             .withColumns({f"next_{kind}": F.coalesce(f"next_{kind}", f"ahead.{kind}") for kind in kinds})
-            .drop("hour", "ahead")
+            .drop("_range", "ahead")
         )
 
     timed = events.select(key, "event_at", "kind").dropna()
-    return per_key(timed, key, lambda rows: search(rows, key), search_by_hour)
+    return per_key(timed, key, lambda rows: search(moments(rows), key), search_in_ranges)
 
 
 def sends_with_first_open(emails: DataFrame, within_hours: int) -> DataFrame:
@@ -70,3 +66,8 @@ def open_conversions(events: DataFrame, within_hours: int) -> DataFrame:
     moments = with_next_events(events, "user_id", ["open", "activity"])
     converted = moments.where(f"is_open AND next_activity <= event_at + INTERVAL {within_hours} HOURS")
     return converted.selectExpr("user_id", "event_at AS opened_at", "next_activity AS converted_at")
+
+
+def _later_rows(partition: Sequence[str], order: str) -> WindowSpec:
+    # Sorted backwards, later rows are a growing frame, which Spark evaluates in linear time.
+    return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)

@@ -103,9 +103,9 @@ def validated_purchase_load(
         .when(F.col("tx_date").isNull(), "no_date")
         .otherwise("loaded")
     )
-    judged = programme.keyed("purchases").withColumn("status", status)
-    usable = judged.where("status = 'loaded'").drop("status").select("*", tx_month)
-    faulty = judged.where("status != 'loaded'").drop("user_id", "category")
+    classified = programme.keyed("purchases").withColumn("status", status)
+    usable = classified.where("status = 'loaded'").drop("status").select("*", tx_month)
+    faulty = classified.where("status != 'loaded'").drop("user_id", "category")
     in_parallel(spark, [lambda: checked.replace(usable), lambda: quarantine.replace(faulty)])
 
     out_of_scope = programme.sources["purchases"].where(~is_in_scope(settings.codes).eqNullSafe(True))

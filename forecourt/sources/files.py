@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,11 +27,12 @@ class Folder:
 
     def names(self, name: str) -> list[str]:
         """Sorted entries of a subfolder, without those that Spark treats as hidden; none if it is absent."""
-        entry = self._entry(name)
-        if not self._system.exists(entry):
-            return []
-        found = (status.getPath().getName() for status in self._system.listStatus(entry))
-        return sorted(child for child in found if not child.startswith((".", "_")))
+        return [status.getPath().getName() for status in self._visible(name)]
+
+    def last_name(self, name: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM one by one."""
+        found = self._visible(name)
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
@@ -53,5 +55,8 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.path(name)} was written by another run")
 
+    def _visible(self, name: str) -> Sequence[JavaObject]:
+        return self._system.globStatus(self._entry(f"{name}/[^._]*")) or []
+
     def _entry(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -57,10 +57,11 @@ class Sources:
         if self._source.startswith(CATALOG_PREFIX):
             return self._checked(table, reader.table(self._catalog_name(table)))
         folder, name = Folder(self.spark, self._source), f"{table}.parquet"
-        if folder.names(name):
+        lone_file = folder.is_file(name)
+        if lone_file or folder.last_name(name):
             self.check(table)
         # The file source follows a folder or a pattern, so a lone file is named by a one-item pattern.
-        followed = f"{{{name}}}" if folder.is_file(name) else name
+        followed = f"{{{name}}}" if lone_file else name
         return reader.schema(SCHEMAS[table]).parquet(folder.path(followed))
 
     def _read(self, table: str) -> DataFrame:

@@ -25,9 +25,10 @@ from pyspark.sql.types import StructType
 
 from forecourt.sources.files import Folder
 
-# Upserts are stored as sets of changed rows, which are folded into one when there are this many.
-MAX_CHANGE_SETS = 8
+# Each append or upsert adds a piece to a partition. At this many pieces, the next one folds them together.
+MAX_PIECES = 8
 
+_PATTERN_CHARACTERS = "*?[]{}\\"
 _WHOLE = ""
 _VERSION, _DELETED = "_version", "_deleted"
 
@@ -38,6 +39,8 @@ class VersionedFolder:
     """A folder whose current contents are named by its newest record, or by the one of ``version``."""
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
+        if set(str(location)) & set(_PATTERN_CHARACTERS):
+            raise ValueError(f"Spark would read {location} as a pattern; avoid the characters {_PATTERN_CHARACTERS}")
         self.spark = spark
         self.folder = Folder(spark, location)
         self.version = self._newest_version() if version is None else version
@@ -67,7 +70,8 @@ class VersionedFolder:
         self.version, self.record = self.version + 1, json.loads(text)
 
     def _newest_version(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self.folder.names("versions")), default=0)
+        newest = self.folder.last_name("versions")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     @staticmethod
     def _record_name(version: int) -> str:
@@ -116,16 +120,17 @@ class StoredTable(VersionedFolder):
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], **notes: Any) -> None:
         """Make ``rows`` the contents of the given partitions, emptying those that get none."""
-        emptied = {str(value): [] for value in partitions}
-        self._publish(rows, {**self.layout, **emptied, **self._write(rows)}, notes)
+        written = self._write(rows)
+        self._publish(rows, self._extended(written, replacing=[*partitions, *written]), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to the table."""
-        self._publish(rows, self._extended(self._write(rows)), notes)
+        crowded = self._crowded()
+        if crowded:
+            rows = rows.unionByName(self._scan(crowded))
+        self._publish(rows, self._extended(self._write(rows), replacing=crowded), notes)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], deleted: Column | None = None, **notes: Any
-    ) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: Column | None = None, **notes: Any) -> None:
         """Insert or replace rows by their unique ``key``, removing the keys of rows where ``deleted`` holds.
 
         Only the changed rows are written, so the usual cost follows the size of the change, not of the table.
@@ -134,11 +139,10 @@ class StoredTable(VersionedFolder):
             raise ValueError(f"{self.folder.location} does not hold an undivided table keyed by {list(key)}")
         gone = F.lit(False) if deleted is None else F.coalesce(deleted, F.lit(False))
         changes = rows.withColumns({_VERSION: F.lit(self.version + 1), _DELETED: gone})
-        if len(self.layout.get(_WHOLE, [])) < MAX_CHANGE_SETS:
-            layout = self._extended(self._write(changes))
-        else:
-            layout = self._write(_newest_rows(changes.unionByName(self._scan()), key).where(~F.col(_DELETED)))
-        self._publish(changes, layout, notes, key)
+        crowded = self._crowded()
+        if crowded:
+            changes = _newest_rows(changes.unionByName(self._scan()), key).where(~F.col(_DELETED))
+        self._publish(changes, self._extended(self._write(changes), replacing=crowded), notes, key)
 
     def expose_as(self, name: str) -> None:
         """Point a catalog view at the current rows of a table written by ``replace``, for SQL users."""
@@ -173,12 +177,14 @@ class StoredTable(VersionedFolder):
         labelled.write.partitionBy(label).parquet(self.folder.path(name))
         return {unquote(part.split("=")[1]): [f"{name}/{part}"] for part in self.folder.names(name)}
 
-    def _extended(self, added: Layout) -> Layout:
-        return {**self.layout, **{value: self.layout.get(value, []) + names for value, names in added.items()}}
+    def _crowded(self) -> list[str]:
+        return [value for value, names in self.layout.items() if len(names) >= MAX_PIECES]
 
-    def _publish(
-        self, rows: DataFrame, layout: Layout, notes: dict[str, Any], key: Sequence[str] = ()
-    ) -> None:
+    def _extended(self, added: Layout, replacing: Iterable[object]) -> Layout:
+        kept = self.layout | {str(value): [] for value in replacing}
+        return kept | {value: kept.get(value, []) + names for value, names in added.items()}
+
+    def _publish(self, rows: DataFrame, layout: Layout, notes: dict[str, Any], key: Sequence[str] = ()) -> None:
         self.commit(
             {
                 "notes": notes,

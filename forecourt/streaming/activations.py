@@ -10,8 +10,9 @@ from forecourt.functions.dates import day_of, month_label, week_start
 from forecourt.operators.facts import dated, stack
 from forecourt.operators.identity import resolve
 from forecourt.operators.sequences import open_conversions
+from forecourt.operators.skew import salted_join
 from forecourt.programme import Programme
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize, materialize_as_table
 from forecourt.sources import Source
 from forecourt.streaming.runner import MicroBatch, Pace, job_folder, keep_current
 
@@ -59,7 +60,7 @@ def stream_open_conversions(
     """
     programme = Programme(spark, source, settings)
     live = programme.streaming("email_opens", "app_activity", files_per_batch=pace.files_per_batch)
-    links = programme.contact_links
+    links = materialize_as_table(programme.contact_links.distinct())
     week = week_start(day_of("event_at"))
 
     def conversions(batch: MicroBatch) -> DataFrame:
@@ -74,7 +75,7 @@ def stream_open_conversions(
         if events.exists:
             nearby = arrived.selectExpr("user_id", "explode(array(week - 7, week, week + 7)) AS week").distinct()
             months = [month for (month,) in nearby.select(month_label(F.col("week"))).distinct().collect()]
-            earlier = events.read(months).join(nearby, ["user_id", "week"], "left_semi")
+            earlier = salted_join(events.read(months), nearby, ["user_id", "week"], "left_semi")
             known = arrived.unionByName(materialize(earlier))
         if batch.is_new_to(events):
             events.append(events.clustered(arrived), batch=batch.number)

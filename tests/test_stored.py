@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt import StoredTable
 from forecourt.runtime import literal_frame
-from forecourt.sources.stored import MAX_CHANGE_SETS
+from forecourt.sources.stored import MAX_PIECES
 from tests.support import tuples
 
 
@@ -46,15 +46,24 @@ def test_partitions_are_replaced_emptied_and_extended_one_by_one(spark, tmp_path
     assert tuples(reopened.read(["b", "c/d=e", "unknown"])) == [("c/d=e", 3)]
 
 
+def test_many_appends_to_a_partition_are_folded_together(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by="name")
+    added = [("quiet", 0), *(("busy", value) for value in range(MAX_PIECES + 2))]
+    for row in added:
+        table.append(rows(spark, row))
+    assert tuples(table.read()) == sorted(added)
+    assert {name: len(pieces) for name, pieces in table.layout.items()} == {"quiet": 1, "busy": 2}
+
+
 def test_upserts_match_a_dictionary_across_folding(spark, tmp_path):
     chance, expected = random.Random(1), {}
-    for _ in range(MAX_CHANGE_SETS + 3):
+    for _ in range(MAX_PIECES + 3):
         changes = {name: chance.choice([None, 1, 2, 3]) for name in chance.sample("abcdefgh", 3)}
         table = StoredTable(spark, tmp_path)
         table.upsert(rows(spark, *changes.items()), ["name"], deleted=F.col("value").isNull())
         expected = {name: value for name, value in (expected | changes).items() if value is not None}
         assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.superseded()) == MAX_CHANGE_SETS
+    assert len(table.superseded()) == MAX_PIECES
 
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
@@ -68,3 +77,11 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
 def test_reading_an_unwritten_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
         StoredTable(spark, tmp_path).read()
+
+
+def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        StoredTable(spark, tmp_path / "run [1]")
+    spaced = StoredTable(spark, tmp_path / "run 1", partition_by="name")
+    spaced.replace(rows(spark, ("a b", 1)))
+    assert tuples(spaced.read()) == [("a b", 1)]

@@ -45,6 +45,16 @@ _OPTION_KINDS: dict[str, dict[str, Any]] = {
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
 }
 
+# Options that several jobs share. A job's description explains its own.
+_OPTION_HELP = {
+    "output": "folder for what the job stores",
+    "view": "also name the stored rows as this view in the catalog",
+    "strict": "fail on malformed user keys instead of reporting them",
+    "rebuild": "build again what is already stored",
+    "files_per_batch": "most new files that one micro-batch takes",
+    "interval": "keep running and look for new files this often, as in '5 minutes'",
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function that takes a session and a source, by name."""
@@ -102,7 +112,7 @@ def _add_option(add: Callable[..., object], name: str, annotation: str, default:
         return
     required = default is inspect.Parameter.empty
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
-    described = None if required or not default else f"default: {shown}"
+    described = _OPTION_HELP.get(name) if required or not default else f"default: {shown}"
     add(f"--{name.replace('_', '-')}", required=required, help=described, **kind)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from statistics import fmean
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
@@ -60,7 +61,9 @@ def activation_model_selection(
     training = materialize(Programme(spark, source, settings).training_set())
     scores = held_out_scores(training, settings, candidates, folds)
     results = materialize(area_under_roc(scores, ["candidate", "fold"], "label"))
-    mean_auc = dict(results.dropna().groupBy("candidate").avg("auc").collect())
+    # These means do not depend on the order of the folds, so equally good candidates really tie.
+    per_fold = results.dropna().groupBy("candidate").agg(F.collect_list("auc")).collect()
+    mean_auc = {name: fmean(aucs) for name, aucs in per_fold}
     best = max(sorted(candidates), key=lambda name: mean_auc.get(name, -1))
 
     model = ActivationModel.fit(training, model_terms(settings), candidates[best]())

@@ -43,7 +43,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def heavy_keys(frame: DataFrame, *key: str) -> HeavyKeys:
-    """Find the keys that would overload a task. This runs one Spark job, which shuffles only the sample."""
+    """Find the keys that would overload a task. Unless the input is small, this runs a job over a sample."""
     if reads_little(frame):
         return {}
     floor = min_heavy_rows(frame.sparkSession)
@@ -58,7 +58,9 @@ def heavy_keys(frame: DataFrame, *key: str) -> HeavyKeys:
 
 def is_heavy(heavy: HeavyKeys, *key: str) -> Column:
     """Whether a row belongs to one of the given keys. Never null, even for a null key."""
-    return F.xxhash64(*key).isin(*heavy)
+    # Written as SQL, the list reaches the JVM in one call instead of several per key.
+    columns, hashes = ", ".join(f"`{name}`" for name in key), ", ".join(f"{hashed}L" for hashed in heavy)
+    return F.expr(f"xxhash64({columns}) IN ({hashes})") if heavy else F.lit(False)
 
 
 def per_key(

@@ -42,12 +42,17 @@ def build_session(name: str = "forecourt", options: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
     return context.getCheckpointDir()

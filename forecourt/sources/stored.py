@@ -14,6 +14,7 @@ A folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -28,6 +29,7 @@ from forecourt.sources.files import Folder
 # Each append or upsert adds a piece to a partition. At this many pieces, the next one folds them together.
 MAX_PIECES = 8
 
+_DATA_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
 _PATTERN_CHARACTERS = "*?[]{}\\"
 _WHOLE = ""
 _VERSION, _DELETED = "_version", "_deleted"
@@ -153,10 +155,11 @@ class StoredTable(VersionedFolder):
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
     def superseded(self) -> list[str]:
-        """Paths of earlier writes that the current version no longer uses."""
+        """Paths of earlier writes that the current version no longer uses. Readers of older ones still do."""
         used = {name.split("/")[1] for names in self.layout.values() for name in names}
-        finished = [name for name in self.folder.names("data") if name.split("-")[0] <= f"{self.version:08d}"]
-        return [self.folder.path(f"data/{name}") for name in finished if name not in used]
+        writes = filter(None, map(_DATA_NAME.fullmatch, self.folder.names("data")))
+        earlier = [write.string for write in writes if int(write["version"]) <= self.version]
+        return [self.folder.path(f"data/{name}") for name in earlier if name not in used]
 
     def _scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
         schema = StructType.fromJson(self.require()["schema"])
@@ -207,7 +210,7 @@ def pin_parameters(spark: SparkSession, folder: str, parameters: dict[str, Any])
 
 
 def _newest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The latest change of each key. A key has at most one row per change set."""
+    """The latest change of each key. A key has at most one row per piece."""
     latest = F.max(_VERSION).over(Window.partitionBy(*key))
     return changes.withColumn("_latest", latest).where(F.col(_VERSION) == F.col("_latest")).drop("_latest")
 

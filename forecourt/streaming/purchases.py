@@ -32,45 +32,14 @@ def stream_purchase_features(
     No user's transaction ids are held in one state entry. Each id is remembered under a key of its own, and
     only its first sighting reaches the user's counters, which hold totals, labels and purchase days.
     """
-    purchases = _live_purchases(Programme(spark, source, settings), pace)
-    measures = row_measures(settings.rules)
-    every_row = purchases.withColumns({"any_method": F.expr(_SORTABLE_METHOD), **measures})
-    first_sightings = _first_sightings(purchases, settings)
-
-    counted, label = F.col("counted"), F.col("label")
-    favourite = F.coalesce(F.mode(F.when(counted == "method", label), deterministic=True), F.min("any_method"))
-    totals = (
-        stack(every_row.select("user_id", "any_method", *measures), first_sightings)
-        .groupBy("user_id")
-        .agg(
-            *sums(*measures),
-            *(F.count_if(counted == name).alias(name) for name in settings.count_features),
-            favourite.alias("favourite"),
-            F.collect_list(F.when(counted == "day", F.expr("(label AS user_key, date(item) AS day)"))).alias("days"),
-        )
-    )
-    # The gaps of one spelling of a key add up to its last day minus its first, in whatever order they came.
-    spellings = "array_distinct(days.user_key)"
-    days_of_key = "filter(days, seen -> seen.user_key = spelling).day"
-    span = f"datediff(array_max({days_of_key}), array_min({days_of_key}))"
-    features = (
-        totals.selectExpr(
-            "*",
-            "if(favourite = '1', NULL, substring(favourite, 2)) AS payment_method",
-            f"size(days) - size({spellings}) AS gap_count",
-            f"aggregate({spellings}, 0L, (total, spelling) -> total + {span}) AS gap_days",
-        )
-        .withColumns(derived_features(settings.codes))
-        .fillna({"spend": 0})
-    )
     # A trailing window longer than the lookback would only repeat the overall count.
-    beyond = [f"tx_{n}m" for n in settings.rules.trailing_months if n > settings.scoring.lookback_months]
-    counts = [name for name in settings.count_features if name not in beyond]
-    result = features.select(
-        "user_id", "payment_group", *counts, "spend", "mean_gap_days", "weekend_share", "peak_share", "cross_sell"
-    )
+    trailing = [months for months in settings.rules.trailing_months if months <= settings.scoring.lookback_months]
+    settings = settings.changed(rules={"trailing_months": trailing})
+    totals = _user_totals(_live_purchases(Programme(spark, source, settings), pace), settings)
+    columns = [*settings.count_features, "spend", "mean_gap_days", "weekend_share", "peak_share", "cross_sell"]
+    features = totals.withColumns(derived_features(settings.codes)).select("user_id", "payment_group", *columns)
     folder = job_folder(spark, output, "live_features", settings.describe("codes", "rules", "scoring"))
-    return keep_current(result, folder, ["user_id"], pace)
+    return keep_current(features.fillna({"spend": 0}), folder, ["user_id"], pace)
 
 
 def stream_scoring_eligibility(
@@ -123,6 +92,37 @@ def _live_purchases(programme: Programme, pace: Pace) -> DataFrame:
     return dated(live.purchases, "tx_date", period.window_start, period.as_of)
 
 
+def _user_totals(purchases: DataFrame, settings: Settings) -> DataFrame:
+    """The running totals per user from which the features follow."""
+    measures = row_measures(settings.rules)
+    every_row = purchases.withColumns({"any_method": F.expr(_SORTABLE_METHOD), **measures})
+    counted = F.col("counted")
+    # A user without transaction ids has a tie between all their labels.
+    favourite = F.coalesce(F.mode(F.when(counted == "method", F.col("label")), deterministic=True), F.min("any_method"))
+    # At most one entry per day of the lookback and spelling of the user's key.
+    days = F.collect_list(F.when(counted == "day", F.expr("(label AS user_key, date(item) AS day)")))
+    totals = (
+        stack(every_row.select("user_id", "any_method", *measures), _first_sightings(purchases, settings))
+        .groupBy("user_id")
+        .agg(
+            *sums(*measures),
+            *(F.count_if(counted == name).alias(name) for name in settings.count_features),
+            favourite.alias("favourite"),
+            days.alias("days"),
+        )
+    )
+    # The gaps of one spelling add up to its last day minus its first, in whatever order the days came.
+    spellings = "array_distinct(days.user_key)"
+    own_days = "filter(days, seen -> seen.user_key = spelling).day"
+    span = f"datediff(array_max({own_days}), array_min({own_days}))"
+    return totals.selectExpr(
+        "*",
+        "if(favourite = '1', NULL, substring(favourite, 2)) AS payment_method",
+        f"size(days) - size({spellings}) AS gap_count",
+        f"aggregate({spellings}, 0L, (total, spelling) -> total + {span}) AS gap_days",
+    )
+
+
 def _first_sightings(purchases: DataFrame, settings: Settings) -> DataFrame:
     # Deduplicating a stream sends all copies of a row to one task, so copies are thinned per input split first.
     lines = purchases.select("user_id", "user_key", "tx_id", "tx_date", "category", "payment_method")
@@ -141,8 +141,7 @@ def _sightings(settings: Settings) -> Column:
         "day": F.col("tx_date").cast("string"),
     }
     for months in settings.rules.trailing_months:
-        if months <= settings.scoring.lookback_months:
-            items[f"tx_{months}m"] = F.when(in_trailing_window(F.col("tx_date"), t0, months), tx_id)
+        items[f"tx_{months}m"] = F.when(in_trailing_window(F.col("tx_date"), t0, months), tx_id)
     labels = {"method": F.expr(_SORTABLE_METHOD), "day": F.col("user_key")}
     return F.array(
         *(

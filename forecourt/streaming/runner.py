@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt.runtime import materialize, output_folder
+from forecourt.runtime import materialize, on_one_machine, output_folder
 from forecourt.sources import StoredTable, pin_parameters
 
 
@@ -83,7 +84,7 @@ def keep_current(
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.foreachBatch(apply).trigger(**trigger).start()
+    query = _start(spark, writer.foreachBatch(apply).trigger(**trigger))
     try:
         query.awaitTermination()
     finally:
@@ -91,3 +92,15 @@ def keep_current(
     if not StoredTable(spark, f"{folder}/result").exists:
         apply(spark.createDataFrame([], stream.schema).limit(0), -1)
     return StoredTable(spark, f"{folder}/result").read()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query. Spark cannot merge state partitions, so an untuned laptop gets one per core, not 200."""
+    option = "spark.sql.shuffle.partitions"
+    if not on_one_machine(spark) or spark.conf.get(option, None):
+        return writer.start()
+    spark.conf.set(option, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(option)

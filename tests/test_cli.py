@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from forecourt import StoredTable
@@ -14,6 +16,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in text for name in all_jobs())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_options_override_the_settings_file(spark, worked_example, tmp_path):
     config = tmp_path / "settings.toml"
     config.write_text("[outcome]\nfirst_day = 2025-03-01\nlast_day = 2025-03-31")

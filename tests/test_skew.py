@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.history import join_per_user
-from forecourt.operators.skew import heavy_keys, is_heavy, per_key, repeat_rows, salted_join
-from forecourt.runtime import literal_frame
+from forecourt.operators.skew import MAX_HEAVY_KEYS, heavy_keys, is_heavy, per_key, repeat_rows, salted_join
+from forecourt.runtime import literal_frame, materialize
 from tests.support import assert_same_rows, session_options, tuples
 
 
@@ -46,6 +46,12 @@ def test_both_sides_of_a_salted_join_may_be_heavy(spark, facts):
     assert_same_rows(salted, facts.join(links, "user_id"))
 
 
+def test_a_join_copes_with_as_many_heavy_keys_as_are_ever_split(spark):
+    users = spark.range(5000).toDF("user_id")
+    hashes = users.limit(MAX_HEAVY_KEYS).select(F.xxhash64("user_id")).collect()
+    assert_same_rows(salted_join(users, users, ["user_id"], left_heavy={hashed: 3 for (hashed,) in hashes}), users)
+
+
 def test_joins_that_salting_would_get_wrong_are_refused(facts):
     with pytest.raises(ValueError, match="would repeat"):
         salted_join(facts, facts, ["user_id"], "full")
@@ -65,6 +71,15 @@ def test_no_task_gets_a_heavy_key_whole(spark, facts):
     assert largest_task_share(join_per_user(facts, users, by_fact)) < 0.15
 
 
+def test_a_recomputed_task_sends_each_row_to_the_same_slice_in_any_order(spark, facts):
+    heavy, users = heavy_keys(facts, "user_id"), spark.range(6000).toDF("user_id")
+    first_try, retry = (
+        salted_join(rows, users, ["user_id"], left_heavy=heavy).withColumn("task", F.spark_partition_id())
+        for rows in (facts, materialize(facts.sortWithinPartitions(F.desc("fact"))))
+    )
+    assert_same_rows(first_try, retry)
+
+
 def test_repeated_rows_are_exact_and_shared_out(spark):
     counts = {"none": 0, "one": 1, "full chunk": 20, "one over": 21, "many": 5000}
     repeated = repeat_rows(literal_frame(spark, counts.items(), "name string, times bigint"), "times")

@@ -26,11 +26,12 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path):
 
 
 def test_replacing_keeps_other_files_and_earlier_versions(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data/0.txt").write_text("not ours")
     table = StoredTable(spark, tmp_path)
     table.replace(rows(spark, ("a", 1)))
     table.replace(rows(spark))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "data/0.txt").exists()
     assert (table.read().columns, table.read().count()) == (["name", "value"], 0)
     assert tuples(StoredTable(spark, tmp_path, version=1).read()) == [("a", 1)]
     assert [Path(path).name[:8] for path in table.superseded()] == ["00000001"]

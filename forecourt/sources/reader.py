@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from forecourt.runtime import in_parallel
 from forecourt.sources.files import Folder
@@ -69,7 +70,14 @@ class Sources:
             return self._source[table]
         if self._source.startswith(CATALOG_PREFIX):
             return self.spark.table(self._catalog_name(table))
-        return self.spark.read.parquet(f"{self._source}/{table}.parquet")
+        path = f"{self._source}/{table}.parquet"
+        found = self.spark.read.parquet(path)
+        if self.spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "true":
+            return found
+        # This session takes every Parquet timestamp for an instant, so wall-clock time has to be asked for.
+        kinds = {column.name: column.dataType for column in found.schema}
+        kinds |= {name: TimestampNTZType() for name, kind in kinds.items() if kind == TimestampType()}
+        return self.spark.read.schema(StructType([StructField(*column) for column in kinds.items()])).parquet(path)
 
     def _catalog_name(self, table: str) -> str:
         return f"{self._source.removeprefix(CATALOG_PREFIX)}.{table}"

@@ -29,6 +29,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(unconfigured_session("yarn"))
 
 
+def test_a_local_session_without_a_folder_gets_a_temporary_one():
+    session = unconfigured_session("local[2]")
+    shared_folder(session)
+    (folder,) = session.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
+
+
 def test_materialized_rows_are_files_in_the_shared_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.glob("rdd-*"))

@@ -6,7 +6,7 @@ import pytest
 
 from forecourt import plans, streaming
 from forecourt.sources import SCHEMAS, SchemaError, Sources
-from tests.support import arrow_table, assert_same_rows, stated, tuples, write_sources
+from tests.support import arrow_table, assert_same_rows, session_options, stated, tuples, write_sources
 from tests.worked_example import WORKED_EXAMPLE
 
 
@@ -21,13 +21,20 @@ def test_a_bad_schema_stops_a_job_before_it_writes(spark, tmp_path, job):
     assert not (tmp_path / "out").exists()
 
 
-def test_partitioned_folders_with_extra_columns_are_read_and_pruned(spark, worked_example, tmp_path):
+def test_partitioned_folders_with_extra_columns_are_read(spark, worked_example, tmp_path):
     purchases = Sources(spark, worked_example)["purchases"].selectExpr("*", "'till 3' AS note")
     purchases.write.partitionBy("tx_date").parquet(str(tmp_path / "purchases.parquet"))
     assert Sources(spark, tmp_path)["purchases"].columns == SCHEMAS["purchases"].names
     assert_same_rows(plans.scoped_transactions(spark, tmp_path), stated(worked_example, "scoped_transactions"))
 
 
+@pytest.mark.usefixtures("other_time_zone")
+def test_timestamps_stay_wall_clock_time_where_the_session_infers_instants(spark, worked_example):
+    with session_options(spark, {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}):
+        found = plans.scoped_transactions(spark, worked_example)
+        assert_same_rows(found, stated(worked_example, "scoped_transactions"))
+
+
 def test_sources_can_be_catalog_tables_or_frames(spark, worked_example):
     activity = Sources(spark, worked_example)["app_activity"]
     spark.sql("CREATE DATABASE IF NOT EXISTS loyalty")

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from forecourt import DEFAULTS, StoredTable, streaming
 from forecourt.sources import SCHEMAS
@@ -109,6 +110,21 @@ def test_a_stream_cannot_resume_under_other_settings(spark, landing, tmp_path):
         streaming.stream_outcome_labels(spark, landing.folder, longer, output=tmp_path / "out")
 
 
+def test_a_result_that_is_ahead_of_its_checkpoint_is_not_continued(spark, landing, tmp_path):
+    landing.deliver("points_ledger", [(key(1), "2025-01-01", 5)])
+    StoredTable(spark, tmp_path / "out/result").upsert(spark.range(1).toDF("user_id"), ["user_id"], batch=3)
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        streaming.stream_points_balance(spark, landing.folder, output=tmp_path / "out")
+
+
+def test_an_untuned_local_session_gets_a_state_partition_per_core(spark, landing, tmp_path):
+    landing.deliver("points_ledger", [(key(1), "2025-01-01", 5)])
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    streaming.stream_points_balance(spark, landing.folder, output=tmp_path / "out")
+    assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, landing, tmp_path):
     options = {"output": tmp_path / "out", "pace": Pace(interval="100 milliseconds")}
     job = threading.Thread(target=streaming.stream_points_balance, args=(spark, landing.folder), kwargs=options)

@@ -1,14 +1,14 @@
 """Tables kept current one load batch at a time.
 
 Each table notes its last finished batch together with its rows. A batch that has been applied is skipped, so
-a stopped run is resumed by starting it again. For a live feed, call ``upsert_activations`` or
-``merge_daily_purchases`` with each new batch and the next number.
+a stopped run is resumed by starting it again. Where batches arrive as DataFrames of their own, call
+``upsert_activations`` or ``merge_daily_purchases`` with each one and the next number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,14 @@ from forecourt.operators.cohorts import first_activation
 from forecourt.operators.facts import stack
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, materialize, output_folder
-from forecourt.sources import Source, StoredTable, pin_parameters
+from forecourt.sources import Source, StoredTable, VersionedFolder, pin_parameters
 
 # Load times at which one batch ends and the next begins.
 LOAD_BORDERS = (date(2025, 1, 1), date(2025, 6, 1), date(2025, 10, 1))
 
+# Stands for the end of an open-ended last batch. It sorts after any date.
+_NO_END = "no end"
+
 _DAY = ["tx_month", "user_id", "tx_date", "category"]
 _TRANSACTION = [*_DAY, "tx_id"]
 
@@ -36,12 +39,17 @@ def first_activation_upsert(
     *,
     output: str | None = None,
     borders: Sequence[date] = LOAD_BORDERS,
+    hold_rest: bool = False,
 ) -> DataFrame:
-    """Maintain each user's activation date batch by batch, letting late rows move it earlier."""
+    """Maintain each user's activation date batch by batch, letting late rows move it earlier.
+
+    Rows are cut into batches by load time at the ``borders``, and the rest is a final batch. For a feed that
+    goes on, pass ``hold_rest``: the rest then waits, and each later run brings only its new border.
+    """
     folder = output_folder(spark, output, "activations")
     activity = Programme(spark, source, settings).activity
-    pin_parameters(spark, folder, _parameters(settings, borders))
-    for number, batch in load_batches(activity, borders):
+    pin_parameters(spark, folder, settings.describe("codes"))
+    for number, batch in _load_batches(activity, folder, borders, hold_rest):
         upsert_activations(folder, batch, number)
     return StoredTable(spark, f"{folder}/activations").read().drop("month")
 
@@ -53,26 +61,20 @@ def daily_purchase_merge(
     *,
     output: str | None = None,
     borders: Sequence[date] = LOAD_BORDERS,
+    hold_rest: bool = False,
 ) -> DataFrame:
-    """Maintain purchase totals per user, day and category, merging late rows into days already stored."""
+    """Maintain purchase totals per user, day and category, merging late rows into days already stored.
+
+    Batches are cut as in ``first_activation_upsert``. A transaction id that comes in two batches counts once.
+    """
     folder = output_folder(spark, output, "daily_purchases")
     purchases = Programme(spark, source, settings).purchases
-    pin_parameters(spark, folder, _parameters(settings, borders))
-    for number, batch in load_batches(purchases, borders):
+    pin_parameters(spark, folder, settings.describe("codes"))
+    for number, batch in _load_batches(purchases, folder, borders, hold_rest):
         merge_daily_purchases(folder, batch, number)
     return StoredTable(spark, f"{folder}/totals").read().drop("tx_month")
 
 
-def load_batches(facts: DataFrame, borders: Sequence[date]) -> Iterator[tuple[int, DataFrame]]:
-    """Facts in numbered batches by ``loaded_at``. Rows without a load time belong to the first."""
-    loaded_at = F.col("loaded_at")
-    remaining = facts
-    for number, border in enumerate(sorted(borders), start=1):
-        yield number, remaining.where(loaded_at.isNull() | (loaded_at < wall_clock(border)))
-        remaining = facts.where(loaded_at >= wall_clock(border))
-    yield len(borders) + 1, remaining
-
-
 def upsert_activations(folder: str, activity: DataFrame, batch: int) -> None:
     """Apply one batch of app transactions to ``<folder>/activations``.
 
@@ -139,6 +141,28 @@ def merge_daily_purchases(folder: str, purchases: DataFrame, batch: int) -> None
     in_parallel(spark, [write for write, table in writes.items() if _is_due(table, batch)])
 
 
+def _load_batches(
+    facts: DataFrame, folder: str, borders: Sequence[date], hold_rest: bool
+) -> Iterator[tuple[int, DataFrame]]:
+    """Numbered batches, those of the folder's earlier runs first. Rows without a load time are in the first."""
+    recorded = VersionedFolder(facts.sparkSession, f"{folder}/batches")
+    earlier = recorded.record.get("ends", [])
+    ends = sorted({*earlier, *map(str, borders), *([] if hold_rest else [_NO_END])})
+    if ends[: len(earlier)] != earlier:
+        raise ValueError(f"{folder} was started with batches that end at {earlier}; new ones can only follow them")
+    if ends != earlier:
+        recorded.commit({"ends": ends})
+
+    loaded_at, remaining = F.col("loaded_at"), facts
+    for number, end in enumerate(ends, start=1):
+        if end == _NO_END:
+            yield number, remaining
+        else:
+            border = wall_clock(datetime.fromisoformat(end))
+            yield number, remaining.where(loaded_at.isNull() | (loaded_at < border))
+            remaining = facts.where(loaded_at >= border)
+
+
 def _is_due(table: StoredTable, batch: int) -> bool:
     finished = table.notes.get("batch", 0)
     if batch > finished + 1:
@@ -148,7 +172,3 @@ def _is_due(table: StoredTable, batch: int) -> bool:
 
 def _months(labels: DataFrame) -> list[str]:
     return [month for (month,) in labels.dropna().distinct().collect()]
-
-
-def _parameters(settings: Settings, borders: Sequence[date]) -> dict[str, object]:
-    return {**settings.describe("codes"), "borders": [str(border) for border in sorted(borders)]}

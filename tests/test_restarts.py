@@ -119,6 +119,18 @@ def test_batches_resume_after_a_stop_and_are_never_applied_twice(spark, awkward,
         job(spark, awkward, output=tmp_path, borders=[date(2025, 2, 1)])
 
 
+def test_a_growing_feed_is_followed_one_border_at_a_time(spark, tmp_path):
+    feed = [(key(1), "2025-03-05", "2025-03-06"), (key(1), "2025-01-05", "2025-03-07")]
+
+    def run(border):
+        folder = write_sources(tmp_path / str(border), app_activity=feed)
+        return tuples(plans.first_activation_upsert(spark, folder, output=tmp_path, borders=[border], hold_rest=True))
+
+    assert run(date(2025, 3, 7)) == [(1, date(2025, 3, 5), 1, 1)]
+    feed.append((key(2), "2025-03-06", "2025-03-07 03:00"))
+    assert run(date(2025, 3, 8)) == [(1, date(2025, 1, 5), 1, 2), (2, date(2025, 3, 6), 2, 2)]
+
+
 def test_a_late_purchase_rewrites_only_its_month(spark, tmp_path):
     def apply(number, *rows):
         batch = Programme(spark, write_sources(tmp_path / str(number), purchases=rows)).purchases

@@ -53,16 +53,15 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return lookup(rows, materialize_as_table(rejected.select("doc_id")), "doc_id", how="left_anti").select("row.*")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """``(doc_id, label, text)`` of at most ``per_class`` documents for each of the labels 0 and 1.
+def drawn_labels(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """At most ``per_class`` rows of ``(doc_id, label)`` for each of the labels 0 and 1.
 
-    ``labels`` has ``doc_id`` and ``label``. Documents are drawn by a hash of their id, so the sample does not
-    depend on partitioning. Other labels, null ones and labels without a document are ignored.
+    Rows are drawn by a hash of their id, so the sample does not depend on partitioning. Other labels, null ones
+    and labels without a document are ignored, and a repeated label counts once.
     """
-    known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).distinct()
-    known = known.join(texts_of(docs).select("doc_id"), "doc_id", "left_semi")
+    known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
+    known = known.join(texts_of(docs).select("doc_id"), "doc_id", "left_semi").distinct()
     negative, positive = (
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1)
     )
-    drawn = texts_of(docs).join(F.broadcast(negative.union(positive)), "doc_id")
-    return drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return negative.union(positive)

@@ -106,7 +106,7 @@ def _occurrences(ordered: Column) -> Column:
         return ~F.shiftright(F.get(ordered, index - 1).bitwiseXOR(F.get(ordered, index)), 32).eqNullSafe(0)
 
     def numbered(ends: Column) -> Column:
-        return F.transform(ends, lambda end, run: F.sequence(F.lit(1), end - F.coalesce(F.get(ends, run - 1), F.lit(0))))
+        return F.transform(ends, lambda end, at: F.sequence(F.lit(1), end - F.coalesce(F.get(ends, at - 1), F.lit(0))))
 
     return F.flatten(_let(F.filter(F.sequence(F.lit(1), F.size(ordered)), ends_run), numbered))
 

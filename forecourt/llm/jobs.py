@@ -9,10 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import read_table
+from forecourt.llm import quality, toxicity, warc
+from forecourt.llm.corpus import in_fold, read_table
 from forecourt.llm.decontamination import contamination
+from forecourt.llm.language_model import fit_and_score
 from forecourt.llm.near_duplicates import Similarity, near_duplicate_groups
+from forecourt.llm.packing import pack_sequences, sequence_pieces
 from forecourt.llm.phrase_index import build_index
+from forecourt.llm.surrogates import replace_personal_data
+from forecourt.llm.vector_bins import Limits
+
+# The folds that classifiers and the language model never learn from, and on which they can be judged.
+CLASSIFIER_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
+
+# Plain documents bear loss throughout and may be cut anywhere, so gaps of over 1% of a sequence are filled.
+DOCUMENT_LIMITS = Limits(tokens=2048, segments=256, loss_tokens=2048, max_padding=20)
+
+# Session option with the key for surrogates. Spark keeps options with such names out of its logs.
+SURROGATE_KEY_OPTION = "spark.forecourt.surrogate.secret"
+
+
+def training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
+    """``(doc_id, label)`` from one column of ``labels``, without the test fold."""
+    labels = read_table(spark, source, "labels").where(~in_fold(CLASSIFIER_TEST_FOLD))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The session's key for surrogates, if it has one."""
+    return spark.conf.get(SURROGATE_KEY_OPTION, "").encode() or None
 
 
 def near_duplicate_report(spark: SparkSession, source: str, *, shingle_words: int = 2) -> DataFrame:
@@ -32,3 +58,47 @@ def contamination_report(spark: SparkSession, source: str, *, index_folder: str
         F.sha2(item_list, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def archive_pages(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Store all pages as web archives, repeated content once, then read the archives back and list what they hold."""
+    records = warc.read_archives(warc.write_archives(read_table(spark, source, "pages"), output))
+    page_id, refers_to = warc.page_id_in("record_id").alias("page_id"), warc.page_id_in("refers_to").alias("refers_to")
+    return records.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def packed_documents(spark: SparkSession, source: str, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and list where each piece of each document lies."""
+    docs = read_table(spark, source, "documents")
+    return sequence_pieces(pack_sequences(docs, DOCUMENT_LIMITS, tokenizer_file=tokenizer_file)).drop("ids")
+
+
+def quality_report(spark: SparkSession, source: str, *, quantile: float | None = None) -> DataFrame:
+    """Rank all documents by quality and reject the lowest ``quantile``, by default that which best fits the labels."""
+    docs, labels = read_table(spark, source, "documents"), training_labels(spark, source, "quality")
+    strengths = quality.document_strengths(docs, quality.fit_ranker(docs, quality.pairs_from_labels(docs, labels)))
+    rejected_share = quality.separating_quantile(strengths, labels) if quantile is None else quantile
+    return _predictions(quality.quality_scores(strengths, rejected_share), quality.PASS_SCORE)
+
+
+def toxicity_report(spark: SparkSession, source: str) -> DataFrame:
+    """Fit the toxicity network on the labelled documents and score all documents."""
+    docs = read_table(spark, source, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, source, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, model), toxicity.THRESHOLD)
+
+
+def likelihood_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log probability under a hidden Markov language model and under a unigram baseline."""
+    return fit_and_score(read_table(spark, source, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD))
+
+
+def scrubbed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """All documents with surrogates for their personal data and credentials, and where those now stand."""
+    docs = read_table(spark, source, "documents")
+    return replace_personal_data(docs, surrogate_key(spark), spans_column="surrogates")
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"), "score", predicted)

@@ -124,7 +124,8 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_first_copy(signed: DataFrame) -> DataFrame:
     """Add ``node``: the smallest id among the documents with the same, non-empty set."""
-    copies = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    by_set = signed.where("n_shingles > 0").groupBy("digest")
+    copies = by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     firsts = materialize_as_table(copies.where("n > 1").drop("n"))
     return lookup(signed, firsts, "digest", how="left").withColumn("node", F.coalesce("node", "doc_id"))
 
@@ -177,7 +178,8 @@ def _unsettled(candidates: DataFrame, links: DataFrame) -> DataFrame:
         .where("classes > 1")
     )
     grouped = lookup(members, materialize_as_table(mixed.drop("classes")), "bucket")
-    return materialize_as_table(grouped.selectExpr("group", "doc_id", "n_shingles", "root != group AS probe").distinct())
+    probe = (F.col("root") != F.col("group")).alias("probe")
+    return materialize_as_table(grouped.select("group", "doc_id", "n_shingles", probe).distinct())
 
 
 def _without_loners(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

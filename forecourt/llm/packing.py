@@ -83,9 +83,10 @@ def pack_sequences(
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece, with the ``ids`` that its sequence holds at its place and their CRC-32."""
-    pieces = sequences.selectExpr("sequence_id", "input_ids", "inline(pieces)")
-    return pieces.withColumn("ids", F.expr("substring(input_ids, 4 * offset + 1, 4 * length)")).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
+    ids, checksum = F.expr("substring(input_ids, 4 * offset + 1, 4 * length)"), F.crc32("ids").alias("ids_crc32")
+    pieces = sequences.selectExpr("sequence_id", "input_ids", "inline(pieces)").withColumn("ids", ids)
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
     )
 
 

@@ -54,14 +54,15 @@ def preference_pairs(
         F.max(F.nullif("turn", F.lit(_UNNUMBERED_TURN))).cast("double").alias("last_turn"),
         F.ceil(F.count("*") / messages_per_row).alias("parts"),
     )
-    message = F.struct("turn", "role", "text", "in_chosen", "in_rejected", F.expr("(turn < fork) IS NOT FALSE AS shared"))
+    message = F.expr("struct(turn, role, text, in_chosen, in_rejected, (turn < fork) IS NOT FALSE AS shared)")
     part = F.expr("floor(least(parts - 1, parts * (turn - first_turn) / (last_turn - first_turn + 1)))")
     ordered = (
         salted_join(messages, forks, ["conv_id"], left_heavy=heavy_keys(sides, "conv_id"))
         .groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
-    divided = ordered.withColumn("messages", F.transform("messages", lambda each: _rendered(each, template))).selectExpr(
+    rendered = ordered.withColumn("messages", F.transform("messages", lambda each: _rendered(each, template)))
+    divided = rendered.selectExpr(
         "conv_id",
         "part",
         "filter(messages, m -> m.shared) AS prompt",

@@ -57,7 +57,8 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = 50_000, penal
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for rows in text_chunks(texts) for row in text_features(texts[rows])], pa.binary())
+        vectors = (vector for rows in text_chunks(texts) for vector in text_features(texts[rows]))
+        return pa.array([vector.tobytes() for vector in vectors], pa.binary())
 
     ids = pairs.select(F.col("preferred").cast("long"), F.col("other").cast("long")).dropna()
     drawn = materialize_as_table(ids.orderBy(F.xxhash64("preferred", "other")).limit(max_pairs))

@@ -127,7 +127,8 @@ def _rewrite(rows: DataFrame, edits: DataFrame, detector: Detector) -> DataFrame
 
     @F.arrow_udf(from_arrow_type(_REWRITTEN))
     def spliced(texts: pa.Array, edit_lists: pa.Array) -> pa.Array:
-        return pa.array([_splice(text.as_py(), each.as_py() or []) for text, each in zip(texts, edit_lists)], _REWRITTEN)
+        pairs = zip(texts, edit_lists, strict=True)
+        return pa.array([_splice(text.as_py(), own.as_py() or []) for text, own in pairs], _REWRITTEN)
 
     unchanged = F.struct("row.text", F.array().cast(from_arrow_type(_SPANS)).alias("spans"))
     suspects = rows.where(has_cue("row.text")).join(edits, _TEXT_KEY, "left")

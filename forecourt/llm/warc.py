@@ -17,7 +17,7 @@ from typing import Any
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -43,9 +43,6 @@ RECORDS = pa.schema(
     }
 )
 
-# Finds the page id in the ids of the records that ``write_archives`` makes.
-PAGE_ID = r"^<urn:forecourt:[0-9a-f]+:page:(-?\d+)>$"
-
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
@@ -119,6 +116,11 @@ def write_archives(
     return materialize_as_table(marked.mapInArrow(write, "path string, records long"))
 
 
+def page_id_in(record_id: Column | str) -> Column:
+    """The page behind the id of a record that ``write_archives`` made. Null for any other id."""
+    return F.regexp_extract(record_id, r"^<urn:forecourt:[0-9a-f]+:page:(-?\d+)>$", 1).try_cast("long")
+
+
 def _with_original(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``original``, the page that a revisit refers to. Only digests are grouped, never payloads."""
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload"))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.config import DEFAULTS, Settings
-from forecourt.functions.dates import follows_within
+from forecourt.config import DEFAULTS, ONE_DAY, Settings
+from forecourt.functions.arithmetic import flag
 from forecourt.models.propensity import ActivationModel, Term, logistic, model_terms
-from forecourt.operators.cohorts import ANCHOR
+from forecourt.operators.cohorts import ANCHOR, Cohort
 from forecourt.operators.facts import dated
 from forecourt.operators.identity import resolve_totals
 from forecourt.programme import Programme
@@ -28,38 +29,65 @@ def email_activation_uplift(
     source: Source,
     settings: Settings = DEFAULTS,
     *,
-    mailing_days: int = 7,
     response_days: int = 28,
-    periods: int = 6,
+    mailings: int = 8,
+    history_days: int = 365,
 ) -> DataFrame:
-    """For every registered user yet to activate, the chance of activating with and without an email.
+    """For every registered user yet to activate, the chance of activating soon with and without an email.
 
-    Each of several past periods describes the waiting users, notes who was emailed in the next
-    ``mailing_days``, and counts activations in the ``response_days`` after those. Users who activated during
-    the mailing days are left out of both groups, since they had less time to be emailed.
+    The models learn from the largest ``mailings`` of the last ``history_days``. Each compares the users who were
+    still waiting that morning and were mailed with those who were not, on features from before that day and on
+    activations in the ``response_days`` from that day on. A user is followed only until their next email, so that
+    later mailings neither help the mailed nor blur the comparison.
 
     Mailings were not randomised, so ``uplift`` is causal only as far as the features explain who was emailed.
     Trust it least where ``email_propensity`` is near 0 or 1, and confirm it with a held-out campaign.
     """
     programme = Programme(spark, source, settings)
-    as_of, length = settings.scoring.as_of, mailing_days + response_days
-    starts = [as_of - timedelta(days=length * back) for back in range(1, periods + 1)]
-    cohort = programme.scoring_cohort([*starts, as_of], recent_only=False)
+    as_of, response = settings.scoring.as_of, timedelta(days=response_days)
+    sends = dated(programme.sends, "event_at", as_of - timedelta(days=history_days), as_of - response + ONE_DAY)
+    largest = sends.groupBy("event_on").count().orderBy(F.desc("count"), F.desc("event_on")).take(mailings)
+    days = [day for day, _ in largest]
     users = materialize(
-        programme.features(cohort, "activated_on")
-        .join(_emailed_after(programme, starts, mailing_days), ANCHOR, "left")
-        .fillna({"emailed": 0})
+        programme.features(_waiting_users(programme, days), "activated_on")
+        .join(_emails_around(programme, [*days, as_of], response_days), ANCHOR, "left")
+        .fillna({"emailed": 0, "emailed_lately": 0, "followed_days": response_days})
     )
-    past = users.where((F.col("t0") < as_of) & (follows_within("activated_on", "t0", mailing_days) == 0))
-    past = past.withColumn("label", follows_within("activated_on", "t0", length))
-    estimates = with_uplift(past, users.where(F.col("t0") == as_of), model_terms(settings))
+    past = materialize(with_responses(users.where(F.col("t0") < as_of)))
+    terms = model_terms(settings) | {"emailed_lately": Term("emails_sent", "double(emailed_lately)")}
+    estimates = with_uplift(past, users.where(F.col("t0") == as_of), terms, F.col("stands_for"))
     return estimates.select("user_id", "email_propensity", "p_if_emailed", "p_if_not_emailed", "uplift")
 
 
-def with_uplift(past: DataFrame, users: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
+def with_responses(users: DataFrame) -> DataFrame:
+    """The users whose response is known, with its ``label`` and the number of users that each ``stands_for``.
+
+    Just dropping those who got another email before they activated would leave too many quick activations. So
+    their weight passes to the users of the same mailing and arm who were followed for longer, as in a Kaplan-Meier
+    estimate. Where nobody was, they stay and count as not having activated.
+    """
+    wait, arm = F.datediff("activated_on", "t0"), ["t0", "emailed"]
+    responded = wait < F.col("followed_days")
+    # Half a day puts an activation after the emails of its own day.
+    followed = users.withColumns({"label": flag(responded), "exit": F.least(wait + 0.5, "followed_days")})
+    in_time = Window.partitionBy(*arm).orderBy("exit")
+    later = F.sum("count").over(in_time.rowsBetween(1, Window.unboundedFollowing))
+    passed_on = F.when(F.col("label") == 0, F.log1p(F.col("count") / later))
+    weights = (
+        followed.groupBy(*arm, "exit", "label")
+        .count()
+        .withColumn("passed_on", passed_on)
+        .withColumn("stands_for", F.exp(F.zeroifnull(F.sum("passed_on").over(in_time))))
+        .where("passed_on IS NULL")
+    )
+    # At most two rows per mailing, arm and response day.
+    return followed.join(F.broadcast(weights.select(*arm, "exit", "stands_for")), [*arm, "exit"])
+
+
+def with_uplift(past: DataFrame, users: DataFrame, terms: Mapping[str, Term], weight: Column | int = 1) -> DataFrame:
     """Learn ``label`` apart for ``past`` rows with ``emailed`` 1 and 0, and apply both models to ``users``.
 
-    Each row is weighted by its chance of having been in the other group (overlap weights), which makes the
+    Each row's ``weight`` is multiplied by its chance of having been in the other group, which makes the
     two groups alike in their features. If either group is empty, one model serves both and the uplift is 0.
     """
     mailing = ActivationModel.fit(past.withColumn("label", F.col("emailed")), terms)
@@ -67,7 +95,7 @@ def with_uplift(past: DataFrame, users: DataFrame, terms: Mapping[str, Term]) ->
     if len(groups) < 2:
         emailed = not_emailed = ActivationModel.fit(past, terms, logistic(ARM_PENALTY))
     else:
-        weighted = mailing.score(past, "chance").withColumn("weight", F.expr("abs(emailed - chance)"))
+        weighted = mailing.score(past, "chance").withColumn("weight", F.expr("abs(emailed - chance)") * weight)
 
         def fit_group(group: int) -> ActivationModel:
             rows = weighted.where(F.col("emailed") == group)
@@ -80,14 +108,31 @@ def with_uplift(past: DataFrame, users: DataFrame, terms: Mapping[str, Term]) ->
     return users.withColumn("uplift", F.col("p_if_emailed") - F.col("p_if_not_emailed"))
 
 
-def _emailed_after(programme: Programme, starts: Sequence[date], days: int) -> DataFrame:
-    """``(user_id, t0, emailed)`` for users who were sent an email in the ``days`` after each start."""
-    mailed_keys = (
-        dated(programme.sends, "event_at", min(starts), max(starts) + timedelta(days=days + 1))
-        .withColumn("t0", F.explode(F.lit(list(starts))))
-        .where(follows_within("event_on", "t0", days) == 1)
-        .select("contact_key", "t0")
-        .distinct()
+def _waiting_users(programme: Programme, days: Sequence[date]) -> Cohort:
+    """Who had yet to activate on the morning of each day, and who still has on the as-of date."""
+    period = programme.settings.scoring
+    evenings = programme.scoring_cohort([*(day - ONE_DAY for day in days), period.as_of], recent_only=False)
+    members = evenings.members.withColumn("t0", F.least(F.date_add("t0", 1), F.lit(period.as_of)))
+    return replace(evenings, members=members).with_lookback(period.lookback_months)
+
+
+def _emails_around(programme: Programme, days: Sequence[date], reach: int) -> DataFrame:
+    """Per user and day ``t0``: whether they were mailed on it or shortly before, and the days to their next email."""
+    after = F.datediff("event_on", "t0")
+    summary = [F.max("emailed"), F.max("emailed_lately"), F.min("followed_days")]
+    signs = {
+        "emailed": flag(after == 0),
+        "emailed_lately": flag(after < 0),
+        "followed_days": F.when(after > 0, after),
+    }
+    by_contact = (
+        dated(programme.sends, "event_at", min(days) - timedelta(days=reach), max(days))
+        .withColumn("t0", F.explode(F.lit(list(days))))
+        .where(F.abs(after) < reach)
+        .withColumns(signs)
+        .groupBy("contact_key", "t0")
+        .agg(*summary)
+        .toDF("contact_key", "t0", *signs)
     )
-    reached = resolve_totals(mailed_keys, programme.contact_links, "contact_key")
-    return reached.select(*ANCHOR, F.lit(1).alias("emailed")).distinct()
+    reached = resolve_totals(by_contact, programme.contact_links, "contact_key")
+    return reached.groupBy(*ANCHOR).agg(*summary).toDF(*ANCHOR, *signs)

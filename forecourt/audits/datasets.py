@@ -16,7 +16,7 @@ from forecourt.operators.features import compare_datasets
 from forecourt.operators.purchases import count_transactions
 from forecourt.operators.skew import salted_join
 from forecourt.programme import Programme
-from forecourt.runtime import in_parallel, literal_frame
+from forecourt.runtime import in_parallel, literal_frame, materialize_as_table
 from forecourt.sources import FACT_TABLES, SCHEMAS, Source
 
 
@@ -80,12 +80,12 @@ def anchor_leakage_audit(spark: SparkSession, source: Source, settings: Settings
             facts.selectExpr(f"'{name}' AS source_table", key, f"{day} AS day", "date(loaded_at) AS loaded_on")
             for name, facts, day in tables
         )
-        return stack(*named).groupBy("source_table", key, "day", "loaded_on").count()
+        return materialize_as_table(stack(*named).groupBy("source_table", key, "day", "loaded_on").count())
 
     def through(links: DataFrame, facts: DataFrame, key: str) -> DataFrame:
         # Only anchors matter here, so a key's users are counted per anchor, however many it has.
         anchors = salted_join(links, members, ["user_id"]).groupBy(key, "t0", "label").agg(F.count("*").alias("links"))
-        return facts.join(anchors, key).withColumn("count", F.col("count") * F.col("links"))
+        return salted_join(facts, anchors, [key]).withColumn("count", F.col("count") * F.col("links"))
 
     direct = by_dates(
         "user_id",
@@ -97,7 +97,7 @@ def anchor_leakage_audit(spark: SparkSession, source: Source, settings: Settings
     )
     views = by_dates("device_id", ("app_events", programme.views, "event_date"))
     reached = stack(
-        direct.join(members, "user_id"),
+        salted_join(direct, members, ["user_id"]),
         through(programme.contact_links, emails, "contact_key"),
         through(programme.device_links, views, "device_id"),
         literal_frame(
@@ -130,7 +130,7 @@ def late_data_restatement(
     final.sources.check()
     in_time = F.col("loaded_at").isNull() | (F.col("loaded_at") < wall_clock(built_at))
     tables = {name: final.sources[name] for name in SCHEMAS}
-    early = Programme(spark, tables | {name: tables[name].where(in_time) for name in FACT_TABLES}, settings)
+    early = final.over(tables | {name: tables[name].where(in_time) for name in FACT_TABLES})
 
     compared = compare_datasets(*in_parallel(spark, [early.scoring_set, final.scoring_set]), settings.features)
     status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

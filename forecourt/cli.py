@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from forecourt import audits, insights, models, plans, streaming
 from forecourt.config import DEFAULTS, Settings
 from forecourt.runtime import build_session
-from forecourt.sources import StoredTable
+from forecourt.sources import export
 
 Job = Callable[..., DataFrame | None]
 
@@ -48,7 +48,8 @@ _OPTION_KINDS: dict[str, dict[str, Any]] = {
 # Options that several jobs share. A job's description explains its own.
 _OPTION_HELP = {
     "output": "folder for what the job stores",
-    "view": "also name the stored rows as this view in the catalog",
+    "table": "also name the stored rows as this table in the catalog",
+    "database": "catalog database that gets the tables",
     "strict": "fail on malformed user keys instead of reporting them",
     "rebuild": "build again what is already stored",
     "files_per_batch": "most new files that one micro-batch takes",
@@ -76,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"forecourt: {error}", file=sys.stderr)
         return 1
     if rows is not None and "save" in options:
-        StoredTable(spark, options["save"]).replace(rows, job=options["job"])
+        export(rows, options["save"], job=options["job"])
     elif rows is not None:
         rows.show()
     return 0
@@ -92,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--source", required=True, help="folder of <table>.parquet, or catalog:<database>")
         command.add_argument("--config", type=Path, help="TOML file with code lists, feature rules and dates")
-        command.add_argument("--save", metavar="FOLDER", help="store the returned rows instead of showing some")
+        command.add_argument("--save", metavar="FOLDER", help="write the returned rows as Parquet, not show some")
         for parameter in _own_parameters(job):
             if parameter.name == "pace":
                 for setting in fields(streaming.Pace):

@@ -136,6 +136,18 @@ class OutcomePeriod:
         return (self.last_day - self.first_day).days + 1
 
 
+@dataclass(frozen=True)
+class SourceNames:
+    """What source tables and their columns are called, where that differs from the declared schemas.
+
+    A table that is listed in either mapping may also hold its ids as any whole number or text, and may lack
+    ``loaded_at``. In a catalog, a table's name may include its database.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that decides the rows a job returns."""
@@ -145,6 +157,7 @@ class Settings:
     training: TrainingPeriod = field(default_factory=TrainingPeriod)
     scoring: ScoringPeriod = field(default_factory=ScoringPeriod)
     outcome: OutcomePeriod = field(default_factory=OutcomePeriod)
+    names: SourceNames = field(default_factory=SourceNames)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

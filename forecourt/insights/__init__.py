@@ -24,7 +24,7 @@ from forecourt.insights.features import (
     feature_profile,
 )
 from forecourt.insights.households import identity_clusters
-from forecourt.insights.marketing import email_open_matching, last_touch_before_activation
+from forecourt.insights.marketing import campaign_holdout_lift, email_open_matching, last_touch_before_activation
 
 __all__ = [
     "activation_rate_by_feature_bin",
@@ -34,6 +34,7 @@ __all__ = [
     "approx_heavy_keys",
     "approx_ticket_quantiles",
     "approx_trailing_buyers",
+    "campaign_holdout_lift",
     "email_open_matching",
     "feature_correlations",
     "feature_drift",

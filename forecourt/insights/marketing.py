@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULTS, Settings
@@ -17,6 +17,9 @@ from forecourt.sources import Source
 # On the same day, a later kind of touch takes the credit from an earlier one.
 TOUCH_KINDS = ("email_sent", "email_open", "app_view")
 
+# The two groups of a test mailing, as the campaigns table spells them.
+ARMS = ("mailed", "holdout")
+
 
 def email_open_matching(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, within_hours: int = 168
@@ -62,3 +65,42 @@ def last_touch_before_activation(
         F.datediff("activated_on", "last.day").alias("days_before"),
         F.coalesce("touch_days", F.lit(0)).alias("touch_days"),
     )
+
+
+def campaign_holdout_lift(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, response_days: int = 14
+) -> DataFrame:
+    """How many activations each test mailing caused, from its mailed users and its randomised holdout.
+
+    A user responds by activating within ``response_days``, the send day included. Users who stand in both arms or
+    had already activated are excluded, and repeated rows count once. ``lift`` is the difference between the arms'
+    response rates, with its standard error; both are null if an arm is empty.
+    """
+    programme = Programme(spark, source, settings)
+    wait = F.datediff("activated_on", "campaign_date")
+    takes_part = F.expr("arm = other_arm") & (wait.isNull() | (wait >= 0))
+
+    def counts(arm: str) -> list[Column]:
+        member = takes_part & (F.col("arm") == arm)
+        responds = member & (wait < response_days)
+        return [F.count_if(member).alias(f"{arm}_users"), F.count_if(responds).alias(f"{arm}_responses")]
+
+    mailed, holdout = (F.try_divide(f"{arm}_responses", f"{arm}_users") for arm in ARMS)
+    variances = [F.try_divide(rate * (1 - rate), f"{arm}_users") for arm, rate in zip(ARMS, (mailed, holdout))]
+    return (
+        programme.sources["campaigns"]
+        .where(F.col("arm").isin(*ARMS))
+        .dropna()
+        .groupBy("user_id", "campaign_date")
+        .agg(F.min("arm").alias("arm"), F.max("arm").alias("other_arm"))
+        .join(programme.activations(), "user_id", "left")
+        .groupBy("campaign_date")
+        .agg(*(count for arm in ARMS for count in counts(arm)), F.count_if(~takes_part).alias("excluded_users"))
+        .withColumns(
+            {
+                "lift": mailed - holdout,
+                "lift_se": F.sqrt(sum(variances)),
+                "extra_activations": (mailed - holdout) * F.col("mailed_users"),
+            }
+        )
+    )

@@ -11,7 +11,7 @@ from forecourt.operators.facts import stack
 from forecourt.operators.ranking import area_under_roc, with_running_total
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, materialize, output_folder
-from forecourt.sources import Source, StoredTable
+from forecourt.sources import Source, StoredTable, export
 
 
 def train_activation_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, output: str) -> None:
@@ -66,9 +66,13 @@ def campaign_target_list(
     settings: Settings = DEFAULTS,
     *,
     output: str | None = None,
+    table: str | None = None,
     percent: int = 10,
 ) -> DataFrame:
-    """Store the likeliest ``percent`` of the scored users who can be reached, with the channels that reach them."""
+    """Store the likeliest ``percent`` of the scored users who can be reached, with the channels that reach them.
+
+    The list replaces any earlier one in ``output``, a plain Parquet folder. ``table`` also names it in the catalog.
+    """
     programme = Programme(spark, source, settings)
     channels = (
         stack(
@@ -79,12 +83,8 @@ def campaign_target_list(
         .agg(F.max("by_email").alias("by_email"), F.max("by_push").alias("by_push"))
     )
     chosen = _ranked(_fresh_scores(programme).join(channels, "user_id")).where(f"100 * before < {percent} * total")
-    targets = StoredTable(spark, output_folder(spark, output, "campaign"))
-    targets.replace(
-        chosen.selectExpr("user_id", "before + 1 AS target_rank", "score", "by_email", "by_push"),
-        as_of=settings.scoring.as_of,
-    )
-    return targets.read()
+    targets = chosen.selectExpr("user_id", "before + 1 AS target_rank", "score", "by_email", "by_push")
+    return export(targets, output_folder(spark, output, "campaign"), table, as_of=settings.scoring.as_of)
 
 
 def gains_table(users: DataFrame) -> DataFrame:

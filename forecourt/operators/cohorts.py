@@ -13,6 +13,7 @@ from forecourt.config import ONE_DAY, OutcomePeriod, TrainingPeriod, shift_month
 from forecourt.functions.arithmetic import flag
 from forecourt.functions.dates import day_of
 from forecourt.operators.facts import dated
+from forecourt.operators.skew import HeavyKeys
 from forecourt.runtime import materialize_as_table
 
 ANCHOR = ["user_id", "t0"]
@@ -25,6 +26,7 @@ class Cohort:
     ``members`` has one row per ``(user_id, t0)`` with ``registered_on``, ``activated_on``, ``label`` and
     ``purchases_from``, the first day on which the member's purchases count. The three dates bound those
     columns over all members, where a bound is known, so that scans can skip facts that nobody needs.
+    ``heavy_buyers`` are the users with very many purchases between those dates, if they have been looked for.
     """
 
     members: DataFrame
@@ -32,6 +34,12 @@ class Cohort:
     first_t0: date | None = None
     purchases_from: date | None = None
     computed: bool = False
+    heavy_buyers: HeavyKeys | None = None
+
+    @property
+    def has_several_anchors(self) -> bool:
+        """Whether a user can be a member more than once."""
+        return self.first_t0 not in (None, self.last_t0)
 
     def materialized(self) -> Cohort:
         """The same cohort computed once. If it proves small, joins drop other users' facts before shuffling."""

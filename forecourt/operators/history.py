@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.cohorts import Cohort
 from forecourt.operators.facts import dated
-from forecourt.operators.skew import heavy_keys, is_heavy, salted_join
+from forecourt.operators.skew import HeavyKeys, heavy_keys, is_heavy, salted_join
 from forecourt.runtime import reads_little
 
 Summary = Callable[[DataFrame], DataFrame]
@@ -34,11 +34,19 @@ def summarise_history(
         *_join_sides(purchases, cohort),
         lambda rows: summary(rows.where(_IN_WINDOW)),
         lambda rows: (heavy_summary or summary)(rows.where(_IN_WINDOW)),
+        heavy=cohort.heavy_buyers,
+        several_anchors=cohort.has_several_anchors,
     )
 
 
 def join_per_user(
-    facts: DataFrame, anchors: DataFrame, summary: Summary, heavy_summary: Summary | None = None
+    facts: DataFrame,
+    anchors: DataFrame,
+    summary: Summary,
+    heavy_summary: Summary | None = None,
+    *,
+    heavy: HeavyKeys | None = None,
+    several_anchors: bool = True,
 ) -> DataFrame:
     """Join facts to anchors, which hold one row per user and anchor date, and summarise each user's rows.
 
@@ -46,11 +54,18 @@ def join_per_user(
     A heavy user's facts are joined where they are read, and each step of the summary then spreads them by its
     own, finer key. The broadcast holds at most ``MAX_HEAVY_KEYS`` users times the number of anchor dates.
     """
-    heavy = heavy_keys(facts, "user_id")
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        if not several_anchors:
+            return rows.join(anchors, "user_id").repartition("user_id")
+        # Shuffling first moves each fact once instead of once per anchor.
+        return rows.join(anchors, "user_id", "left_semi").repartition("user_id").join(anchors, "user_id")
+
+    heavy = heavy_keys(facts, "user_id") if heavy is None else heavy
     if not heavy:
-        return summary(facts.join(anchors, "user_id").repartition("user_id"))
+        return summary(by_user(facts))
     of_heavy_user = is_heavy(heavy, "user_id")
-    ordinary_rows = facts.where(~of_heavy_user).join(anchors, "user_id").repartition("user_id")
+    ordinary_rows = by_user(facts.where(~of_heavy_user))
     heavy_rows = facts.where(of_heavy_user).join(F.broadcast(anchors.where(of_heavy_user)), "user_id")
     return summary(ordinary_rows).unionByName((heavy_summary or summary)(heavy_rows))
 

@@ -8,21 +8,41 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import Codes
 from forecourt.functions.codes import digits_to_id, user_id_of
-from forecourt.operators.skew import heavy_keys, salted_join
+from forecourt.operators.skew import HeavyKeys, heavy_keys, heavy_keys_in_sample, salted_join, sample_fraction
+from forecourt.runtime import materialize, reads_little
 
 log = logging.getLogger(__name__)
 
+_MALFORMED = "user_key IS NOT NULL AND user_id IS NULL"
+
 
 class MalformedKeyError(ValueError):
     """A strict run met a user key that holds no user id."""
 
 
+class KeyProfile(NamedTuple):
+    """What has to be known of a table's keys before it is used: rows that include all malformed ones, and heavy ids."""
+
+    suspects: DataFrame
+    heavy: HeavyKeys
+
+
+def profile_keys(facts: DataFrame) -> KeyProfile:
+    """Look for malformed keys and heavy users in one pass, which a small table does not need."""
+    if reads_little(facts):
+        return KeyProfile(facts, {})
+    keys = facts.select("user_key", "user_id", (F.rand(0) < sample_fraction(facts.sparkSession)).alias("sampled"))
+    kept = materialize(keys.where(f"sampled OR {_MALFORMED}"))
+    return KeyProfile(kept, heavy_keys_in_sample(kept.where("sampled AND user_id IS NOT NULL"), "user_id"))
+
+
 def with_user_id(facts: DataFrame, codes: Codes) -> DataFrame:
     """Add the ``user_id`` inside each row's ``user_key``; it is null for a null or malformed key."""
     # Exploding a one-item array parses each key once. As a plain column, the parsing would be copied into
@@ -33,8 +53,7 @@ def with_user_id(facts: DataFrame, codes: Codes) -> DataFrame:
 def report_malformed_keys(tables: Mapping[str, DataFrame], strict: bool = False) -> dict[str, int]:
     """Count, per table, the rows that have a ``user_key`` but no ``user_id``. Log them, or raise if strict."""
     malformed = [
-        facts.where("user_key IS NOT NULL AND user_id IS NULL").select(F.lit(name).alias("table"), "user_key")
-        for name, facts in tables.items()
+        facts.where(_MALFORMED).select(F.lit(name).alias("table"), "user_key") for name, facts in tables.items()
     ]
     summary = reduce(DataFrame.union, malformed).groupBy("table").agg(F.count("*"), F.max("user_key"))
     found = sorted(summary.collect())

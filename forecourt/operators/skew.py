@@ -18,6 +18,10 @@ from forecourt.runtime import reads_little
 MIN_HEAVY_ROWS_OPTION = "spark.forecourt.minHeavyKeyRows"
 DEFAULT_MIN_HEAVY_ROWS = 25_000
 
+# Session option: a lookup table that is larger than this is joined by a shuffle instead of being broadcast.
+MAX_LOOKUP_BYTES_OPTION = "spark.forecourt.maxLookupBytes"
+DEFAULT_MAX_LOOKUP_BYTES = 48 << 20
+
 # Only the heaviest keys are split. Any further key holds less than 1/4096 of the rows.
 MAX_HEAVY_KEYS = 4096
 
@@ -46,13 +50,21 @@ def heavy_keys(frame: DataFrame, *key: str) -> HeavyKeys:
     """Find the keys that would overload a task. Unless the input is small, this runs a job over a sample."""
     if reads_little(frame):
         return {}
-    floor = min_heavy_rows(frame.sparkSession)
-    fraction = min(1.0, SAMPLE_HITS / floor)
-    sample = frame.select(*key).sample(fraction, seed=0).select(F.xxhash64(*key).alias("key"))
-    frequent = sample.rollup("key").count().where(F.col("count") >= floor * fraction)
+    return heavy_keys_in_sample(frame.select(*key).sample(sample_fraction(frame.sparkSession), seed=0), *key)
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows that ``heavy_keys_in_sample`` expects to be given."""
+    return min(1.0, SAMPLE_HITS / min_heavy_rows(spark))
+
+
+def heavy_keys_in_sample(sample: DataFrame, *key: str) -> HeavyKeys:
+    """Like ``heavy_keys``, for callers that drew the sample in a pass which they had to make anyway."""
+    spark = sample.sparkSession
+    fewest = min_heavy_rows(spark) * sample_fraction(spark)
+    frequent = sample.select(F.xxhash64(*key).alias("key")).rollup("key").count().where(F.col("count") >= fewest)
     hits = dict(frequent.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
-    sampled = hits.pop(None, 0)
-    per_slice = max(floor * fraction, sampled / (SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)))
+    per_slice = max(fewest, hits.pop(None, 0) / (SLICES_PER_PARTITION * shuffle_partitions(spark)))
     return {hashed: math.ceil(count / per_slice) for hashed, count in hits.items() if count > per_slice}
 
 
@@ -108,6 +120,18 @@ def salted_join(
     return salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join many rows to a stored table of scalar columns.
+
+    The table is measured first. It is broadcast if it is small, and otherwise met by a shuffle in which the
+    heavy keys of ``rows`` are split.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_LOOKUP_BYTES_OPTION, str(DEFAULT_MAX_LOOKUP_BYTES)))
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    size = table.select(F.sum(sum(lengths, F.lit(32 + 8 * len(table.columns))))).first()[0] or 0
+    return rows.join(F.broadcast(table), list(key), how) if size <= limit else salted_join(rows, table, key, how)
+
+
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its ``times`` column says, sharing large counts out between tasks."""
     chunk = min_heavy_rows(frame.sparkSession)

@@ -48,6 +48,7 @@ from forecourt.plans.staging import (
     validated_purchase_load,
 )
 from forecourt.plans.timelines import points_balance_history, send_day_features, user_daily_timeline
+from forecourt.plans.warehouse import deliver_model_tables
 
 __all__ = [
     "activation_label",
@@ -58,6 +59,7 @@ __all__ = [
     "average_ticket",
     "cross_sell",
     "daily_purchase_merge",
+    "deliver_model_tables",
     "eligible_users",
     "email_engagement",
     "email_events",

@@ -14,10 +14,7 @@ from forecourt.operators.facts import dated
 from forecourt.operators.identity import report_malformed_keys
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, output_folder
-from forecourt.sources import DATE_COLUMNS, SCHEMAS, Source, StoredTable
-
-# For each table with prefixed keys, the first day that a dataset reads and the day after the last.
-DateRanges = dict[str, tuple[date | None, date]]
+from forecourt.sources import SCHEMAS, Source, export
 
 
 @dataclass(frozen=True)
@@ -29,50 +26,48 @@ class ModelDataset:
     tables: tuple[str, ...]
     sections: tuple[str, ...]
     rows: Callable[[Programme], DataFrame]
-    keyed_dates: Callable[[Settings], DateRanges]
+    checked_keys: Callable[[Programme], dict[str, DataFrame]]
 
     def parameters(self, programme: Programme) -> dict[str, Any]:
         """The source and the settings that decide this dataset's rows."""
         return {"source": programme.sources.location, **programme.settings.describe(*self.sections)}
 
-    def store(self, programme: Programme, stored: StoredTable, strict: bool = False) -> None:
-        """Check schemas and keys, then replace the stored rows. A failed check leaves them as they were."""
+    def checked_rows(self, programme: Programme, strict: bool = False) -> tuple[DataFrame, dict[str, Any]]:
+        """Check schemas and keys, then return the rows and the notes to be stored with them."""
         programme.sources.check(*self.tables)
-        keyed = {
-            table: dated(programme.keyed(table), DATE_COLUMNS[table], start, end)
-            for table, (start, end) in self.keyed_dates(programme.settings).items()
-        }
+        keyed = self.checked_keys(programme)
         malformed, rows = in_parallel(
             programme.spark, [lambda: report_malformed_keys(keyed, strict), lambda: self.rows(programme)]
         )
-        stored.replace(
-            rows,
-            parameters=self.parameters(programme),
-            features=[name for name in rows.columns if name in programme.settings.features],
-            malformed_keys=malformed,
-        )
+        features = [name for name in rows.columns if name in programme.settings.features]
+        return rows, {"parameters": self.parameters(programme), "features": features, "malformed_keys": malformed}
+
+    def deliver(self, programme: Programme, output: str | None, table: str | None, strict: bool) -> DataFrame:
+        """Export the rows to a folder and, if named, a table. A failed check leaves both as they were."""
+        rows, notes = self.checked_rows(programme, strict)
+        return export(rows, output_folder(programme.spark, output, self.name), table, **notes)
 
 
-def _training_dates(settings: Settings) -> DateRanges:
-    period = settings.training
+def _keys_read(programme: Programme, start: date, end: date, activity_end: date) -> dict[str, DataFrame]:
     return {
-        "purchases": (period.history_from, period.cutoff),
-        "app_activity": (None, period.cutoff),
-        "points_ledger": (None, period.cutoff),
+        "purchases": programme.buyer_keys(start, end).suspects,
+        "app_activity": dated(programme.keyed("app_activity"), "activity_at", end=activity_end),
+        "points_ledger": dated(programme.keyed("points_ledger"), "entry_date", end=end),
     }
 
 
-def _scoring_dates(settings: Settings) -> DateRanges:
-    period = settings.scoring
-    return {
-        "purchases": (period.window_start, period.as_of),
-        "app_activity": (None, period.as_of + ONE_DAY),
-        "points_ledger": (None, period.as_of),
-    }
+def _training_keys(programme: Programme) -> dict[str, DataFrame]:
+    period = programme.settings.training
+    return _keys_read(programme, period.history_from, period.cutoff, period.cutoff)
 
 
-def _outcome_dates(settings: Settings) -> DateRanges:
-    return {"app_activity": (None, settings.outcome.last_day + ONE_DAY)}
+def _scoring_keys(programme: Programme) -> dict[str, DataFrame]:
+    period = programme.settings.scoring
+    return _keys_read(programme, period.window_start, period.as_of, period.as_of + ONE_DAY)
+
+
+def _outcome_keys(programme: Programme) -> dict[str, DataFrame]:
+    return {"app_activity": programme.keyed("app_activity")}
 
 
 TRAINING = ModelDataset(
@@ -81,7 +76,7 @@ TRAINING = ModelDataset(
     tables=tuple(SCHEMAS),
     sections=("codes", "rules", "training"),
     rows=Programme.training_set,
-    keyed_dates=_training_dates,
+    checked_keys=_training_keys,
 )
 SCORING = ModelDataset(
     name="scoring_set",
@@ -89,7 +84,7 @@ SCORING = ModelDataset(
     tables=tuple(SCHEMAS),
     sections=("codes", "rules", "scoring"),
     rows=Programme.scoring_set,
-    keyed_dates=_scoring_dates,
+    checked_keys=_scoring_keys,
 )
 OUTCOMES = ModelDataset(
     name="outcome_labels",
@@ -97,7 +92,7 @@ OUTCOMES = ModelDataset(
     tables=("app_activity",),
     sections=("codes", "outcome"),
     rows=Programme.outcome_labels,
-    keyed_dates=_outcome_dates,
+    checked_keys=_outcome_keys,
 )
 
 
@@ -107,7 +102,7 @@ def training_set(
     settings: Settings = DEFAULTS,
     *,
     output: str | None = None,
-    view: str | None = None,
+    table: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Build and store the training set: per user a label, an anchor date and features from before that date.
@@ -115,10 +110,11 @@ def training_set(
     A user who activated before the cutoff has label 1 and is anchored at the activation; anyone else has
     label 0 and is anchored at the cutoff. Users with too few distinct transactions are left out.
 
-    The rows replace any earlier run in the ``output`` folder and are returned from there. ``view`` also names
-    them in the catalog. Malformed user keys are logged, or fail the run if ``strict``.
+    The rows replace any earlier run in ``output``, a plain Parquet folder, and are returned from there. ``table``
+    also names them in the catalog. Malformed user keys are logged, or fail the run if ``strict``; that check
+    covers the rows that the dataset reads, and so no undated, later or out-of-scope ones.
     """
-    return _build(TRAINING, Programme(spark, source, settings), output, view, strict)
+    return TRAINING.deliver(Programme(spark, source, settings), output, table, strict)
 
 
 def scoring_set(
@@ -127,7 +123,7 @@ def scoring_set(
     settings: Settings = DEFAULTS,
     *,
     output: str | None = None,
-    view: str | None = None,
+    table: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Build and store the scoring set: the same features, on one date, for new users yet to activate.
@@ -135,7 +131,7 @@ def scoring_set(
     Registrations and purchases count from the start of the lookback. An app transaction on the as-of day
     removes a user, while that day's other facts are ignored. Options are those of ``training_set``.
     """
-    return _build(SCORING, Programme(spark, source, settings), output, view, strict)
+    return SCORING.deliver(Programme(spark, source, settings), output, table, strict)
 
 
 def outcome_labels(
@@ -144,15 +140,15 @@ def outcome_labels(
     settings: Settings = DEFAULTS,
     *,
     output: str | None = None,
-    view: str | None = None,
+    table: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Find and store the users whose first ever app transaction fell in the outcome period.
 
     These are the ground truth for the scores. Only positives are listed, whether or not they were scored.
-    Options are those of ``training_set``.
+    Options are those of ``training_set``, but here the key of every row is checked, whatever its date.
     """
-    return _build(OUTCOMES, Programme(spark, source, settings), output, view, strict)
+    return OUTCOMES.deliver(Programme(spark, source, settings), output, table, strict)
 
 
 def labelled_scoring_set(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -175,13 +171,3 @@ def equal_lookback_features(spark: SparkSession, source: Source, settings: Setti
     """
     programme = Programme(spark, source, settings)
     return programme.dataset(programme.training_cohort().with_lookback(settings.scoring.lookback_months))
-
-
-def _build(
-    dataset: ModelDataset, programme: Programme, output: str | None, view: str | None, strict: bool
-) -> DataFrame:
-    stored = StoredTable(programme.spark, output_folder(programme.spark, output, dataset.name))
-    dataset.store(programme, stored, strict)
-    if view:
-        stored.expose_as(view)
-    return stored.read()

@@ -1,33 +1,32 @@
 """Tables kept current one load batch at a time.
 
 Each table notes its last finished batch together with its rows. A batch that has been applied is skipped, so
-a stopped run is resumed by starting it again. Where batches arrive as DataFrames of their own, call
-``upsert_activations`` or ``merge_daily_purchases`` with each one and the next number.
+a stopped run is resumed by starting it again, and a later run takes in just the rows that have arrived since.
+Where batches arrive as DataFrames of their own, call ``upsert_activations`` or ``merge_daily_purchases`` with
+each one and the next number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULTS, Settings
 from forecourt.functions.arithmetic import money_total, sums
-from forecourt.functions.dates import month_label, wall_clock
+from forecourt.functions.dates import month_label
 from forecourt.operators.cohorts import first_activation
 from forecourt.operators.facts import stack
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, materialize, output_folder
-from forecourt.sources import Source, StoredTable, VersionedFolder, pin_parameters
+from forecourt.sources import Source, StoredTable, pin_parameters
+from forecourt.sources.deliveries import Deliveries
 
 # Load times at which one batch ends and the next begins.
 LOAD_BORDERS = (date(2025, 1, 1), date(2025, 6, 1), date(2025, 10, 1))
 
-# Stands for the end of an open-ended last batch. It sorts after any date.
-_NO_END = "no end"
-
 _DAY = ["tx_month", "user_id", "tx_date", "category"]
 _TRANSACTION = [*_DAY, "tx_id"]
 
@@ -43,14 +42,15 @@ def first_activation_upsert(
 ) -> DataFrame:
     """Maintain each user's activation date batch by batch, letting late rows move it earlier.
 
-    Rows are cut into batches by load time at the ``borders``, and the rest is a final batch. For a feed that
-    goes on, pass ``hold_rest``: the rest then waits, and each later run brings only its new border.
+    New rows are cut into batches by load time at the ``borders``, and the rest is a further batch or, with
+    ``hold_rest``, waits. Running again on the same folder reads only the source's new files and numbers their
+    batches on; a row with a null or earlier load time joins the first of those. A source that lost rows is refused.
     """
     folder = output_folder(spark, output, "activations")
-    activity = Programme(spark, source, settings).activity
-    pin_parameters(spark, folder, settings.describe("codes"))
-    for number, batch in _load_batches(activity, folder, borders, hold_rest):
-        upsert_activations(folder, batch, number)
+    deliveries = _deliveries(Programme(spark, source, settings), "app_activity", ["activity_at"], folder)
+    deliveries.take_new_rows(borders, hold_rest)
+    for number in range(_finished(spark, folder, "activations") + 1, deliveries.last_batch + 1):
+        upsert_activations(folder, deliveries.batch(number), number)
     return StoredTable(spark, f"{folder}/activations").read().drop("month")
 
 
@@ -68,10 +68,11 @@ def daily_purchase_merge(
     Batches are cut as in ``first_activation_upsert``. A transaction id that comes in two batches counts once.
     """
     folder = output_folder(spark, output, "daily_purchases")
-    purchases = Programme(spark, source, settings).purchases
-    pin_parameters(spark, folder, settings.describe("codes"))
-    for number, batch in _load_batches(purchases, folder, borders, hold_rest):
-        merge_daily_purchases(folder, batch, number)
+    columns = ["tx_date", "category", "tx_id", "amount"]
+    deliveries = _deliveries(Programme(spark, source, settings), "purchases", columns, folder)
+    deliveries.take_new_rows(borders, hold_rest)
+    for number in range(_finished(spark, folder, "totals", "seen_ids") + 1, deliveries.last_batch + 1):
+        merge_daily_purchases(folder, deliveries.batch(number), number)
     return StoredTable(spark, f"{folder}/totals").read().drop("tx_month")
 
 
@@ -112,13 +113,15 @@ def merge_daily_purchases(folder: str, purchases: DataFrame, batch: int) -> None
     seen_ids = StoredTable(spark, f"{folder}/seen_ids", partition_by="tx_month")
     if not _is_due(totals, batch) and not _is_due(seen_ids, batch):
         return
-    rows = purchases.withColumn("tx_month", month_label(F.col("tx_date")))
+    rows = materialize(
+        purchases.withColumn("tx_month", month_label(F.col("tx_date")))
+        .groupBy(*_TRANSACTION)
+        .agg(F.count("*").alias("purchase_rows"), F.sum("amount").alias("spend"))
+    )
     months = _months(rows.select("tx_month"))
     counted = seen_ids.read(months).where(F.col("batch") < batch) if seen_ids.exists else rows.limit(0)
     arrived = materialize(
-        rows.groupBy(*_TRANSACTION)
-        .agg(F.count("*").alias("purchase_rows"), F.sum("amount").alias("spend"))
-        .join(counted.select(*_TRANSACTION, F.lit(True).alias("counted")), _TRANSACTION, "left")
+        rows.join(counted.select(*_TRANSACTION, F.lit(True).alias("counted")), _TRANSACTION, "left")
         .withColumn("tx_count", F.expr("bigint(tx_id IS NOT NULL AND counted IS NULL)"))
     )
 
@@ -141,26 +144,17 @@ def merge_daily_purchases(folder: str, purchases: DataFrame, batch: int) -> None
     in_parallel(spark, [write for write, table in writes.items() if _is_due(table, batch)])
 
 
-def _load_batches(
-    facts: DataFrame, folder: str, borders: Sequence[date], hold_rest: bool
-) -> Iterator[tuple[int, DataFrame]]:
-    """Numbered batches, those of the folder's earlier runs first. Rows without a load time are in the first."""
-    recorded = VersionedFolder(facts.sparkSession, f"{folder}/batches")
-    earlier = recorded.record.get("ends", [])
-    ends = sorted({*earlier, *map(str, borders), *([] if hold_rest else [_NO_END])})
-    if ends[: len(earlier)] != earlier:
-        raise ValueError(f"{folder} was started with batches that end at {earlier}; new ones can only follow them")
-    if ends != earlier:
-        recorded.commit({"ends": ends})
-
-    loaded_at, remaining = F.col("loaded_at"), facts
-    for number, end in enumerate(ends, start=1):
-        if end == _NO_END:
-            yield number, remaining
-        else:
-            border = wall_clock(datetime.fromisoformat(end))
-            yield number, remaining.where(loaded_at.isNull() | (loaded_at < border))
-            remaining = facts.where(loaded_at >= border)
+def _deliveries(programme: Programme, table: str, columns: Sequence[str], folder: str) -> Deliveries:
+    def counted(rows: DataFrame) -> DataFrame:
+        return programme.over({table: rows}).attributed(table).select("user_id", *columns, "loaded_at")
+
+    pin_parameters(programme.spark, folder, {"follows": table, **programme.settings.describe("codes")})
+    return Deliveries(programme.sources, table, f"{folder}/deliveries", counted)
+
+
+def _finished(spark: SparkSession, folder: str, *tables: str) -> int:
+    """The last batch that all the named tables have taken."""
+    return min(StoredTable(spark, f"{folder}/{name}").notes.get("batch", 0) for name in tables)
 
 
 def _is_due(table: StoredTable, batch: int) -> bool:

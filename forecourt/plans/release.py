@@ -29,8 +29,8 @@ def publish_model_datasets(
     """Store the training set, scoring set and outcome labels as one release, and return its manifest.
 
     The manifest is written last and names the version of each dataset, so ``read_release`` never mixes two
-    runs. A restarted run skips datasets that are already stored with the same parameters; ``rebuild`` builds
-    them again, as is needed after late rows have arrived.
+    runs. A restarted run skips a dataset that is already stored with the same parameters and from the same
+    source files, unless ``rebuild``. Sources whose files are unknown, such as DataFrames, are always read again.
     """
     settings.require_outcome_after_scoring()
     programme = Programme(spark, source, settings)
@@ -39,9 +39,12 @@ def publish_model_datasets(
 
     def ensure_stored(dataset: ModelDataset) -> StoredTable:
         stored = StoredTable(spark, f"{folder}/{dataset.name}")
-        current = stored.notes.get("parameters") == dataset.parameters(programme)
+        files = programme.sources.fingerprint(*dataset.tables)
+        same_files = files is not None and stored.notes.get("files") == files
+        current = same_files and stored.notes["parameters"] == dataset.parameters(programme)
         if rebuild or not current or (strict and any(stored.notes["malformed_keys"].values())):
-            dataset.store(programme, stored, strict)
+            rows, notes = dataset.checked_rows(programme, strict)
+            stored.replace(rows, files=files, **notes)
         return stored
 
     tables = in_parallel(spark, [partial(ensure_stored, dataset) for dataset in RELEASED])

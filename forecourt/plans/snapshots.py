@@ -28,16 +28,18 @@ def scoring_snapshot_backfill(
 ) -> DataFrame:
     """Fill a feature table with the scoring set of each of several dates, by default twelve month ends.
 
-    The table is divided by ``as_of``. Dates that it already holds are skipped, or replaced if ``rebuild``;
-    other dates are never touched. Up to ``dates_per_pass`` dates share one pass over the sources and are
-    stored together, so a stopped run loses at most one pass. Returns the rows of the requested dates.
+    The table is divided by ``as_of``. A date that it already holds from the same source files is skipped, unless
+    ``rebuild``; one from other or unknown files is replaced, and dates that are not asked for are never touched.
+    Up to ``dates_per_pass`` dates share one pass over the sources and are stored together, so a stopped run loses
+    at most one pass. Returns the rows of the requested dates.
     """
     wanted = sorted(set(month_ends(settings.scoring.as_of, 12) if as_of_dates is None else as_of_dates))
     programme = Programme(spark, source, settings)
     table = StoredTable(spark, output_folder(spark, output, "snapshots"), partition_by="as_of")
     parameters = {**settings.describe("codes", "rules"), "lookback_months": settings.scoring.lookback_months}
 
-    missing = [day for day in wanted if rebuild or str(day) not in table.layout]
+    files, built_from = programme.sources.fingerprint(), table.notes.get("files", {})
+    missing = [day for day in wanted if rebuild or files is None or built_from.get(str(day)) != files]
     kept = set(table.layout) - {str(day) for day in missing}
     if kept and table.notes["parameters"] != parameters:
         raise ValueError("the table holds dates built with other settings; rebuild them all or use a new folder")
@@ -45,7 +47,8 @@ def scoring_snapshot_backfill(
         dates = missing[start : start + dates_per_pass]
         rows = programme.dataset(programme.scoring_cohort(dates))
         snapshots = rows.select(F.col("t0").alias("as_of"), "user_id", *settings.features)
-        table.replace_partitions(table.clustered(snapshots), dates, parameters=parameters)
+        built_from |= {str(day): files for day in dates}
+        table.replace_partitions(table.clustered(snapshots), dates, parameters=parameters, files=built_from)
     return table.read(wanted)
 
 
@@ -56,21 +59,24 @@ def scoring_set_refresh(
     *,
     output: str | None = None,
     start_days_back: int = 7,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Move a stored scoring set to the current as-of date, and report what happened to each user.
 
     ``<output>/scoring_set`` receives the inserts, updates and deletes in one step, so a stopped refresh
     leaves the earlier rows readable. A folder without that table first gets the scoring set of
-    ``start_days_back`` days before. The report is kept in ``<output>/changes``; repeating a refresh changes
-    nothing and returns the same report.
+    ``start_days_back`` days before. The report is kept in ``<output>/changes``. Repeating a refresh on the same
+    source files changes nothing and returns the same report. If they have changed or are unknown, or with
+    ``rebuild``, the same date is refreshed again, which takes in late rows.
     """
     programme = Programme(spark, source, settings)
     folder = output_folder(spark, output, "refresh")
     table, report = StoredTable(spark, f"{folder}/scoring_set"), StoredTable(spark, f"{folder}/changes")
     as_of = settings.scoring.as_of
-    parameters = settings.describe("codes", "rules", "scoring")
+    files = programme.sources.fingerprint()
+    parameters = {"files": files, **settings.describe("codes", "rules", "scoring")}
 
-    if table.notes.get("parameters") == parameters:
+    if files is not None and not rebuild and table.notes.get("parameters") == parameters:
         return StoredTable(spark, report.folder.location, version=table.notes["report"]).read()
     if not table.exists:
         earlier = as_of - timedelta(days=start_days_back)

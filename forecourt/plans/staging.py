@@ -106,7 +106,7 @@ def validated_purchase_load(
     classified = programme.keyed("purchases").withColumn("status", status)
     usable = classified.where("status = 'loaded'").drop("status").select("*", tx_month)
     faulty = classified.where("status != 'loaded'").drop("user_id", "category")
-    in_parallel(spark, [lambda: checked.replace(usable), lambda: quarantine.replace(faulty)])
+    in_parallel(spark, [lambda: checked.replace(checked.clustered(usable)), lambda: quarantine.replace(faulty)])
 
     out_of_scope = programme.sources["purchases"].where(~is_in_scope(settings.codes).eqNullSafe(True))
     every_row = (

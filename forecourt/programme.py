@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from forecourt.config import DEFAULTS, Settings
+from forecourt.config import DEFAULTS, Settings, SourceNames
 from forecourt.operators import cohorts, engagement, facts, identity
 from forecourt.operators.cohorts import ANCHOR, Cohort
 from forecourt.operators.features import assemble_features, eligible_users, zero_filled_features
@@ -23,18 +24,29 @@ class Programme:
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.settings = settings
-        self.sources = Sources(spark, source)
+        self.sources = Sources(spark, source, settings.names)
+        self._buyer_keys: dict[tuple[date | None, date], identity.KeyProfile] = {}
 
     def streaming(self, *tables: str, files_per_batch: int | None = None) -> Programme:
         """The same programme over streams of the named tables."""
-        streams = {table: self.sources.stream(table, files_per_batch) for table in tables}
-        return Programme(self.spark, streams, self.settings)
+        return self.over({table: self.sources.stream(table, files_per_batch) for table in tables})
+
+    def over(self, tables: Mapping[str, DataFrame]) -> Programme:
+        """The same settings applied to other rows, which already have the declared columns."""
+        return Programme(self.spark, tables, replace(self.settings, names=SourceNames()))
 
     def keyed(self, table: str) -> DataFrame:
         """A table with prefixed keys plus its ``user_id``, null or not. Of purchases, only those in scope."""
         prepare = facts.scoped_purchases if table == "purchases" else identity.with_user_id
         return prepare(self.sources[table], self.settings.codes)
 
+    def buyer_keys(self, start: date | None, end: date) -> identity.KeyProfile:
+        """The key profile of the in-scope purchases between two dates, made once per run."""
+        if (start, end) not in self._buyer_keys:
+            rows = facts.dated(self.keyed("purchases"), "tx_date", start, end)
+            self._buyer_keys[start, end] = identity.profile_keys(rows)
+        return self._buyer_keys[start, end]
+
     def attributed(self, table: str) -> DataFrame:
         """The rows of ``keyed`` that have a user id and a date. Others count for nobody."""
         return self.keyed(table).where(f"{DATE_COLUMNS[table]} IS NOT NULL AND user_id IS NOT NULL")
@@ -105,7 +117,8 @@ class Programme:
 
     def purchase_features(self, cohort: Cohort) -> DataFrame:
         """Purchase features per ``(user_id, t0)`` with any history."""
-        return purchase_features(self.purchases, cohort, self.settings)
+        heavy = self.buyer_keys(cohort.purchases_from, cohort.last_t0).heavy
+        return purchase_features(self.purchases, replace(cohort, heavy_buyers=heavy), self.settings)
 
     def features(self, cohort: Cohort, *member_columns: str) -> DataFrame:
         """``user_id``, ``label``, ``t0``, any further member columns and every feature, for every member."""

@@ -39,7 +39,11 @@ SESSION_OPTIONS = {
 
 def build_session(name: str = "forecourt", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's options. Master and sizing come from ``spark-submit`` or ``options``."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    # Spark cannot merge a stream's state partitions, so an untuned laptop gets one per core instead of 200.
+    if on_one_machine(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -70,10 +74,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, whose true size Spark checks when it decides whether to broadcast."""
+    """Like ``materialize``, but as Parquet, whose true size Spark checks when it decides whether to broadcast.
+
+    The folder is made here under a new name, and is removed when the application ends.
+    """
     spark = frame.sparkSession
     folder = output_folder(spark, None, "table")
     frame.write.parquet(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

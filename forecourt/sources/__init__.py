@@ -1,5 +1,6 @@
 """Reading the nine source tables and storing results."""
 
+from forecourt.sources.exports import export, export_notes
 from forecourt.sources.reader import Source, Sources
 from forecourt.sources.schemas import DATE_COLUMNS, FACT_TABLES, SCHEMAS, SchemaError, key_column
 from forecourt.sources.stored import StoredTable, VersionedFolder, pin_parameters
@@ -13,6 +14,8 @@ __all__ = [
     "Sources",
     "StoredTable",
     "VersionedFolder",
+    "export",
+    "export_notes",
     "key_column",
     "pin_parameters",
 ]

@@ -8,6 +8,20 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = "*?[]{}\\"
+
+
+def require_plain_path(location: str) -> str:
+    """The location as text, or ``ValueError`` if rows stored there could not be read back."""
+    if set(str(location)) & set(_PATTERN_CHARACTERS):
+        raise ValueError(f"Spark would read {location} as a pattern; avoid the characters {_PATTERN_CHARACTERS}")
+    return str(location)
+
+
+def escaped(path: str) -> str:
+    """The pattern that matches just this path."""
+    return "".join(f"\\{character}" if character in _PATTERN_CHARACTERS else character for character in path)
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. Methods take names relative to it."""
@@ -17,6 +31,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The location with its file system and from the root, as other applications need it."""
+        return self._system.makeQualified(self._path_class(self.location)).toString()
+
     def path(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.location}/{name}"
@@ -34,6 +53,27 @@ class Folder:
         found = self._visible(name)
         return found[-1].getPath().getName() if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
+    def stamps(self) -> dict[str, str]:
+        """The size and modification time of each entry, which change when a file is written again."""
+        listed = self._system.listStatus(self._path_class(self.location))
+        return {status.getPath().getName(): f"{status.getLen()}@{status.getModificationTime()}" for status in listed}
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        target = self._entry(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._entry(name), target):
+            raise FileExistsError(f"{self.path(name)} could not become {new_name}")
+
+    def discard_draft(self, name: str) -> None:
+        """Remove a draft folder that this run made, once it holds nothing but Spark's markers."""
+        if name.startswith("_draft-") and not self.names(name):
+            self._system.delete(self._entry(name), True)
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         stream = self._system.open(self._entry(name))

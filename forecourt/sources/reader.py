@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import json
+from collections.abc import Collection, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
-
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from forecourt.config import SourceNames
 from forecourt.runtime import in_parallel
-from forecourt.sources.files import Folder
-from forecourt.sources.schemas import SCHEMAS, check_schema
+from forecourt.sources.files import Folder, escaped
+from forecourt.sources.schemas import ALL_SCHEMAS, ID_COLUMNS, SCHEMAS, SchemaError, check_schema
 
 CATALOG_PREFIX = "catalog:"
 
+# File paths, each with a stamp that changes when the file does.
+Files = dict[str, str]
+
 Source = str | Mapping[str, DataFrame]
 
 
@@ -24,11 +41,15 @@ class Sources:
 
     * a folder that holds ``<table>.parquet``, each a file or a (partitioned) folder;
     * ``catalog:<database>``, for tables or views of those names in a catalog;
-    * a mapping from table name to DataFrame, for any other format or for columns that need renaming.
+    * a mapping from table name to DataFrame, for any other format.
+
+    ``names`` says what tables and columns are called there, where that differs from the declared schemas.
     """
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    def __init__(self, spark: SparkSession, source: Source, names: SourceNames = SourceNames()) -> None:
+        _check_names(names)
         self.spark = spark
+        self._names = names
         self._source = source if isinstance(source, Mapping) else str(source).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
@@ -37,6 +58,11 @@ class Sources:
         """Where the tables are read from; none if they were handed in as DataFrames."""
         return None if isinstance(self._source, Mapping) else self._source
 
+    @property
+    def is_folder(self) -> bool:
+        """Whether the tables are Parquet files in a folder."""
+        return self.location is not None and not self.location.startswith(CATALOG_PREFIX)
+
     def __getitem__(self, table: str) -> DataFrame:
         """A table's declared columns. Its files are listed once, so all readers of a run see the same rows."""
         if table not in self._opened:
@@ -48,6 +74,28 @@ class Sources:
         pending = [table for table in tables or SCHEMAS if table not in self._opened]
         in_parallel(self.spark, [partial(self.__getitem__, table) for table in pending])
 
+    def files(self, table: str) -> Files | None:
+        """The files that this run reads for a table, or none where files do not tell which rows it has."""
+        paths = [unquote(uri).rpartition("/") for uri in self[table].inputFiles()] if self.location else []
+        if not paths and not self.is_folder:
+            return None
+        stamps = {parent: Folder(self.spark, parent).stamps() for parent in {parent for parent, _, _ in paths}}
+        return {f"{parent}/{name}": stamps[parent][name] for parent, _, name in paths}
+
+    def in_files(self, table: str, paths: Collection[str]) -> DataFrame:
+        """The rows of a folder's table that lie in some of its ``files``."""
+        if not paths:
+            return self[table].limit(0)
+        reader = self.spark.read.schema(self._read(table).schema).option("basePath", self._path(table))
+        return self._checked(table, reader.parquet(*map(escaped, paths)))
+
+    def fingerprint(self, *tables: str) -> str | None:
+        """A digest that changes with the files of the named tables, or of all nine. None if that cannot be known."""
+        self.check(*tables)
+        files = [self.files(table) for table in tables or SCHEMAS]
+        described = json.dumps([self.location, files, self._names.tables, self._names.columns], sort_keys=True)
+        return None if None in files else hashlib.sha256(described.encode()).hexdigest()
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it. A landing folder may still be empty."""
         if isinstance(self._source, Mapping):
@@ -57,20 +105,21 @@ class Sources:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._source.startswith(CATALOG_PREFIX):
             return self._checked(table, reader.table(self._catalog_name(table)))
-        folder, name = Folder(self.spark, self._source), f"{table}.parquet"
+        folder, name = Folder(self.spark, self._source), f"{self._name(table)}.parquet"
         lone_file = folder.is_file(name)
         if lone_file or folder.last_name(name):
             self.check(table)
+        schema = self._read(table).schema if self._is_mapped(table) else SCHEMAS[table]
         # The file source follows a folder or a pattern, so a lone file is named by a one-item pattern.
         followed = f"{{{name}}}" if lone_file else name
-        return reader.schema(SCHEMAS[table]).parquet(folder.path(followed))
+        return self._checked(table, reader.schema(schema).parquet(folder.path(followed)))
 
     def _read(self, table: str) -> DataFrame:
         if isinstance(self._source, Mapping):
             return self._source[table]
         if self._source.startswith(CATALOG_PREFIX):
             return self.spark.table(self._catalog_name(table))
-        path = f"{self._source}/{table}.parquet"
+        path = self._path(table)
         found = self.spark.read.parquet(path)
         if self.spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "true":
             return found
@@ -79,11 +128,48 @@ class Sources:
         kinds |= {name: TimestampNTZType() for name, kind in kinds.items() if kind == TimestampType()}
         return self.spark.read.schema(StructType([StructField(*column) for column in kinds.items()])).parquet(path)
 
+    def _is_mapped(self, table: str) -> bool:
+        return table in self._names.tables or table in self._names.columns
+
+    def _name(self, table: str) -> str:
+        return self._names.tables.get(table, table)
+
+    def _path(self, table: str) -> str:
+        return f"{self._source}/{self._name(table)}.parquet"
+
     def _catalog_name(self, table: str) -> str:
-        return f"{self._source.removeprefix(CATALOG_PREFIX)}.{table}"
+        database, name = self._source.removeprefix(CATALOG_PREFIX), self._name(table)
+        return f"{database}.{name}" if database and "." not in name else name
 
-    @staticmethod
-    def _checked(table: str, frame: DataFrame) -> DataFrame:
+    def _checked(self, table: str, frame: DataFrame) -> DataFrame:
+        declared = ALL_SCHEMAS[table]
+        if self._is_mapped(table):
+            frame = _adapted(frame, declared, self._names.columns.get(table, {}))
         check_schema(table, frame.schema)
-        declared = SCHEMAS[table].names
-        return frame if frame.columns == declared else frame.select(*declared)
+        return frame if frame.columns == declared.names else frame.select(*declared.names)
+
+
+def _check_names(names: SourceNames) -> None:
+    for table in (*names.tables, *names.columns):
+        if table not in ALL_SCHEMAS:
+            raise SchemaError(f"there is no source table {table} to rename")
+        if unknown := set(names.columns.get(table, ())) - set(ALL_SCHEMAS[table].names):
+            raise SchemaError(f"{table} has no column {min(unknown)} to rename")
+
+
+def _adapted(frame: DataFrame, declared: StructType, renamed: Mapping[str, str]) -> DataFrame:
+    """Rename columns, convert ids and supply an absent load time. Any other fault is left for the check to name."""
+    found, columns = {column.name.lower(): column for column in frame.schema}, []
+    for wanted in declared:
+        own = found.get(renamed.get(wanted.name, wanted.name).lower())
+        if own is not None:
+            column = F.col("`" + own.name.replace("`", "``") + "`")
+            is_id = wanted.name in ID_COLUMNS and _holds_ids(own.dataType)
+            columns.append((column.try_cast(wanted.dataType) if is_id else column).alias(wanted.name))
+        elif wanted.name == "loaded_at" and wanted.name not in renamed:
+            columns.append(F.lit(None).cast(wanted.dataType).alias(wanted.name))
+    return frame.select(*columns)
+
+
+def _holds_ids(kind: DataType) -> bool:
+    return kind.scale == 0 if isinstance(kind, DecimalType) else isinstance(kind, IntegralType | StringType)

@@ -48,6 +48,11 @@ SCHEMAS = {
     "app_events": _table(device_id=_TEXT, event_date=_DAY, event_name=_TEXT, loaded_at=_TIME),
 }
 
+# Tables beyond the nine that features are built from. Only the jobs that read one need it.
+ALL_SCHEMAS = SCHEMAS | {"campaigns": _table(user_id=_ID, campaign_date=_DAY, arm=_TEXT)}
+
+ID_COLUMNS = ("user_id", "user_key", "user_ref", "contact_key", "device_id", "tx_id")
+
 # The column that dates a row. The two link tables have none.
 DATE_COLUMNS = {
     "users": "registered_at",
@@ -75,7 +80,7 @@ def check_schema(table: str, found: StructType) -> None:
     """Raise ``SchemaError`` naming every missing or mistyped column. Extra columns are allowed."""
     types = {column.name.lower(): column.dataType for column in found}
     faults = []
-    for column in SCHEMAS[table]:
+    for column in ALL_SCHEMAS[table]:
         if column.name not in types:
             faults.append(f"{column.name} is missing")
         elif types[column.name] != column.dataType:

@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.sources.files import Folder
+from forecourt.operators.skew import lookup
+from forecourt.runtime import materialize
+from forecourt.sources.files import Folder, require_plain_path
 
-# Each append or upsert adds a piece to a partition. At this many pieces, the next one folds them together.
+# Each append or upsert adds a piece to a partition. Once this many are of like size, the next one folds them.
 MAX_PIECES = 8
 
 _DATA_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
-_PATTERN_CHARACTERS = "*?[]{}\\"
 _WHOLE = ""
 _VERSION, _DELETED = "_version", "_deleted"
 
@@ -41,10 +42,8 @@ class VersionedFolder:
     """A folder whose current contents are named by its newest record, or by the one of ``version``."""
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
-        if set(str(location)) & set(_PATTERN_CHARACTERS):
-            raise ValueError(f"Spark would read {location} as a pattern; avoid the characters {_PATTERN_CHARACTERS}")
         self.spark = spark
-        self.folder = Folder(spark, location)
+        self.folder = Folder(spark, require_plain_path(location))
         self.version = self._newest_version() if version is None else version
         self.record: dict[str, Any] = {}
         if self.exists:
@@ -101,12 +100,20 @@ class StoredTable(VersionedFolder):
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the whole table or of the given partitions."""
-        rows = self._scan(partitions)
-        if not self.record["key"]:
-            return rows
-        if len(self.layout[_WHOLE]) > 1:
-            rows = _newest_rows(rows, self.record["key"])
-        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        wanted = self.layout if partitions is None else {str(value) for value in partitions}
+        return self._current(self._scan(name for value in sorted(wanted) for name in self.layout.get(value, [])))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of an upserted table that match ``keys``, which holds some or all key columns.
+
+        Other rows are dropped at the scan, before versions are compared, so only the wanted ones are shuffled.
+        Pieces that lie outside the range of the keys, as those of earlier weeks do, are not read.
+        """
+        keys, pieces = materialize(keys.distinct()), self._scan(self.layout[_WHOLE])
+        ranges = keys.select(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns))
+        for (name, kind), ends in zip(keys.dtypes, ranges.first()):
+            pieces = pieces.where(F.col(name).between(*(F.lit(end).cast(kind) for end in ends)))
+        return self._current(lookup(pieces, keys, *keys.columns, how="left_semi"))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows regrouped for writing, so that a small partition gets one file and a large one many tasks.
@@ -127,10 +134,10 @@ class StoredTable(VersionedFolder):
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to the table."""
-        crowded = self._crowded()
-        if crowded:
-            rows = rows.unionByName(self._scan(crowded))
-        self._publish(rows, self._extended(self._write(rows), replacing=crowded), notes)
+        folded = self._due_for_folding()
+        if folded:
+            rows = rows.unionByName(self._scan(folded))
+        self._publish(rows, self._extended(self._write(rows), folded=folded), notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], deleted: Column | None = None, **notes: Any) -> None:
         """Insert or replace rows by their unique ``key``, removing the keys of rows where ``deleted`` holds.
@@ -141,18 +148,12 @@ class StoredTable(VersionedFolder):
             raise ValueError(f"{self.folder.location} does not hold an undivided table keyed by {list(key)}")
         gone = F.lit(False) if deleted is None else F.coalesce(deleted, F.lit(False))
         changes = rows.withColumns({_VERSION: F.lit(self.version + 1), _DELETED: gone})
-        crowded = self._crowded()
-        if crowded:
-            changes = _newest_rows(changes.unionByName(self._scan()), key).where(~F.col(_DELETED))
-        self._publish(changes, self._extended(self._write(changes), replacing=crowded), notes, key)
-
-    def expose_as(self, name: str) -> None:
-        """Point a catalog view at the current rows of a table written by ``replace``, for SQL users."""
-        if self.require()["key"] or len(self.layout.get(_WHOLE, [])) != 1:
-            raise ValueError("only an undivided table that is replaced whole can be exposed as a view")
-        view = ".".join(_quoted(part) for part in name.split("."))
-        files = _quoted(self.folder.path(self.layout[_WHOLE][0]))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+        folded = self._due_for_folding()
+        if folded:
+            changes = _newest_rows(changes.unionByName(self._scan(folded)), key)
+        if folded == self.layout.get(_WHOLE):
+            changes = changes.where(~F.col(_DELETED))
+        self._publish(changes, self._extended(self._write(changes), folded=folded), notes, key)
 
     def superseded(self) -> list[str]:
         """Paths of earlier writes that the current version no longer uses. Readers of older ones still do."""
@@ -161,10 +162,16 @@ class StoredTable(VersionedFolder):
         earlier = [write.string for write in writes if int(write["version"]) <= self.version]
         return [self.folder.path(f"data/{name}") for name in earlier if name not in used]
 
-    def _scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if not self.record["key"]:
+            return rows
+        if len(self.layout[_WHOLE]) > 1:
+            rows = _newest_rows(rows, self.record["key"])
+        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self.require()["schema"])
-        wanted = self.layout if partitions is None else {str(value) for value in partitions}
-        paths = [self.folder.path(name) for value in sorted(wanted) for name in self.layout.get(value, [])]
+        paths = [self.folder.path(name) for name in pieces]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -180,11 +187,19 @@ class StoredTable(VersionedFolder):
         labelled.write.partitionBy(label).parquet(self.folder.path(name))
         return {unquote(part.split("=")[1]): [f"{name}/{part}"] for part in self.folder.names(name)}
 
-    def _crowded(self) -> list[str]:
-        return [value for value, names in self.layout.items() if len(names) >= MAX_PIECES]
-
-    def _extended(self, added: Layout, replacing: Iterable[object]) -> Layout:
-        kept = self.layout | {str(value): [] for value in replacing}
+    def _due_for_folding(self) -> list[str]:
+        """A piece that outweighs all later ones is left alone, so small changes never rewrite a large base."""
+        due = []
+        for pieces in self.layout.values():
+            sizes = [self.folder.size(name) for name in pieces] if len(pieces) >= MAX_PIECES else []
+            while sizes and sizes[0] > sum(sizes[1:]):
+                sizes.pop(0)
+            due += pieces[-len(sizes) :] if len(sizes) >= MAX_PIECES else []
+        return due
+
+    def _extended(self, added: Layout, replacing: Iterable[object] = (), folded: Sequence[str] = ()) -> Layout:
+        kept = {value: [name for name in names if name not in folded] for value, names in self.layout.items()}
+        kept |= {str(value): [] for value in replacing}
         return kept | {value: kept.get(value, []) + names for value, names in added.items()}
 
     def _publish(self, rows: DataFrame, layout: Layout, notes: dict[str, Any], key: Sequence[str] = ()) -> None:
@@ -213,7 +228,3 @@ def _newest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest change of each key. A key has at most one row per piece."""
     latest = F.max(_VERSION).over(Window.partitionBy(*key))
     return changes.withColumn("_latest", latest).where(F.col(_VERSION) == F.col("_latest")).drop("_latest")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

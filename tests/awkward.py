@@ -41,6 +41,7 @@ MALFORMED_KEYS = [
 ]
 PAYMENT_LABELS = ["CASH", "COINS", "CREDIT CARD", "CREDIT POS", "DEBIT POS", "APP", "cash", "", "1", "Ｚ", "😀", None]
 AMOUNTS = ["0.50", "-0.50", "0.01", "100", "101", "-33.33", "0", None]
+CAMPAIGN_ARMS = ["mailed", "holdout"] * 6 + ["Mailed", "holdout ", "", None]
 EVENT_NAMES = [
     "view_promo",
     "view_coupon_list",
@@ -60,7 +61,7 @@ EVENT_NAMES = [
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Rows for all nine tables, in column order."""
+    """Rows for all tables, in column order."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -147,4 +148,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "app_events": with_repeats(
             [(device(), on, pick(EVENT_NAMES), loaded(on)) for on in (day() for _ in range(900))]
         ),
+        "campaigns": [
+            (sometimes(0.03, None, anyone()), pick([*BORDER_DAYS[-12:], None]), pick(CAMPAIGN_ARMS)) for _ in range(900)
+        ]
+        + [(HOUSE_CARD, date(2024, 1, 10), "mailed")],
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
-from forecourt.sources import SCHEMAS
+from forecourt.sources.schemas import ALL_SCHEMAS
 from forecourt.statements import sql_statement
 
 Record = dict[str, Any]
@@ -62,20 +63,46 @@ def purchase(user: int | str | None, tx_id: str | None, day: str | None, **chang
 
 def arrow_table(table: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> pa.Table:
     """Rows of a source table, as mappings or in column order. Missing values are null; dates may be text."""
-    schema = to_arrow_schema(SCHEMAS[table])
+    schema = to_arrow_schema(ALL_SCHEMAS[table])
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     columns = {field.name: [_typed(row.get(field.name), field.type) for row in named] for field in schema}
     return pa.table(columns, schema=schema)
 
 
 def write_sources(folder: Path, **tables: Iterable[Sequence[Any] | Mapping[str, Any]]) -> str:
-    """Write all nine source tables into a folder. Those not given are empty."""
+    """Write all source tables into a folder. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in SCHEMAS | tables:
+    for table in ALL_SCHEMAS | tables:
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
 
+class Landing:
+    """Source folders into which files are delivered one at a time."""
+
+    def __init__(self, folder: Path) -> None:
+        self.folder = folder
+        for table in ALL_SCHEMAS:
+            (folder / f"{table}.parquet").mkdir(parents=True)
+
+    def deliver(self, table: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> None:
+        """Add one file to a table."""
+        target = self.folder / f"{table}.parquet"
+        pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that the stages within a block ``scanned``, ``shuffled`` and ``written``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(scanned=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[Callable, Future]:
     """For a fixture: the finished run of each ``job`` that a selected test uses it for.
 
@@ -89,7 +116,7 @@ def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folde
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the source tables of a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(query).to_arrow_table()

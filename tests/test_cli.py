@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from forecourt import StoredTable
 from forecourt.cli import all_jobs, main
-from tests.support import key, tuples, write_sources
+from forecourt.sources import SCHEMAS
+from tests.support import assert_same_rows, key, stated, tuples, write_sources
 
 
 def test_help_lists_every_job(capsys):
@@ -26,12 +28,12 @@ def test_options_override_the_settings_file(spark, worked_example, tmp_path):
     config.write_text("[outcome]\nfirst_day = 2025-03-01\nlast_day = 2025-03-31")
     options = ["--source", worked_example, "--config", str(config), "--last-day", "2025-06-01"]
     assert main(["outcome_labels", *options, "--output", str(tmp_path / "out")]) == 0
-    assert tuples(StoredTable(spark, tmp_path / "out").read()) == [(1, 1), (2, 1)]
+    assert tuples(pq.read_table(tmp_path / "out")) == [(1, 1), (2, 1)]
 
 
 def test_any_result_can_be_saved(spark, worked_example, tmp_path):
     assert main(["weekly_outcome_backtest", "--source", worked_example, "--weeks", "3", "--save", str(tmp_path)]) == 0
-    assert StoredTable(spark, tmp_path).read().count() == 3
+    assert pq.read_table(tmp_path).num_rows == 3
 
 
 @pytest.mark.usefixtures("spark")
@@ -39,3 +41,22 @@ def test_a_failed_check_gives_a_message_and_an_exit_status(tmp_path, capsys):
     folder = write_sources(tmp_path, app_activity=[("GUEST", "2025-10-02"), (key(1), "2025-10-02")])
     assert main(["outcome_labels", "--source", folder, "--strict"]) == 1
     assert "malformed user key" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_training_set_is_built_from_renamed_tables_without_load_times(worked_example, tmp_path):
+    settings = []
+    for name in SCHEMAS:
+        rows = pq.read_table(Path(worked_example, f"{name}.parquet"))
+        columns = {column: rows[column] for column in rows.column_names if column != "loaded_at"}
+        if "user_id" in columns:
+            columns["user_id"] = columns["user_id"].cast(pa.decimal128(20, 0))
+        renamed = pa.table({f"our.{column}": values for column, values in columns.items()})
+        pq.write_table(renamed, tmp_path / f"our_{name}.parquet")
+        settings.append(f'names.tables.{name} = "our_{name}"')
+        settings += [f'names.columns.{name}.{column} = "our.{column}"' for column in columns]
+    (tmp_path / "settings.toml").write_text("\n".join(settings))
+
+    options = ["--source", str(tmp_path), "--config", str(tmp_path / "settings.toml")]
+    assert main(["training_set", *options, "--output", str(tmp_path / "out")]) == 0
+    assert_same_rows(pq.read_table(tmp_path / "out"), stated(worked_example, "training_set"))

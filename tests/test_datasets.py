@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from forecourt import DEFAULTS, Programme, StoredTable, plans
+from forecourt import DEFAULTS, Programme, plans
 from forecourt.operators.identity import MalformedKeyError
+from forecourt.sources import export_notes
 from tests.support import assert_same_rows, by_user, key, purchase, stated, tuples, write_sources
 from tests.worked_example import WORKED_EXAMPLE
 
@@ -129,21 +131,41 @@ def test_outcomes_must_follow_the_scoring_date(spark, worked_example):
         plans.labelled_scoring_set(spark, worked_example, DEFAULTS.changed(scoring={"as_of": date(2025, 10, 31)}))
 
 
-def test_a_rerun_replaces_the_stored_rows_and_the_view(spark, worked_example, tmp_path):
-    plans.outcome_labels(spark, worked_example, output=tmp_path, view="latest_outcomes")
-    one_day = DEFAULTS.changed(outcome={"last_day": date(2025, 10, 1)})
-    plans.outcome_labels(spark, worked_example, one_day, output=tmp_path, view="latest_outcomes")
-    assert tuples(StoredTable(spark, tmp_path).read()) == tuples(spark.table("latest_outcomes")) == [(6, 1)]
+@pytest.mark.parametrize(
+    ("job", "change"),
+    [
+        (plans.training_set, {"rules": {"min_transactions": 1}}),
+        (plans.scoring_set, {"scoring": {"as_of": date(2020, 1, 1)}}),
+        (plans.outcome_labels, {"outcome": {"last_day": date(2025, 10, 1)}}),
+    ],
+)
+def test_a_rerun_leaves_exactly_its_rows_for_ordinary_readers(spark, worked_example, tmp_path, job, change):
+    name = f"latest_{job.__name__}"
+    first = tuples(job(spark, worked_example, output=tmp_path, table=name))
+    assert tuples(spark.table(name)) == first
+    second = tuples(job(spark, worked_example, DEFAULTS.changed(**change), output=tmp_path, table=name))
+    assert first != second == tuples(job(spark, worked_example, DEFAULTS.changed(**change)))
+    for reader in (spark.table(name), spark.read.parquet(str(tmp_path)), pq.read_table(tmp_path)):
+        assert tuples(reader) == second
+
+
+@pytest.mark.parametrize("moment", [None, "2025-10-20"])
+def test_outcome_labels_check_the_key_of_every_row(spark, tmp_path, moment):
+    folder = write_sources(tmp_path / "in", app_activity=[("GUEST", moment), (key(1), "2025-10-02")])
+    with pytest.raises(MalformedKeyError, match="1 in app_activity"):
+        plans.outcome_labels(spark, folder, strict=True)
+    plans.outcome_labels(spark, folder, output=tmp_path / "out")
+    assert export_notes(spark, tmp_path / "out")["malformed_keys"] == {"app_activity": 1}
 
 
 def test_malformed_keys_in_scope_are_reported_or_fail_a_strict_run(spark, tmp_path, caplog):
     folder = extended(tmp_path / "in", purchases=[purchase(user, "g", "2025-01-01") for user in ("GUEST", None)])
     with pytest.raises(MalformedKeyError, match="1 in purchases, such as 'GUEST'"):
         plans.training_set(spark, folder, output=tmp_path / "out", strict=True)
-    assert not StoredTable(spark, tmp_path / "out").exists
+    assert not (tmp_path / "out").exists()
 
     plans.training_set(spark, folder, output=tmp_path / "out")
-    notes = StoredTable(spark, tmp_path / "out").notes
+    notes = export_notes(spark, tmp_path / "out")
     assert notes["malformed_keys"] == {"purchases": 1, "app_activity": 0, "points_ledger": 0}
     assert notes["features"] == DEFAULTS.features
     assert "GUEST" in caplog.text

@@ -1,7 +1,7 @@
 """Models: held-out accuracy, brute-force checks of what is exact, leakage, and too little data."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -113,12 +113,20 @@ def test_the_campaign_list_is_the_top_of_the_reachable_users(spark, medium, tmp_
     reachable = scores.query("by_email + by_push > 0").sort_values(["score", "user_id"], ascending=[False, True])
     expected = reachable.head(math.ceil(len(reachable) / 10))
 
-    models.campaign_target_list(spark, medium, output=tmp_path)
-    listed = table(StoredTable(spark, tmp_path).read()).sort_values("target_rank")
+    for percent in (50, 10):
+        models.campaign_target_list(spark, medium, output=tmp_path, percent=percent)
+    listed = table(spark.read.parquet(str(tmp_path))).sort_values("target_rank")
     assert list(listed.pop("target_rank")) == list(range(1, len(expected) + 1))
     pd.testing.assert_frame_equal(listed, expected, check_dtype=False)
 
 
+def test_listed_users_activate_more_often_than_all_reachable_ones(spark, large):
+    reachable = table(models.campaign_target_list(spark, large, percent=100))
+    activated = pd.Series(reachable.index.isin(table(stated(large, "outcome_labels")).index), reachable.index)
+    assert len(reachable) >= 1000
+    assert activated[reachable.target_rank <= math.ceil(len(reachable) / 10)].mean() > activated.mean()
+
+
 def test_cross_validated_scores_are_accurate_and_calibrated(spark, medium, training):
     scores = table(models.activation_cross_validation(spark, medium))
     assert scores.label.equals(table(training).label) and (scores.fold == scores.index % 5).all()
@@ -226,6 +234,23 @@ def test_uplift_finds_a_planted_effect_despite_targeted_mailing(spark):
     assert list(uplift) == pytest.approx([0, 0.3], abs=0.06)
 
 
+@pytest.mark.parametrize(("effect", "lag", "send_days"), [(0.4, 2, 1), (0.4, 12, 1), (0.4, 0, 5), (0, 2, 5)])
+def test_uplift_recovers_a_planted_effect_from_raw_tables(spark, tmp_path, effect, lag, send_days):
+    chance, users, first_send = np.random.default_rng(3), range(4000), date(2025, 7, 1)
+    sent = {user: first_send + timedelta(days=user // 2 % send_days) for user in users if user % 2}
+    swayed = [(key(user), day + timedelta(days=lag)) for user, day in sent.items() if chance.random() < effect]
+    anyway = [(key(user), first_send + timedelta(days=int(chance.integers(-30, 300)))) for user in users]
+    folder = write_sources(
+        tmp_path,
+        users=[(user, "2025-01-01") for user in users],
+        contacts=[(f"c{user}", str(user)) for user in users],
+        email_sends=[(f"c{user}", str(day), "Sent") for user, day in sent.items()],
+        app_activity=[(user, str(day)) for user, day in swayed + anyway],
+    )
+    caused = effect * (1 - 28 / 300)
+    assert table(models.email_activation_uplift(spark, folder)).uplift.mean() == pytest.approx(caused, abs=0.05)
+
+
 def test_uplift_covers_everyone_yet_to_activate(spark, awkward):
     found, users = table(models.email_activation_uplift(spark, awkward)), table(stated(awkward, "user_milestones"))
     waiting = users[(users.registered_on.fillna(date.max) <= AS_OF) & (users.activated_on.fillna(date.max) > AS_OF)]

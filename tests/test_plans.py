@@ -3,12 +3,13 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 
-from forecourt import Programme
+from forecourt import DEFAULTS, Programme
 from forecourt.sources import DATE_COLUMNS
-from tests.support import sample_tables, session_options
+from tests.support import purchase, rows_moved, sample_tables, session_options, tuples, write_sources
 
 UNSCALABLE = ("Python", "Cartesian", "NestedLoop", "Expand", "SinglePartition")
 
@@ -55,3 +56,23 @@ def test_a_heavy_user_is_spread_by_transaction(spark, awkward):
     plan = plan_of(Programme(spark, awkward).training_set())
     assert not [word for word in UNSCALABLE if word in plan]
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, t0#\d+, tx_id#", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_malformed_and_heavy_keys_are_found_in_one_pass_that_later_steps_reuse(spark, awkward):
+    programme, period = Programme(spark, awkward), DEFAULTS.training
+    profile = programme.buyer_keys(period.history_from, period.cutoff)
+    assert profile.heavy and not scans(plan_of(profile.suspects), "purchases")
+    cohort = programme.training_cohort().materialized()
+    with rows_moved(spark) as moved:
+        programme.purchase_features(cohort)
+    assert moved["scanned"] == 0
+
+
+def test_purchases_are_shuffled_once_however_many_anchors_a_user_has(spark, tmp_path):
+    bought = [purchase(1, str(number), "2025-07-01") for number in range(1000)]
+    programme = Programme(spark, write_sources(tmp_path, users=[(1, "2025-07-01")], purchases=bought))
+    cohort = programme.scoring_cohort([date(2025, 8, day) for day in range(1, 11)]).materialized()
+    with rows_moved(spark) as moved:
+        assert tuples(programme.purchase_features(cohort).select("tx_count")) == [(1000,)] * 10
+    assert moved["shuffled"] < 1100

@@ -7,8 +7,10 @@ import pytest
 
 from forecourt import DEFAULTS, Programme, StoredTable, plans
 from forecourt.plans.incremental import merge_daily_purchases, upsert_activations
-from forecourt.sources import SCHEMAS, VersionedFolder
-from tests.support import assert_same_rows, key, purchase, stated, tuples, write_sources
+from forecourt.sources import SCHEMAS, Sources, VersionedFolder
+from forecourt.sources.schemas import ALL_SCHEMAS
+from tests.support import Landing, assert_same_rows, key, purchase, rows_moved, stated, tuples, write_sources
+from tests.worked_example import WORKED_EXAMPLE
 
 
 class Stopped(Exception):
@@ -131,6 +133,72 @@ def test_a_growing_feed_is_followed_one_border_at_a_time(spark, tmp_path):
     assert run(date(2025, 3, 8)) == [(1, date(2025, 1, 5), 1, 2), (2, date(2025, 3, 6), 2, 2)]
 
 
+@pytest.mark.parametrize("hold_rest", [False, True])
+@pytest.mark.parametrize(
+    ("job", "table", "batch_columns"),
+    [
+        (plans.first_activation_upsert, "app_activity", ["inserted_batch", "updated_batch"]),
+        (plans.daily_purchase_merge, "purchases", ["last_batch"]),
+    ],
+)
+def test_rows_that_arrive_after_a_run_count_however_they_are_stamped(
+    spark, tmp_path, job, table, batch_columns, hold_rest
+):
+    def deliver(*facts):
+        made = {
+            "app_activity": [(key(user), day, loaded) for user, day, loaded in facts],
+            "purchases": [purchase(user, "t", day, loaded_at=loaded) for user, day, loaded in facts],
+        }
+        landing.deliver(table, made[table])
+        return job(spark, landing.folder, output=tmp_path / "out", borders=[date(2025, 11, 1)], hold_rest=hold_rest)
+
+    landing = Landing(tmp_path / "in")
+    for name in ALL_SCHEMAS:
+        landing.deliver(name, [])
+    deliver((1, "2025-10-03", "2025-10-04"), *[(9, "2024-01-01", "2024-01-02")] * 5000)
+    with rows_moved(spark) as moved:
+        result = deliver((1, "2025-02-01", "2025-02-02"), (1, "2025-10-03", "2025-10-04"), (2, "2025-10-05", None))
+    assert 0 < moved["scanned"] < 100
+    assert_same_rows(result.drop(*batch_columns), stated(landing.folder, job.__name__).drop_columns(batch_columns))
+
+
+def test_a_rewritten_source_is_compared_row_by_row_and_may_only_grow(spark, tmp_path):
+    def run(*rows):
+        folder = write_sources(tmp_path / "in", purchases=rows)
+        return tuples(plans.daily_purchase_merge(spark, folder, output=tmp_path, borders=[]).select("purchase_rows"))
+
+    bought = purchase(1, "a", "2025-01-05")
+    assert run(bought) == [(1,)]
+    assert run(bought, bought, bought) == [(3,)]
+    with pytest.raises(ValueError, match="lost rows"):
+        run(bought)
+
+
+def test_stored_datasets_are_built_again_when_their_source_has_changed(spark, tmp_path):
+    def counts(source):
+        dates = [DEFAULTS.scoring.as_of]
+        plans.scoring_set_refresh(spark, source, output=tmp_path / "refresh")
+        plans.publish_model_datasets(spark, source, output=tmp_path / "release")
+        results = [
+            plans.scoring_snapshot_backfill(spark, source, output=tmp_path / "snapshots", as_of_dates=dates),
+            StoredTable(spark, tmp_path / "refresh/scoring_set").read(),
+            plans.read_release(spark, tmp_path / "release")["scoring_set"],
+        ]
+        return {count for rows in results for (count,) in tuples(rows.select("tx_count"))}
+
+    def grown(*tx_ids):
+        late = [purchase(4, tx_id, "2025-09-01") for tx_id in tx_ids]
+        return write_sources(tmp_path / "in", **WORKED_EXAMPLE | {"purchases": [*WORKED_EXAMPLE["purchases"], *late]})
+
+    def as_frames(folder):
+        return {name: Sources(spark, folder)[name] for name in SCHEMAS}
+
+    assert counts(grown()) == {2}
+    assert counts(grown("x")) == {3}
+    assert counts(as_frames(grown("x", "y"))) == {4}
+    assert counts(as_frames(grown("x", "y", "z"))) == {5}
+
+
 def test_a_late_purchase_rewrites_only_its_month(spark, tmp_path):
     def apply(number, *rows):
         batch = Programme(spark, write_sources(tmp_path / str(number), purchases=rows)).purchases

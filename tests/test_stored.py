@@ -67,6 +67,18 @@ def test_upserts_match_a_dictionary_across_folding(spark, tmp_path):
     assert len(table.superseded()) == MAX_PIECES
 
 
+def test_small_upserts_are_folded_with_each_other_and_never_rewrite_a_large_base(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS name", "int(id) AS value"), ["name"])
+    (base,) = table.layout[""]
+    for number in range(20):
+        table.upsert(rows(spark, (str(number), None), ("new", number)), ["name"], deleted=F.col("value").isNull())
+    assert table.layout[""][0] == base and len(table.layout[""]) <= MAX_PIECES + 1
+    wanted = literal_frame(spark, [("0",), ("20",), ("new",)], "name string")
+    assert tuples(table.read_keys(wanted)) == [("20", 20), ("new", 19)]
+    assert table.read().count() == 50_000 - 20 + 1
+
+
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     first.replace(rows(spark, ("first", 1)))

@@ -33,11 +33,11 @@ def stream_outcome_labels(
     too_early = F.col("activated_on") < period.first_day
 
     def listed_or_withdrawn(batch: MicroBatch) -> DataFrame:
-        result = batch.table()
-        if not result.exists:
+        if not batch.table().exists:
             return batch.rows.where(~too_early)
-        listed = result.read().selectExpr("user_id", "true AS listed")
-        return batch.rows.join(listed, "user_id", "left").where(~too_early | F.col("listed")).drop("listed")
+        changed = materialize(batch.rows)
+        listed = batch.earlier_rows(changed.select("user_id")).selectExpr("user_id", "true AS listed")
+        return changed.join(listed, "user_id", "left").where(~too_early | F.col("listed")).drop("listed")
 
     earliest = live.activations(before=period.last_day + ONE_DAY).withColumn("outcome", F.lit(1))
     folder = job_folder(spark, output, "live_outcomes", settings.describe("codes", "outcome"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULTS, Settings
-from forecourt.functions.arithmetic import sums
+from forecourt.functions.arithmetic import MONEY, flag, sums
 from forecourt.functions.dates import in_trailing_window
 from forecourt.operators.facts import dated, stack
 from forecourt.operators.purchases import derived_features, row_measures
@@ -18,6 +18,11 @@ from forecourt.streaming.runner import MicroBatch, Pace, job_folder, keep_curren
 # A payment label as text that is never null and sorts a null label last.
 _SORTABLE_METHOD = "coalesce('0' || payment_method, '1')"
 
+# Takes the place of a payment label for totals that belong to none. It sorts after them all.
+_NO_METHOD = "2"
+
+_SEEN_KEY = ["user_id", "is_transaction", "item"]
+
 
 def stream_purchase_features(
     spark: SparkSession,
@@ -29,17 +34,23 @@ def stream_purchase_features(
 ) -> DataFrame:
     """Keep every buyer's purchase features for the scoring date current as purchases stream in.
 
-    No user's transaction ids are held in one state entry. Each id is remembered under a key of its own, and
-    only its first sighting reaches the user's counters, which hold totals, labels and purchase days.
+    Distinct counts and gaps cannot be added up, so ``<output>/seen`` has one row per transaction, with the counts
+    that it has entered, and one per spelling of a user's key, with its purchase days. What a batch changes there is
+    added to ``<output>/totals``. Nothing is gathered per user, so a house card is as cheap as any other.
     """
     # A trailing window longer than the lookback would only repeat the overall count.
     trailing = [months for months in settings.rules.trailing_months if months <= settings.scoring.lookback_months]
     settings = settings.changed(rules={"trailing_months": trailing})
-    totals = _user_totals(_live_purchases(Programme(spark, source, settings), pace), settings)
     columns = [*settings.count_features, "spend", "mean_gap_days", "weekend_share", "peak_share", "cross_sell"]
-    features = totals.withColumns(derived_features(settings.codes)).select("user_id", "payment_group", *columns)
-    folder = job_folder(spark, output, "live_features", settings.describe("codes", "rules", "scoring"))
-    return keep_current(features.fillna({"spend": 0}), folder, ["user_id"], pace)
+
+    def new_features(batch: MicroBatch) -> DataFrame:
+        features = _user_totals(batch, settings).withColumns(derived_features(settings.codes))
+        return features.select("user_id", "payment_group", *columns).fillna({"spend": 0})
+
+    purchases = _live_purchases(Programme(spark, source, settings), pace).withColumn("method", F.expr(_SORTABLE_METHOD))
+    needed = purchases.select("user_id", "user_key", "tx_id", "tx_date", "tx_at", "category", "method", "amount")
+    folder = job_folder(spark, output, "live_purchase_totals", settings.describe("codes", "rules", "scoring"))
+    return keep_current(needed, folder, ["user_id"], pace, new_features)
 
 
 def stream_scoring_eligibility(
@@ -66,12 +77,10 @@ def stream_scoring_eligibility(
         return first_days.withColumn("position", position).where(F.col("position") <= needed)
 
     def eligible(batch: MicroBatch) -> DataFrame:
-        kept = batch.table("earliest")
-        current = earliest(batch.rows).join(cohort, "user_id")
-        if kept.exists:
-            current = earliest(current.unionByName(kept.read().join(current, "user_id", "left_semi")))
-        current = materialize(current)
-        kept.upsert(current, ["user_id", "position"], batch=batch.number)
+        current = materialize(earliest(batch.rows).join(cohort, "user_id"))
+        if (kept := batch.earlier_rows(current.select("user_id"), "earliest")) is not None:
+            current = materialize(earliest(current.unionByName(kept)))
+        batch.upsert("earliest", current, ["user_id", "position"])
         return (
             current.groupBy("user_id")
             .agg(
@@ -92,60 +101,69 @@ def _live_purchases(programme: Programme, pace: Pace) -> DataFrame:
     return dated(live.purchases, "tx_date", period.window_start, period.as_of)
 
 
-def _user_totals(purchases: DataFrame, settings: Settings) -> DataFrame:
-    """The running totals per user from which the features follow."""
+def _user_totals(batch: MicroBatch, settings: Settings) -> DataFrame:
+    """Add a batch to the totals per user and payment label, and return the whole totals of its users."""
     measures = row_measures(settings.rules)
-    every_row = purchases.withColumns({"any_method": F.expr(_SORTABLE_METHOD), **measures})
-    counted = F.col("counted")
+    every_row = batch.rows.withColumn("amount", F.col("amount").cast(MONEY)).withColumns(measures)
+    changes = stack(every_row.select("user_id", "method", *measures), _first_sightings(batch, settings))
+    key, amounts = ["user_id", "method"], [*measures, *settings.count_features, "gap_count", "gap_days"]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(*key).agg(*sums(*amounts, "method_tx_count")))
+
+    totals = summed(changes)
+    if (earlier := batch.earlier_rows(totals.select("user_id"), "totals")) is not None:
+        totals = summed(totals.unionByName(earlier))
+    batch.upsert("totals", totals, key)
+
     # A user without transaction ids has a tie between all their labels.
-    favourite = F.coalesce(F.mode(F.when(counted == "method", F.col("label")), deterministic=True), F.min("any_method"))
-    # At most one entry per day of the lookback and spelling of the user's key.
-    days = F.collect_list(F.when(counted == "day", F.expr("(label AS user_key, date(item) AS day)")))
-    totals = (
-        stack(every_row.select("user_id", "any_method", *measures), _first_sightings(purchases, settings))
-        .groupBy("user_id")
+    favourite = F.expr("min(struct(-coalesce(method_tx_count, 0), method)).method")
+    label = F.when(favourite != "1", F.substr(favourite, F.lit(2)))
+    return totals.groupBy("user_id").agg(*sums(*amounts), label.alias("payment_method"))
+
+
+def _first_sightings(batch: MicroBatch, settings: Settings) -> DataFrame:
+    """Bring ``seen`` up to date, and return by how much that raises each user's counts and gaps."""
+    arrived = materialize(_sightings(batch.rows, settings))
+    earlier = batch.earlier_rows(arrived.select(*_SEEN_KEY), "seen")
+    if earlier is None:
+        batch.upsert("seen", arrived, _SEEN_KEY)
+        return _contributions(arrived.withColumn("sign", F.lit(1)), settings)
+    united = [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("methods", "days")]
+    entered = [F.max(name).alias(name) for name in settings.count_features]
+    merged = materialize(arrived.unionByName(earlier).groupBy(*_SEEN_KEY).agg(*entered, *united))
+    batch.upsert("seen", merged, _SEEN_KEY)
+    return _contributions(stack(merged.withColumn("sign", F.lit(1)), earlier.withColumn("sign", F.lit(-1))), settings)
+
+
+def _sightings(purchases: DataFrame, settings: Settings) -> DataFrame:
+    """Rows for ``seen``. A spelling's days are bounded by the lookback."""
+    t0, category = F.lit(settings.scoring.as_of), F.col("category")
+    counts = {"tx_count": F.lit(True), "tx_fuel": category == "fuel", "tx_store": category == "store"}
+    for months in settings.rules.trailing_months:
+        counts[f"tx_{months}m"] = in_trailing_window(F.col("tx_date"), t0, months)
+    is_transaction = F.col("is_transaction")
+    return (
+        purchases.withColumn("is_transaction", F.explode(F.lit([True, False])))
+        .withColumn("item", F.expr("if(is_transaction, tx_id, user_key)"))
+        .where("item IS NOT NULL")
+        .groupBy(*_SEEN_KEY)
         .agg(
-            *sums(*measures),
-            *(F.count_if(counted == name).alias(name) for name in settings.count_features),
-            favourite.alias("favourite"),
-            days.alias("days"),
+            *(F.max(flag(is_transaction & holds)).alias(name) for name, holds in counts.items()),
+            F.collect_set(F.when(is_transaction, F.col("method"))).alias("methods"),
+            F.collect_set(F.when(~is_transaction, F.col("tx_date"))).alias("days"),
         )
     )
-    # The gaps of one spelling add up to its last day minus its first, in whatever order the days came.
-    spellings = "array_distinct(days.user_key)"
-    own_days = "filter(days, seen -> seen.user_key = spelling).day"
-    span = f"datediff(array_max({own_days}), array_min({own_days}))"
-    return totals.selectExpr(
-        "*",
-        "if(favourite = '1', NULL, substring(favourite, 2)) AS payment_method",
-        f"size(days) - size({spellings}) AS gap_count",
-        f"aggregate({spellings}, 0L, (total, spelling) -> total + {span}) AS gap_days",
-    )
-
-
-def _first_sightings(purchases: DataFrame, settings: Settings) -> DataFrame:
-    # Deduplicating a stream sends all copies of a row to one task, so copies are thinned per input split first.
-    lines = purchases.select("user_id", "user_key", "tx_id", "tx_date", "category", "payment_method")
-    thinned = lines.withColumn("split", F.spark_partition_id()).dropDuplicates()
-    return thinned.select("user_id", F.inline(_sightings(settings))).dropna().dropDuplicates()
 
 
-def _sightings(settings: Settings) -> Column:
-    """Everything about a purchase row that counts only once, as ``(counted, label, item)``."""
-    tx_id, t0 = F.col("tx_id"), F.lit(settings.scoring.as_of)
-    items = {
-        "tx_count": tx_id,
-        "tx_fuel": F.when(F.col("category") == "fuel", tx_id),
-        "tx_store": F.when(F.col("category") == "store", tx_id),
-        "method": tx_id,
-        "day": F.col("tx_date").cast("string"),
-    }
-    for months in settings.rules.trailing_months:
-        items[f"tx_{months}m"] = F.when(in_trailing_window(F.col("tx_date"), t0, months), tx_id)
-    labels = {"method": F.expr(_SORTABLE_METHOD), "day": F.col("user_key")}
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias("counted"), labels.get(name, F.lit("")).alias("label"), item.alias("item"))
-            for name, item in items.items()
-        )
+def _contributions(seen: DataFrame, settings: Settings) -> DataFrame:
+    """What rows of ``seen`` add to their users' totals, times their ``sign``."""
+    # The gaps of one spelling add up to its last day minus its first, in whatever order the days came.
+    overall = seen.selectExpr(
+        "user_id",
+        f"'{_NO_METHOD}' AS method",
+        *(f"sign * {name} AS {name}" for name in settings.count_features),
+        "sign * greatest(size(days) - 1, 0) AS gap_count",
+        "sign * datediff(array_max(days), array_min(days)) AS gap_days",
     )
+    return stack(overall, seen.selectExpr("user_id", "explode(methods) AS method", "sign AS method_tx_count"))

@@ -6,9 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt.runtime import materialize, on_one_machine, output_folder
+from forecourt.runtime import materialize, output_folder
 from forecourt.sources import StoredTable, pin_parameters
 
 
@@ -42,13 +41,25 @@ class MicroBatch:
             raise ValueError(f"{table.folder.location} is ahead of its checkpoint; restore that or use a new folder")
         return not table.exists or table.notes["batch"] < self.number
 
+    def earlier_rows(self, keys: DataFrame, name: str = "result") -> DataFrame | None:
+        """A table's rows for some keys as they were before this batch, even on a replay. None in the first batch."""
+        table = self.table(name)
+        if not self.is_new_to(table):
+            table = StoredTable(table.spark, table.folder.location, version=table.version - 1)
+        return table.read_keys(keys) if table.exists else None
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Change one of the job's working tables, unless it has taken this batch already."""
+        if self.is_new_to(table := self.table(name)):
+            table.upsert(rows, key, batch=self.number)
+
     def merged_with_result(self, parts: DataFrame, key: Sequence[str], totals: Sequence[Column]) -> DataFrame:
         """New result rows for the keys in ``parts``: the ``totals`` over those parts and the current rows."""
-        added, result = parts.groupBy(*key).agg(*totals), self.table()
-        if not result.exists:
+        added = parts.groupBy(*key).agg(*totals)
+        if not self.table().exists:
             return added
         added = materialize(added)
-        return added.unionByName(result.read().join(added, list(key), "left_semi")).groupBy(*key).agg(*totals)
+        return added.unionByName(self.earlier_rows(added.select(*key))).groupBy(*key).agg(*totals)
 
 
 def job_folder(spark: SparkSession, output: str | None, job: str, parameters: dict[str, object]) -> str:
@@ -84,7 +95,7 @@ def keep_current(
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    query = _start(spark, writer.foreachBatch(apply).trigger(**trigger))
+    query = writer.foreachBatch(apply).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -92,15 +103,3 @@ def keep_current(
     if not StoredTable(spark, f"{folder}/result").exists:
         apply(spark.createDataFrame([], stream.schema).limit(0), -1)
     return StoredTable(spark, f"{folder}/result").read()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query. Spark cannot merge state partitions, so an untuned laptop gets one per core, not 200."""
-    option = "spark.sql.shuffle.partitions"
-    if not on_one_machine(spark) or spark.conf.get(option, None):
-        return writer.start()
-    spark.conf.set(option, spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(option)

@@ -8,11 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt import DEFAULTS, StoredTable, streaming
-from forecourt.sources import SCHEMAS
+from forecourt import DEFAULTS, StoredTable, build_session, streaming
 from forecourt.streaming import Pace
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, key, purchase, session_options, stated, tuples
+from tests.support import (
+    Landing,
+    arrow_table,
+    assert_same_rows,
+    key,
+    purchase,
+    rows_moved,
+    session_options,
+    stated,
+    tuples,
+)
 
 STREAMED_TABLES = {
     "stream_outcome_labels": ["app_activity"],
@@ -25,19 +34,6 @@ STREAMED_TABLES = {
 }
 
 
-class Landing:
-    """Source folders into which files are delivered one at a time."""
-
-    def __init__(self, folder):
-        self.folder = folder
-        for table in SCHEMAS:
-            (folder / f"{table}.parquet").mkdir(parents=True)
-
-    def deliver(self, table, rows):
-        target = self.folder / f"{table}.parquet"
-        pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
-
-
 @pytest.fixture
 def landing(spark, tmp_path):
     with session_options(spark, {"spark.sql.shuffle.partitions": 3}):
@@ -89,6 +85,28 @@ def test_a_late_purchase_splits_a_gap_and_a_resent_id_counts_once(spark, landing
     assert tuples(result.select("tx_count", "spend", "mean_gap_days")) == [(3, 40, 10.0)]
 
 
+def test_purchase_features_remember_one_row_per_transaction_and_spelling(spark, landing, tmp_path):
+    rows = [purchase(user, f"t{day}", f"2025-06-{day:02d}") for user in (1, 2) for day in range(1, 21)]
+    landing.deliver("purchases", rows * 3)
+    landing.deliver("purchases", rows)
+    streaming.stream_purchase_features(spark, landing.folder, output=tmp_path / "out", pace=Pace(files_per_batch=1))
+    assert StoredTable(spark, tmp_path / "out/seen").read().count() == len(rows) + 2
+    assert not (tmp_path / "out/checkpoint/state").exists()
+
+
+def test_a_small_batch_on_a_large_result_shuffles_and_writes_only_its_own_keys(spark, landing, tmp_path):
+    def deliver(users):
+        landing.deliver("purchases", [purchase(user, f"t{len(users)}", "2025-06-01") for user in users])
+        return streaming.stream_purchase_features(spark, landing.folder, output=tmp_path / "out")
+
+    deliver(range(20_000))
+    deliver([5])
+    with rows_moved(spark) as moved:
+        result = deliver([0, 19_999])
+    assert 0 < moved["shuffled"] < 200 and moved["written"] < 50
+    assert tuples(result.where("tx_count > 1").select("user_id")) == [(0,), (5,), (19_999,)]
+
+
 def test_conversions_meet_across_batches_and_month_ends(spark, landing, tmp_path):
     def conversions():
         return tuples(streaming.stream_open_conversions(spark, landing.folder, output=tmp_path / "out"))
@@ -120,9 +138,8 @@ def test_a_result_that_is_ahead_of_its_checkpoint_is_not_continued(spark, landin
 def test_an_untuned_local_session_gets_a_state_partition_per_core(spark, landing, tmp_path):
     landing.deliver("points_ledger", [(key(1), "2025-01-01", 5)])
     spark.conf.unset("spark.sql.shuffle.partitions")
-    streaming.stream_points_balance(spark, landing.folder, output=tmp_path / "out")
+    streaming.stream_points_balance(build_session(), landing.folder, output=tmp_path / "out")
     assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
 def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, landing, tmp_path):

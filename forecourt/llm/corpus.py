@@ -1,17 +1,13 @@
-"""Steps that several corpus operators share: reading, size-checked joins and labelled samples."""
+"""Steps that several corpus operators share: reading, dropping documents and drawing labelled samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup
 from forecourt.runtime import materialize_as_table
 
-# Session option: a lookup table that is larger than this is joined by a shuffle instead of being broadcast.
-MAX_LOOKUP_BYTES_OPTION = "spark.forecourt.maxLookupBytes"
-DEFAULT_MAX_LOOKUP_BYTES = 48 << 20
-
 FOLDS = 5
 
 
@@ -35,18 +31,6 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
-def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join many rows to a stored table of scalar columns.
-
-    The table is measured first. It is broadcast if it is small, and otherwise met by a shuffle in which the
-    heavy keys of ``rows`` are split.
-    """
-    limit = int(rows.sparkSession.conf.get(MAX_LOOKUP_BYTES_OPTION, str(DEFAULT_MAX_LOOKUP_BYTES)))
-    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    size = table.select(F.sum(sum(lengths, F.lit(32 + 8 * len(table.columns))))).first()[0] or 0
-    return rows.join(F.broadcast(table), list(key), how) if size <= limit else salted_join(rows, table, key, how)
-
-
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among the ``rejected``."""
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))

@@ -23,10 +23,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import lookup, texts_of, without_documents
+from forecourt.llm.corpus import texts_of, without_documents
 from forecourt.llm.minmax import ShingleSets, band_keys, first_reachable, min_max_signatures, shingle_sets
 from forecourt.llm.words import from_binary, text_chunks, to_binary
 from forecourt.operators.components import connected_components
+from forecourt.operators.skew import lookup
 from forecourt.runtime import materialize_as_table
 
 

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import drawn_labels, lookup, texts_of
+from forecourt.llm.corpus import drawn_labels, texts_of
 from forecourt.llm.recurrent import sigmoid
 from forecourt.llm.text_features import FEATURES, text_features
 from forecourt.llm.words import from_binary, text_chunks
 from forecourt.operators.ranking import with_running_total
+from forecourt.operators.skew import lookup
 from forecourt.runtime import materialize_as_table
 
 # Scores are scaled so that this one lies exactly at the threshold.

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import drawn_labels, lookup, texts_of, whole_text
+from forecourt.llm.corpus import drawn_labels, texts_of, whole_text
 from forecourt.llm.toxicity_model import ToxicityModel, Training, train
 from forecourt.llm.words import text_chunks
+from forecourt.operators.skew import lookup
 from forecourt.runtime import materialize_as_table
 
 THRESHOLD = 0.5

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.llm.corpus import lookup, whole_text
+from forecourt.llm.corpus import whole_text
 from forecourt.llm.warc_format import Record, byte_count, compressed_record, digest_label, parse_digest, read_records
-from forecourt.operators.skew import shuffle_partitions
+from forecourt.operators.skew import lookup, shuffle_partitions
 from forecourt.runtime import materialize_as_table, output_folder
 
 RECORDS = pa.schema(

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import drawn_labels, texts_of
@@ -34,19 +34,12 @@ def pairs_from_labels(docs: DataFrame, labels: DataFrame, per_class: int = 5000,
     The classes are laid side by side in hash order, the smaller one repeating, and shifted ``partners`` times.
     So every drawn document takes part, and the pairs grow with the documents instead of with their square.
     """
-    by_label = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    seats = drawn_labels(docs, labels, per_class).withColumn("seat", F.row_number().over(by_label).cast("long") - 1)
-    seats = materialize_as_table(seats)
-    poor, good = seats.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    meetings = docs.sparkSession.range(max(good, poor) * partners if good and poor else 0).selectExpr(
-        f"(id div {partners}) % {max(good, 1)} AS good_seat",
-        f"(id div {partners} + id % {partners}) % {max(poor, 1)} AS poor_seat",
-    )
-    return (
-        meetings.join(seats.where("label = 1").selectExpr("seat AS good_seat", "doc_id AS preferred"), "good_seat")
-        .join(seats.where("label = 0").selectExpr("seat AS poor_seat", "doc_id AS other"), "poor_seat")
-        .select("preferred", "other")
-    )
+    drawn = drawn_labels(docs, labels, per_class).withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
+    poor, good = (drawn["doc_id"].to_numpy()[drawn["label"].to_numpy() == label] for label in (0, 1))
+    seats = max(len(good), len(poor)) if len(good) and len(poor) else 0
+    seat, shift = np.divmod(np.arange(seats * partners), partners)
+    pairs = pa.table({"preferred": good.take(seat, mode="wrap"), "other": poor.take(seat + shift, mode="wrap")})
+    return docs.sparkSession.createDataFrame(pairs)
 
 
 def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = 50_000, penalty: float = 0.1) -> np.ndarray:

@@ -73,14 +73,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, **write_options: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, whose true size Spark checks when it decides whether to broadcast.
 
     The folder is made here under a new name, and is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = output_folder(spark, None, "table")
-    frame.write.parquet(folder)
+    frame.write.options(**write_options).parquet(folder)
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)

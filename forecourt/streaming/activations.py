@@ -10,7 +10,7 @@ from forecourt.functions.dates import day_of, month_label, week_start
 from forecourt.operators.facts import dated, stack
 from forecourt.operators.identity import resolve
 from forecourt.operators.sequences import open_conversions
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import lookup
 from forecourt.programme import Programme
 from forecourt.runtime import materialize, materialize_as_table
 from forecourt.sources import Source
@@ -75,7 +75,7 @@ def stream_open_conversions(
         if events.exists:
             nearby = arrived.selectExpr("user_id", "explode(array(week - 7, week, week + 7)) AS week").distinct()
             months = [month for (month,) in nearby.select(month_label(F.col("week"))).distinct().collect()]
-            earlier = salted_join(events.read(months), nearby, ["user_id", "week"], "left_semi")
+            earlier = lookup(events.read(months), nearby, "user_id", "week", how="left_semi")
             known = arrived.unionByName(materialize(earlier))
         if batch.is_new_to(events):
             events.append(events.clustered(arrived), batch=batch.number)

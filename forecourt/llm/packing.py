@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 from pathlib import Path
 from typing import Any, NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forecourt.llm.corpus import whole_text
 from forecourt.llm.tokens import BatchTokenizer
 from forecourt.llm.vector_bins import Limits, Piece, fill_sequences
-from forecourt.llm.words import chunks
+from forecourt.llm.words import CHUNK_BYTES, chunks, release_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -36,8 +36,8 @@ SEQUENCES = pa.schema(
     }
 )
 
-_POOL_TOKENS, _POOL_EXAMPLES = 4 << 20, 2048
-_ENCODED_BYTES_AT_ONCE = 4 << 20
+_POOL_TOKENS, _POOL_EXAMPLES = 2 << 20, 2048
+_SEQUENCES_AT_ONCE = 128
 
 
 class _Example(NamedTuple):
@@ -72,8 +72,10 @@ def pack_sequences(
         numbers = count(TaskContext.get().partitionId() << 32)
         for pool in _pools(_examples(batches, definition.value, end_id)):
             filled = fill_sequences([len(each.ids) for each in pool], [each.loss_tokens for each in pool], limits)
-            rows = [_sequence(next(numbers), pieces, pool, limits.tokens, pad_id) for pieces in filled]
-            yield pa.RecordBatch.from_pylist(rows, SEQUENCES)
+            sequences = (_sequence(next(numbers), pieces, pool, limits.tokens, pad_id) for pieces in filled)
+            while rows := list(islice(sequences, _SEQUENCES_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(rows, SEQUENCES)
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(prompt or F.lit("")), whole_text())
     # In a fixed order, a task that has to run again makes the same sequences.
@@ -95,7 +97,7 @@ def _examples(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -
     for batch in batches:
         tokenizer = tokenizer or BatchTokenizer(definition)
         sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("prompt", "text"))
-        for rows in chunks(sizes, _ENCODED_BYTES_AT_ONCE):
+        for rows in chunks(sizes, CHUNK_BYTES):
             encoded = (tokenizer.encode(batch[name][rows]) for name in ("prompt", "text"))
             prompts, texts = (np.split(ids, bounds[1:-1]) for ids, bounds in encoded)
             for doc_id, prompt, text in zip(batch["doc_id"][rows].to_pylist(), prompts, texts, strict=True):

@@ -132,7 +132,8 @@ def _rewrite(rows: DataFrame, edits: DataFrame, detector: Detector) -> DataFrame
         return pa.array([_splice(text.as_py(), own.as_py() or []) for text, own in pairs], _REWRITTEN)
 
     unchanged = F.struct("row.text", F.array().cast(from_arrow_type(_SPANS)).alias("spans"))
-    suspects = rows.where(has_cue("row.text")).join(edits, _TEXT_KEY, "left")
+    # Edits grow with the corpus. Not broadcasting them also keeps each task to one Python worker instead of two.
+    suspects = rows.where(has_cue("row.text")).join(edits.hint("merge"), _TEXT_KEY, "left")
     return suspects.select("row", spliced("row.text", F.sort_array("edits")).alias("new")).union(
         rows.where(~has_cue("row.text")).select("row", unchanged)
     )

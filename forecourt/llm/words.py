@@ -35,6 +35,12 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python processes alive, and they would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)

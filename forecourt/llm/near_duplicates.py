@@ -27,7 +27,7 @@ from forecourt.llm.corpus import texts_of, without_documents
 from forecourt.llm.minmax import ShingleSets, band_keys, first_reachable, min_max_signatures, shingle_sets
 from forecourt.llm.words import from_binary, text_chunks, to_binary
 from forecourt.operators.components import connected_components
-from forecourt.operators.skew import lookup
+from forecourt.operators.skew import lookup, salted_join
 from forecourt.runtime import materialize_as_table
 
 
@@ -184,9 +184,10 @@ def _unsettled(candidates: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _without_loners(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Thin out groups with many probes, which a shared passage brings about, without losing a link.
+    """Thin out groups with many probes, as shared passages and clouds of edited copies have, without losing a link.
 
-    A shingle that no other member has lies in no intersection, so a member with too many of them links to nobody.
+    A shingle that no other member has lies in no intersection. That bounds a member's similarity to the best
+    partner of each size, and a member for which no size reaches the threshold links to nobody.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,20 +195,25 @@ def _without_loners(groups: DataFrame, sets: DataFrame, similarity: Similarity)
             values, bounds = from_binary(batch["shingles"], np.int64)
             yield batch.drop_columns("shingles").append_column("shingles", pa.ListArray.from_arrays(bounds, values))
 
-    crowded = _block_counts(groups, similarity).where("probe_blocks > 2").select("group")
+    crowded = materialize_as_table(_block_counts(groups, similarity).where("probe_blocks > 1").select("group"))
     if crowded.isEmpty():
         return groups
     members = lookup(groups, crowded, "group").join(sets, "doc_id").select("group", "doc_id", "shingles")
-    loners = (
+    # Each member also holds a null shingle of its own, so that it has a row even if it shares all real ones.
+    profiles = materialize_as_table(
         members.mapInArrow(spread, "group long, doc_id long, shingles array<long>")
-        .selectExpr("group", "doc_id", "size(shingles) AS size", "explode(shingles) AS shingle")
-        .groupBy("group", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-        .where("holders = 1")
+        .selectExpr("group", "doc_id", "size(shingles) AS size", "explode(array_append(shingles, NULL)) AS shingle")
+        .groupBy("group", "shingle", F.expr("if(shingle IS NULL, doc_id, NULL)"))
+        .agg(F.count("shingle").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .where("holders <= 1")
         .groupBy("group", "doc_id", "size")
-        .count()
-        .where(f"100 * (size - count) < {similarity.percent}L * size")
+        .agg(F.expr("size - sum(holders)").alias("shared"))
     )
+    by_size = profiles.groupBy("group", "size").agg(F.max("shared").alias("shared"))
+    partners = by_size.groupBy("group").agg(F.collect_list(F.struct("size", "shared")).alias("partners"))
+    percent = similarity.percent
+    may_link = f"exists(partners, p -> {100 + percent} * least(shared, p.shared) >= {percent}L * (size + p.size))"
+    loners = salted_join(profiles, partners, ["group"]).where(f"NOT {may_link}")
     return materialize_as_table(groups.join(loners, ["group", "doc_id"], "left_anti"))
 
 
@@ -234,10 +240,12 @@ def _confirmed_links(groups: DataFrame, sets: DataFrame, similarity: Similarity)
     # Probe blocks are numbered first. A tile is a probe block together with any block.
     block = "if(probe, pmod(xxhash64(doc_id), probe_blocks), probe_blocks + pmod(xxhash64(doc_id), other_blocks))"
     partners = "sequence(0, if(probe, probe_blocks + other_blocks, probe_blocks) - 1)"
-    tiles = (
-        lookup(groups, materialize_as_table(_block_counts(groups, similarity)), "group")
-        .join(sets, "doc_id")
-        .selectExpr("group", "doc_id", "probe", "shingles", f"{block} AS block", f"explode({partners}) AS partner")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    places = (
+        lookup(groups, materialize_as_table(_block_counts(groups, similarity).where("probe_blocks > 0")), "group")
+        .selectExpr("group", "doc_id", "probe", f"{block} AS block", f"explode({partners}) AS partner")
+        .selectExpr("group", "least(block, partner) AS low", "greatest(block, partner) AS high", "doc_id", "probe")
     )
-    return materialize_as_table(tiles.groupBy("group", "low", "high").applyInArrow(link, "doc_id long, root long"))
+    # Ranges, unlike hashes, give every task about as many rows although tiles differ in size a hundredfold.
+    tile = ["group", "low", "high"]
+    tiles = salted_join(places, sets, ["doc_id"]).repartitionByRange(*tile).groupBy(*tile)
+    return materialize_as_table(tiles.applyInArrow(link, "doc_id long, root long"))

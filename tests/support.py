@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -99,7 +100,11 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     yield moved
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
+        try:
+            stage = context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError:
+            # A long session soon forgets skipped stages, which moved nothing.
+            continue
         moved.update(scanned=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 

@@ -3,13 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt import DEFAULTS, Programme
 from forecourt.sources import DATE_COLUMNS
-from tests.support import purchase, rows_moved, sample_tables, session_options, tuples, write_sources
+from tests.support import arrow_table, purchase, rows_moved, sample_tables, session_options, tuples, write_sources
 
 UNSCALABLE = ("Python", "Cartesian", "NestedLoop", "Expand", "SinglePartition")
 
@@ -76,3 +77,14 @@ def test_purchases_are_shuffled_once_however_many_anchors_a_user_has(spark, tmp_
     with rows_moved(spark) as moved:
         assert tuples(programme.purchase_features(cohort).select("tx_count")) == [(1000,)] * 10
     assert moved["shuffled"] < 1100
+
+
+def test_date_filters_skip_the_row_groups_that_a_cohort_cannot_need(spark, tmp_path):
+    bought = [purchase(1, str(day), str(date(2023, 1, 1) + timedelta(days=day))) for day in range(1000)]
+    folder = write_sources(tmp_path, users=[(1, "2025-07-01")])
+    pq.write_table(arrow_table("purchases", bought), tmp_path / "purchases.parquet", row_group_size=20)
+    programme = Programme(spark, folder)
+    cohort = programme.scoring_cohort().materialized()
+    with rows_moved(spark) as moved:
+        assert tuples(programme.purchase_features(cohort).select("tx_count")) == [(120,)]
+    assert 120 < moved["scanned"] < 170

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import texts_of, whole_text
 from forecourt.operators.skew import lookup
-from forecourt.runtime import materialize_as_table, output_folder
+from forecourt.runtime import materialize_as_table
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
 
-POSTINGS = "term string, doc_id long, position int"
+POSTINGS = "term long, doc_id long, position int"
 
 # The lists of this many of a phrase's rarest terms are intersected before any other list is read.
 SEED_TERMS = 2
 
 # Large enough for the terms of a shard, which then take a few bits per posting.
-_DICTIONARY_BYTES = 32 << 20
+_WRITE_OPTIONS = {"parquet.dictionary.page.size": str(32 << 20)}
 
 
 def words_of(text: Column | str) -> Column:
@@ -34,24 +34,25 @@ def words_of(text: Column | str) -> Column:
 
 
 def term_of(word: Column) -> Column:
-    """A word with A-Z lower-cased and all other letters left alone."""
+    """The 64-bit id of a word, with A-Z lower-cased and all other letters left alone."""
     translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+    return F.xxhash64(F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated))
 
 
 def build_index(docs: DataFrame, output: str | None = None) -> DataFrame:
-    """Store ``(term, doc_id, position)`` for every word of every document in a new folder, and return it.
+    """Store ``(term, doc_id, position)`` for every word of every document, and return the postings.
 
-    Positions count from 0. A document without words has one posting whose term and position are null. Rows
-    without an id are left out, rows that repeat an id count as one document, and other columns are ignored.
+    ``output`` is a new folder in which the index outlasts the application. Positions count from 0, and a document
+    without words has one posting whose position is null. Rows without an id are left out, rows that repeat an id
+    count as one document, and other columns are ignored.
     """
-    folder = output_folder(docs.sparkSession, output, "phrase-index")
     words = texts_of(docs).dropna().select("doc_id", F.posexplode_outer(words_of("text")).alias("position", "word"))
     postings = words.select(term_of(F.col("word")).alias("term"), "doc_id", "position")
-    # Ordering terms by their hash gathers each list with a radix sort instead of string comparisons.
-    inverted = postings.sortWithinPartitions(F.hash("term"))
-    inverted.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder)
-    return read_index(docs.sparkSession, folder)
+    inverted = postings.sortWithinPartitions("term")
+    if output is None:
+        return materialize_as_table(inverted, **_WRITE_OPTIONS)
+    inverted.write.options(**_WRITE_OPTIONS).parquet(str(output))
+    return read_index(docs.sparkSession, str(output))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +89,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     )
 
     # The long lists of the other terms are read only within the documents that are still in question.
-    nearby = lookup(index, materialize_as_table(seeds.select("doc_id").distinct()), "doc_id", how="left_semi")
-    nearby = lookup(nearby, terms.select("term").distinct(), "term", how="left_semi")
+    lists = lookup(index, terms.select("term").distinct(), "term", how="left_semi")
+    nearby = lookup(lists, materialize_as_table(seeds.select("doc_id").distinct()), "doc_id", how="left_semi")
     expected = lookup(seeds, terms, "phrase").withColumn("shift", shift)
     return (
         expected.withColumn("position", F.expr("start + offset + shift"))

@@ -21,9 +21,21 @@ from forecourt.runtime import materialize_as_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+ARROW_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size. No result depends on it.
+
+    Executors keep the buffers of Spark's 64 MB batches outside their heap, through all the stages that follow.
+    """
+    if not spark.conf.get(ARROW_BATCH_OPTION, None):
+        spark.conf.set(ARROW_BATCH_OPTION, "4m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network, fitted on the folder's labelled documents, finds toxic."""
+    prepare_session(spark)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic"))
     return drop_toxic(docs, model)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import drawn_labels, texts_of, whole_text
 from forecourt.llm.toxicity_model import ToxicityModel, Training, train
-from forecourt.llm.words import text_chunks
+from forecourt.llm.words import release_memory, text_chunks
 from forecourt.operators.skew import lookup
 from forecourt.runtime import materialize_as_table
 
@@ -29,7 +29,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     within = sizes.withColumn("drawn", drawn).where(F.col("drawn") < training.bytes_per_class)
     rows = lookup(sample, within, "doc_id", "label", how="left_semi").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    return train(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, training)
+    model = train(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, training)
+    release_memory()
+    return model
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:

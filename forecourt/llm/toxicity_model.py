@@ -190,6 +190,12 @@ def _grams_of(vocabulary: pa.Array) -> _Grams:
     return _Grams((at_every_byte[ranges(bounds[:-1], counts), None] & masks).ravel(), bounds_of(counts) * len(masks))
 
 
+def _numbered(grams: _Grams) -> tuple[np.ndarray, _Grams]:
+    """The distinct n-grams, and each word's as positions among them."""
+    coded = pa.array(grams.values).dictionary_encode()
+    return coded.dictionary.to_numpy(), _Grams(coded.indices.to_numpy(), grams.bounds)
+
+
 def _take(grams: _Grams, codes: np.ndarray) -> _Grams:
     counts = grams.bounds[codes + 1] - grams.bounds[codes]
     return _Grams(grams.values[ranges(grams.bounds[codes], counts)], bounds_of(counts))
@@ -218,13 +224,12 @@ def _untrained(words: Words, toxic: np.ndarray, training: Training, random: np.r
         return chosen, table
 
     spellings = words.vocabulary.dictionary_encode()
-    grams = _grams_of(spellings.dictionary)
-    gram_keys, gram_codes = np.unique(grams.values, return_inverse=True)
+    gram_keys, grams = _numbered(_grams_of(spellings.dictionary))
     word_counts, gram_counts = np.zeros((2, len(spellings.dictionary))), np.zeros((2, len(gram_keys)))
     for rows in chunks(np.diff(words.bounds), _WORDS_AT_ONCE):
         bounds = words.bounds[rows.start : rows.stop + 1]
         texts, codes = owners(bounds), spellings.indices.to_numpy()[words.codes[bounds[0] : bounds[-1]]]
-        inside = _take(_Grams(gram_codes, grams.bounds), codes)
+        inside = _take(grams, codes)
         word_counts += _document_counts(codes, texts, toxic[rows], word_counts.shape[1])
         gram_counts += _document_counts(inside.values, texts[owners(inside.bounds)], toxic[rows], len(gram_keys))
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import whole_text
-from forecourt.operators.skew import heavy_keys, salted_join
+from forecourt.operators.skew import per_key
 
 UNKNOWN_ROLE = "unknown"
 
@@ -45,22 +45,23 @@ def preference_pairs(
     further parts, whose texts join up in order and whose ranges and flags are their own.
     """
     sides = _messages(chosen, True).unionByName(_messages(rejected, False))
-    messages = sides.groupBy("conv_id", "turn", "role", "text").agg(
-        F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
-    )
-    forks = messages.groupBy("conv_id").agg(
-        F.expr("min(turn) FILTER (WHERE in_chosen != in_rejected)").alias("fork"),
-        F.min("turn").cast("double").alias("first_turn"),
-        F.max(F.nullif("turn", F.lit(_UNNUMBERED_TURN))).cast("double").alias("last_turn"),
-        F.ceil(F.count("*") / messages_per_row).alias("parts"),
-    )
-    message = F.expr("struct(turn, role, text, in_chosen, in_rejected, (turn < fork) IS NOT FALSE AS shared)")
-    part = F.expr("floor(least(parts - 1, parts * (turn - first_turn) / (last_turn - first_turn + 1)))")
-    ordered = (
-        salted_join(messages, forks, ["conv_id"], left_heavy=heavy_keys(sides, "conv_id"))
-        .groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    )
+    outline = {
+        "fork": F.min(F.when(F.expr("in_chosen != in_rejected"), F.col("turn"))),
+        "first_turn": F.min("turn"),
+        "last_turn": F.max(F.nullif("turn", F.lit(_UNNUMBERED_TURN))),
+        "size": F.count("*"),
+    }
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        whole_pair = {name: value.over(Window.partitionBy("conv_id")) for name, value in outline.items()}
+        return _in_parts(_aligned(rows).withColumns(whole_pair), messages_per_row)
+
+    def huge(rows: DataFrame) -> DataFrame:
+        # One row for each heavy key, of which there are at most a few thousand.
+        outlines = _aligned(rows).groupBy("conv_id").agg(*(value.alias(name) for name, value in outline.items()))
+        return _in_parts(_aligned(rows).join(F.broadcast(outlines), "conv_id"), messages_per_row)
+
+    ordered = per_key(sides, "conv_id", ordinary, huge)
     rendered = ordered.withColumn("messages", F.transform("messages", lambda each: _rendered(each, template)))
     divided = rendered.selectExpr(
         "conv_id",
@@ -88,6 +89,22 @@ def _messages(turns: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
+def _aligned(sides: DataFrame) -> DataFrame:
+    """Each distinct message once, with the sides that have it."""
+    return sides.groupBy("conv_id", "turn", "role", "text").agg(
+        F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
+    )
+
+
+def _in_parts(outlined: DataFrame, messages_per_row: int) -> DataFrame:
+    """The ordered ``messages`` of each part, marked as ``shared`` where they come before the sides fork."""
+    message = F.expr("struct(turn, role, text, in_chosen, in_rejected, (turn < fork) IS NOT FALSE AS shared)")
+    parts = F.ceil(F.col("size") / messages_per_row)
+    progress = F.expr("(double(turn) - first_turn) / (double(last_turn) - first_turn + 1)")
+    part = F.floor(F.least(parts - 1, parts * progress)).alias("part")
+    return outlined.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
+
+
 def _rendered(message: Column, template: ChatTemplate) -> Column:
     def defused(text: Column) -> Column:
         for marker in (template.opening, template.closing):

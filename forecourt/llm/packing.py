@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forecourt.llm.corpus import whole_text
 from forecourt.llm.tokens import BatchTokenizer
 from forecourt.llm.vector_bins import Limits, Piece, fill_sequences
-from forecourt.llm.words import CHUNK_BYTES, chunks, release_memory
+from forecourt.llm.words import chunks, release_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -39,6 +39,9 @@ SEQUENCES = pa.schema(
 _POOL_TOKENS, _POOL_EXAMPLES = 2 << 20, 2048
 _SEQUENCES_AT_ONCE = 128
 
+# More than other operators take at once, because a longer stretch of text repeats more of its words.
+_ENCODED_BYTES_AT_ONCE = 4 << 20
+
 
 class _Example(NamedTuple):
     doc_id: int | None
@@ -97,7 +100,7 @@ def _examples(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -
     for batch in batches:
         tokenizer = tokenizer or BatchTokenizer(definition)
         sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("prompt", "text"))
-        for rows in chunks(sizes, CHUNK_BYTES):
+        for rows in chunks(sizes, _ENCODED_BYTES_AT_ONCE):
             encoded = (tokenizer.encode(batch[name][rows]) for name in ("prompt", "text"))
             prompts, texts = (np.split(ids, bounds[1:-1]) for ids, bounds in encoded)
             for doc_id, prompt, text in zip(batch["doc_id"][rows].to_pylist(), prompts, texts, strict=True):

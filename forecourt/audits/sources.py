@@ -23,7 +23,7 @@ def source_quality_report(
     Rows that differ only in ``loaded_at`` are repeats. A row is late if it was loaded more than
     ``late_after_days`` after its date. A schema that differs from the declared one fails the run.
     """
-    sources = Sources(spark, source)
+    sources = Sources(spark, source, settings.names)
     sources.check()
     return stack(*(_profile(name, sources[name], late_after_days) for name in SCHEMAS)).select(
         "source_table",

@@ -67,7 +67,7 @@ def approx_heavy_keys(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, min_share: float = 0.0015
 ) -> DataFrame:
     """House cards, shared mailboxes and demo devices: keys with about ``min_share`` of a fact table or more."""
-    sources = Sources(spark, source)
+    sources = Sources(spark, source, settings.names)
     sources.check(*FACT_TABLES)
 
     def keys_of(table: str) -> DataFrame:

@@ -28,7 +28,7 @@ def normalize_user_keys(
 
     A malformed key gets a null id, or fails the run if ``strict``.
     """
-    sources = Sources(spark, source)
+    sources = Sources(spark, source, settings.names)
     sources.check(*PREFIXED_KEY_TABLES)
     keys = [sources[name].select(F.lit(name).alias("source_table"), "user_key") for name in PREFIXED_KEY_TABLES]
     counts = stack(*keys).where("user_key IS NOT NULL").groupBy("source_table", "user_key").count()

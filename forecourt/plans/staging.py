@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.config import DEFAULTS, Settings
+from forecourt.config import DEFAULTS, Codes, Settings
 from forecourt.functions.arithmetic import money_total
-from forecourt.functions.codes import is_in_scope
+from forecourt.functions.codes import category_of, is_in_scope
 from forecourt.functions.dates import month_label
 from forecourt.operators import history, identity, purchases
 from forecourt.operators.facts import dated, stack
 from forecourt.programme import Programme
-from forecourt.runtime import in_parallel, materialize, output_folder
+from forecourt.runtime import materialize, output_folder
 from forecourt.sources import Source, Sources, StoredTable
 
 PREFIXED_KEY_TABLES = ("purchases", "app_activity", "points_ledger")
 
 _PURCHASE_COLUMNS = ["tx_id", "tx_date", "tx_at", "category", "site", "payment_method", "amount"]
 _EMAIL_COLUMNS = ["kind", "contact_key", "event_on"]
+_NOT_LOADED = ("out_of_scope", "no_user_key", "bad_user_key", "no_date")
 
 
 def normalize_user_keys(
@@ -89,35 +90,42 @@ def validated_purchase_load(
 
     ``<output>/purchases`` gets the usable rows with ``user_id`` and ``category``, divided by month.
     ``<output>/quarantine`` gets the faulty ones unchanged, with the reason. Rows out of scope are only
-    counted. A rerun replaces both tables, and the returned totals are read back from them.
+    counted. The source is read once, a rerun replaces both tables, and the totals are those of the written rows.
     """
-    programme = Programme(spark, source, settings)
     folder = output_folder(spark, output, "purchase_load")
     checked = StoredTable(spark, f"{folder}/purchases", partition_by="tx_month")
     quarantine = StoredTable(spark, f"{folder}/quarantine")
 
-    tx_month = F.coalesce(month_label(F.col("tx_date")), F.lit("none")).alias("tx_month")
-    status = (
-        F.when(F.col("user_key").isNull(), "no_user_key")
+    raw = Sources(spark, source, settings.names)["purchases"]
+    # Until they are set aside, rows that are not loaded carry their status in place of a month.
+    status = F.col("tx_month").alias("status")
+    with checked.replacing(checked.clustered(_sorted_purchases(raw, settings.codes)), _NOT_LOADED) as rest:
+        quarantine.replace(rest.select(*raw.columns, status).where("status != 'out_of_scope'"))
+        unloaded = materialize(_monthly_totals(rest, status))
+    return _monthly_totals(checked.read(), F.lit("loaded").alias("status")).union(unloaded)
+
+
+def _sorted_purchases(raw: DataFrame, codes: Codes) -> DataFrame:
+    """Every purchase with ``tx_month`` or its fault. One out of scope keeps only what is needed to count it."""
+    in_scope = is_in_scope(codes).eqNullSafe(True)
+    counted = ("tx_date", "amount")
+    columns = (F.col(name) if name in counted else F.when(in_scope, F.col(name)).alias(name) for name in raw.columns)
+    month_or_fault = (
+        F.when(~F.col("in_scope"), "out_of_scope")
+        .when(F.col("user_key").isNull(), "no_user_key")
         .when(F.col("user_id").isNull(), "bad_user_key")
         .when(F.col("tx_date").isNull(), "no_date")
-        .otherwise("loaded")
-    )
-    classified = programme.keyed("purchases").withColumn("status", status)
-    usable = classified.where("status = 'loaded'").drop("status").select("*", tx_month)
-    faulty = classified.where("status != 'loaded'").drop("user_id", "category")
-    in_parallel(spark, [lambda: checked.replace(checked.clustered(usable)), lambda: quarantine.replace(faulty)])
-
-    out_of_scope = programme.sources["purchases"].where(~is_in_scope(settings.codes).eqNullSafe(True))
-    every_row = (
-        quarantine.read()
-        .select("tx_date", "amount", "status")
-        .union(checked.read().select("tx_date", "amount", F.lit("loaded")))
-        .union(out_of_scope.select("tx_date", "amount", F.lit("out_of_scope")))
-    )
-    return every_row.groupBy(tx_month, "status").agg(
-        F.count("*").alias("row_count"), money_total("amount").alias("amount_total")
+        .otherwise(month_label(F.col("tx_date")))
     )
+    keyed = identity.with_user_id(raw.select(*columns, in_scope.alias("in_scope")), codes)
+    added = {"category": category_of(F.col("merchant"), codes), "tx_month": month_or_fault}
+    return keyed.withColumns(added).drop("in_scope")
+
+
+def _monthly_totals(rows: DataFrame, status: Column) -> DataFrame:
+    tx_month = F.coalesce(month_label(F.col("tx_date")), F.lit("none")).alias("tx_month")
+    totals = F.count("*").alias("row_count"), money_total("amount").alias("amount_total")
+    return rows.select(tx_month, status, "amount").groupBy("tx_month", "status").agg(*totals)
 
 
 def _training_emails(programme: Programme) -> DataFrame:

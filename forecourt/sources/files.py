@@ -72,7 +72,11 @@ class Folder:
     def discard_draft(self, name: str) -> None:
         """Remove a draft folder that this run made, once it holds nothing but Spark's markers."""
         if name.startswith("_draft-") and not self.names(name):
-            self._system.delete(self._entry(name), True)
+            self.discard(name)
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that this run wrote under a new name and never published."""
+        self._system.delete(self._entry(name), True)
 
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""

@@ -7,7 +7,7 @@ So every write goes to a new subfolder, and a small record then names the subfol
     <folder>/versions/<version>.json
 
 Readers follow the newest record. Progress notes travel in the same record, so rows and progress never
-disagree after a stop. Nothing is deleted here; ``StoredTable.superseded`` lists what may be expired.
+disagree after a stop. No version is deleted here; ``StoredTable.superseded`` lists what may be expired.
 A folder takes one writer at a time.
 """
 
@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -127,6 +128,21 @@ class StoredTable(VersionedFolder):
         """Make ``rows`` the whole table."""
         self._publish(rows, self._write(rows), notes)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame, set_aside: Iterable[str]) -> Iterator[DataFrame]:
+        """Like ``replace``, but lend the partitions in ``set_aside`` to a block instead of keeping them.
+
+        That sorts a source in one pass. The table changes only if the block succeeds.
+        """
+        written = self._write(rows)
+        lent = [name for value in set_aside for name in written.pop(value, [])]
+        try:
+            yield self._scan(lent, rows.schema)
+        finally:
+            for name in lent:
+                self.folder.discard(name)
+        self._publish(rows, written, {})
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], **notes: Any) -> None:
         """Make ``rows`` the contents of the given partitions, emptying those that get none."""
         written = self._write(rows)
@@ -169,8 +185,8 @@ class StoredTable(VersionedFolder):
             rows = _newest_rows(rows, self.record["key"])
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 
-    def _scan(self, pieces: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self.require()["schema"])
+    def _scan(self, pieces: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromJson(self.require()["schema"])
         paths = [self.folder.path(name) for name in pieces]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)

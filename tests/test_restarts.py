@@ -237,3 +237,26 @@ def test_a_second_purchase_load_stores_no_row_again(spark, tmp_path):
     assert quarantine.columns == [*SCHEMAS["purchases"].names, "status"]
     reasons = dict(tuples(quarantine.select("tx_id", "status")))
     assert reasons == {"a": "no_user_key", "b": "bad_user_key", "c": "no_date"}
+
+
+def test_a_purchase_load_reads_its_source_once_and_keeps_only_loaded_rows(spark, tmp_path):
+    day = "2025-03-01"
+    rows = [purchase(1, "a", day)] * 1000 + [purchase("GUEST", "b", day), purchase(1, "c", day, merchant="OTHER")]
+    folder = write_sources(tmp_path / "in", purchases=rows)
+    with rows_moved(spark) as moved:
+        totals = plans.validated_purchase_load(spark, folder, output=tmp_path)
+    assert len(rows) <= moved["scanned"] < len(rows) + 20
+    assert tuples(totals.select("status", "row_count")) == [("bad_user_key", 1), ("loaded", 1000), ("out_of_scope", 1)]
+    on_disk = spark.read.parquet(str(tmp_path / "purchases" / "data"), recursiveFileLookup=True)
+    assert tuples(on_disk.groupBy("tx_id").count()) == [("a", 1000)]
+
+
+def test_a_purchase_load_that_cannot_quarantine_leaves_the_earlier_rows(spark, tmp_path):
+    def load(user):
+        folder = write_sources(tmp_path / f"in{user}", purchases=[purchase(user, "a", "2025-03-01")])
+        plans.validated_purchase_load(spark, folder, output=tmp_path)
+
+    load(1)
+    with stopped_before("quarantine", 2):
+        load(2)
+    assert tuples(StoredTable(spark, tmp_path / "purchases").read().select("user_id")) == [(1,)]

@@ -64,7 +64,8 @@ def stream_open_conversions(
     week = week_start(day_of("event_at"))
 
     def conversions(batch: MicroBatch) -> DataFrame:
-        opens = resolve(batch.rows.where("kind = 'open'").drop("user_id"), links, "contact_key")
+        own_links = batch.partners_in(links, "contact_key")
+        opens = resolve(batch.rows.where("kind = 'open'").drop("user_id"), own_links, "contact_key")
         arrived = materialize(
             stack(opens, batch.rows.where("kind = 'activity'"))
             .select("user_id", "event_at", "kind", week.alias("week"), month_label(week).alias("month"))

@@ -57,7 +57,8 @@ def stream_email_engagement(
 
     def new_totals(batch: MicroBatch) -> DataFrame:
         per_contact = batch.rows.groupBy("contact_key", "week_start").agg(*sums(*measures))
-        return batch.merged_with_result(resolve_totals(per_contact, links, "contact_key"), key, sums(*measures))
+        per_user = resolve_totals(per_contact, batch.partners_in(links, "contact_key"), "contact_key")
+        return batch.merged_with_result(per_user, key, sums(*measures))
 
     events = dated(live.emails, "event_on").withColumns({"week_start": week_start(F.col("event_on")), **measures})
     folder = job_folder(spark, output, "live_emails", settings.describe("codes"))
@@ -84,7 +85,8 @@ def stream_app_views(
 
     def new_totals(batch: MicroBatch) -> DataFrame:
         per_device = batch.rows.groupBy("device_id", "topic").agg(*totals)
-        return batch.merged_with_result(resolve_totals(per_device, links, "device_id"), key, totals)
+        per_user = resolve_totals(per_device, batch.partners_in(links, "device_id"), "device_id")
+        return batch.merged_with_result(per_user, key, totals)
 
     topics = [F.when(F.col("event_name").contains(text), topic) for topic, text in settings.codes.view_topics.items()]
     views = dated(live.views, "event_date").select(

@@ -11,7 +11,7 @@ from forecourt.functions.dates import in_trailing_window
 from forecourt.operators.facts import dated, stack
 from forecourt.operators.purchases import derived_features, row_measures
 from forecourt.programme import Programme
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize, materialize_as_table
 from forecourt.sources import Source
 from forecourt.streaming.runner import MicroBatch, Pace, job_folder, keep_current
 
@@ -67,7 +67,7 @@ def stream_scoring_eligibility(
     transaction can matter, unless a late row dates it earlier, and then that row brings it along.
     """
     programme = Programme(spark, source, settings)
-    cohort = materialize(programme.scoring_cohort().members.select("user_id"))
+    cohort = materialize_as_table(programme.scoring_cohort().members.select("user_id"))
     needed = settings.rules.min_transactions
 
     def earliest(transactions: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_scoring_eligibility(
         return first_days.withColumn("position", position).where(F.col("position") <= needed)
 
     def eligible(batch: MicroBatch) -> DataFrame:
-        current = materialize(earliest(batch.rows).join(cohort, "user_id"))
+        current = materialize(earliest(batch.rows).join(batch.partners_in(cohort, "user_id"), "user_id"))
         if (kept := batch.earlier_rows(current.select("user_id"), "earliest")) is not None:
             current = materialize(earliest(current.unionByName(kept)))
         batch.upsert("earliest", current, ["user_id", "position"])

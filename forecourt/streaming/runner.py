@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from forecourt.runtime import materialize, output_folder
+from forecourt.operators.skew import lookup
+from forecourt.runtime import materialize, materialize_as_table, output_folder, reads_little
 from forecourt.sources import StoredTable, pin_parameters
 
 
@@ -48,6 +49,13 @@ class MicroBatch:
             table = StoredTable(table.spark, table.folder.location, version=table.version - 1)
         return table.read_keys(keys) if table.exists else None
 
+    def partners_in(self, table: DataFrame, key: str) -> DataFrame:
+        """Narrow a table that the batch is about to join, so that rows of other keys are not shuffled each time."""
+        if reads_little(table):
+            return table
+        keys = materialize(self.rows.select(key).distinct())
+        return materialize_as_table(lookup(table, keys, key, how="left_semi"))
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Change one of the job's working tables, unless it has taken this batch already."""
         if self.is_new_to(table := self.table(name)):

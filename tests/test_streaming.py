@@ -107,6 +107,28 @@ def test_a_small_batch_on_a_large_result_shuffles_and_writes_only_its_own_keys(s
     assert tuples(result.where("tx_count > 1").select("user_id")) == [(0,), (5,), (19_999,)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name", ["stream_email_engagement", "stream_app_views", "stream_open_conversions", "stream_scoring_eligibility"]
+)
+def test_a_small_batch_shuffles_only_its_own_links_and_users(spark, landing, tmp_path, name):
+    day, everyone = "2025-07-01", range(5000)
+    landing.deliver("users", [(user, day) for user in everyone])
+    landing.deliver("contacts", [(f"c{user}", str(user)) for user in everyone])
+    landing.deliver("devices", [(user, f"d{user}") for user in everyone])
+    landing.deliver("purchases", [purchase(7, tx_id, day) for tx_id in "ab"])
+    landing.deliver("app_events", [("d7", day, "view_promo")])
+    landing.deliver("email_opens", [("C7", "2025-10-01", "Open")])
+    landing.deliver("app_activity", [(key(7), "2025-10-02")])
+    job = getattr(streaming, name)
+    with rows_moved(spark) as with_batch:
+        result = job(spark, landing.folder, output=tmp_path / "out")
+    with rows_moved(spark) as start_alone:
+        job(spark, landing.folder, output=tmp_path / "out")
+    assert 0 < with_batch["shuffled"] - start_alone["shuffled"] < 100
+    assert tuples(result.select("user_id")) == [(7,)]
+
+
 def test_conversions_meet_across_batches_and_month_ends(spark, landing, tmp_path):
     def conversions():
         return tuples(streaming.stream_open_conversions(spark, landing.folder, output=tmp_path / "out"))

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import whole_text
+from forecourt.operators.ranking import with_running_total
 from forecourt.operators.skew import per_key
 
 UNKNOWN_ROLE = "unknown"
 
 _UNNUMBERED_TURN = (1 << 63) - 1
+_ORDER = ("turn", "role", "beginning", "text_hash")
 
 
 @dataclass(frozen=True)
@@ -37,29 +39,31 @@ def preference_pairs(
     and ``rejected_loss`` list the ``(start, end)`` code point ranges of each completion that do. ``usable`` says
     that both sides have some, which is false for equal conversations and where a side is missing.
 
-    Repeated rows count once. Different messages with the same turn number are ordered by role and text, and are
-    shared only together. A null turn comes last, a null role is ``unknown``, a null text is empty, and rows without
-    a ``conv_id`` are left out. Template markers inside a message are broken by a space, so no text can forge a turn.
+    Repeated rows count once. Different messages with the same turn number are ordered by role, first 32
+    characters and hash, and are shared only together. A null turn comes last, a null role is ``unknown``, a null
+    text is empty, and rows without a ``conv_id`` are left out. Template markers inside a message are broken by a
+    space, so no text can forge a turn.
 
     A pair is one row with ``part`` 0. One of over ``messages_per_row`` messages is not cut off but goes on in
-    further parts, whose texts join up in order and whose ranges and flags are their own.
+    further parts, whose texts join up in order and whose ranges and flags are their own. Parts are cut by count,
+    so none is larger, however the turns are numbered.
     """
+    if messages_per_row < 1:
+        raise ValueError("a row needs room for at least one message")
     sides = _messages(chosen, True).unionByName(_messages(rejected, False))
-    outline = {
-        "fork": F.min(F.when(F.expr("in_chosen != in_rejected"), F.col("turn"))),
-        "first_turn": F.min("turn"),
-        "last_turn": F.max(F.nullif("turn", F.lit(_UNNUMBERED_TURN))),
-        "size": F.count("*"),
-    }
+    fork = F.min(F.when(F.expr("in_chosen != in_rejected"), F.col("turn")))
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        whole_pair = {name: value.over(Window.partitionBy("conv_id")) for name, value in outline.items()}
-        return _in_parts(_aligned(rows).withColumns(whole_pair), messages_per_row)
+        in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+        whole_pair = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        places = {"before": F.row_number().over(in_order) - 1, "fork": fork.over(whole_pair)}
+        return _in_parts(_aligned(rows).withColumns(places), messages_per_row)
 
     def huge(rows: DataFrame) -> DataFrame:
+        numbered = with_running_total(_aligned(rows), ["conv_id"], _ORDER, F.lit(1))
         # One row for each heavy key, of which there are at most a few thousand.
-        outlines = _aligned(rows).groupBy("conv_id").agg(*(value.alias(name) for name, value in outline.items()))
-        return _in_parts(_aligned(rows).join(F.broadcast(outlines), "conv_id"), messages_per_row)
+        forks = numbered.groupBy("conv_id").agg(fork.alias("fork"))
+        return _in_parts(numbered.join(F.broadcast(forks), "conv_id"), messages_per_row)
 
     ordered = per_key(sides, "conv_id", ordinary, huge)
     rendered = ordered.withColumn("messages", F.transform("messages", lambda each: _rendered(each, template)))
@@ -90,19 +94,20 @@ def _messages(turns: DataFrame, is_chosen: bool) -> DataFrame:
 
 
 def _aligned(sides: DataFrame) -> DataFrame:
-    """Each distinct message once, with the sides that have it."""
-    return sides.groupBy("conv_id", "turn", "role", "text").agg(
-        F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
+    """Each distinct message once, with the sides that have it and a short sort key in place of its text."""
+    return (
+        sides.groupBy("conv_id", "turn", "role", "text")
+        .agg(F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected"))
+        .withColumns({"beginning": F.substring("text", 1, 32), "text_hash": F.xxhash64("text")})
     )
 
 
-def _in_parts(outlined: DataFrame, messages_per_row: int) -> DataFrame:
+def _in_parts(numbered: DataFrame, messages_per_row: int) -> DataFrame:
     """The ordered ``messages`` of each part, marked as ``shared`` where they come before the sides fork."""
-    message = F.expr("struct(turn, role, text, in_chosen, in_rejected, (turn < fork) IS NOT FALSE AS shared)")
-    parts = F.ceil(F.col("size") / messages_per_row)
-    progress = F.expr("(double(turn) - first_turn) / (double(last_turn) - first_turn + 1)")
-    part = F.floor(F.least(parts - 1, parts * progress)).alias("part")
-    return outlined.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    shared = F.expr("(turn < fork) IS NOT FALSE").alias("shared")
+    message = F.struct(*_ORDER, "text", "in_chosen", "in_rejected", shared)
+    part = F.floor(F.col("before") / messages_per_row).alias("part")
+    return numbered.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
 
 
 def _rendered(message: Column, template: ChatTemplate) -> Column:

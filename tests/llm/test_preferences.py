@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.llm.preferences import ChatTemplate, preference_pairs
 from forecourt.runtime import literal_frame
-from tests.support import records
+from tests.support import AS_IF_LARGE, records, session_options
 
 TURNS = "conv_id long, turn long, role string, text string"
 BRACKETS = ChatTemplate("[[", "]]")
@@ -57,6 +57,22 @@ def test_random_pairs_and_one_huge_one_match_a_plain_loop(spark):
             assert [text for row in parts for text in with_loss(row, side)] == answers
 
 
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
+def test_parts_stay_small_when_turn_numbers_are_missing_tied_or_far_apart(spark, options):
+    numberings = {1: [None] * 120, 2: [7] * 120, 3: [*range(119), 1 << 62]}
+    turns = {
+        conv_id: [(conv_id, turn, "assistant", f"text {place:03d}") for place, turn in enumerate(numbers)]
+        for conv_id, numbers in numberings.items()
+    }
+    both = [turn for each in turns.values() for turn in each]
+    with session_options(spark, options):
+        found = pairs(spark, both, both, messages_per_row=50)
+    for conv_id, expected in turns.items():
+        parts = [row for row in found if row["conv_id"] == conv_id]
+        assert [row["prompt_messages"] for row in parts] == [50, 50, 20]
+        assert "".join(row["prompt"] for row in parts) == rendered(expected)
+
+
 def test_odd_conversations(spark):
     nulls = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 0, None, None), (None, 0, "user", "nobody's")]
     equal, tied = chat(2, "x" * 200_000, "same"), [(4, 0, "user", "b"), (4, 0, "user", "a")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -12,6 +13,7 @@ from typing import BinaryIO, NamedTuple
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _READ_BYTES = 1 << 16
 _MAX_LINE_BYTES = 1 << 24
 
@@ -19,8 +21,8 @@ _MAX_LINE_BYTES = 1 << 24
 class Record(NamedTuple):
     """A record from the member that starts at ``offset``. Field names are in lower case.
 
-    ``http`` holds the fields of an enclosed HTTP message, whose body is then the ``payload``. ``problem`` says why
-    the record cannot be trusted, and is ``None`` for a sound one.
+    ``http`` holds the fields of an enclosed HTTP message, whose body, without any chunk framing, is then the
+    ``payload``. ``problem`` says why the record cannot be trusted, and is ``None`` for a sound one.
     """
 
     offset: int
@@ -160,22 +162,38 @@ def _read_fields(lines: BinaryIO) -> dict[str, str]:
 
 
 def _verified(offset: int, fields: dict[str, str], block: bytes) -> Record:
-    http, payload = {}, block
-    if fields.get("content-type", "").startswith("application/http"):
+    http, body = {}, block
+    if fields.get("content-type", "").lower().startswith("application/http"):
         message = io.BytesIO(block)
         message.readline()
-        http, payload = _read_fields(message), message.read()
-    covered = {"warc-block-digest": block}
-    # The payload digest of a revisit or a truncated record describes bytes that the record does not hold.
-    if fields.get("warc-type") != "revisit" and "warc-truncated" not in fields:
-        covered["warc-payload-digest"] = payload
-    wrong = [name for name, data in covered.items() if name in fields and not _matches(fields[name], data)]
+        http, body = _read_fields(message), message.read()
+    payload = _joined_chunks(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    covered = {"warc-block-digest": [block]}
+    # The payload digest of a revisit, a truncated record or a segment describes bytes that the record does not hold.
+    if fields.get("warc-type") != "revisit" and fields.keys().isdisjoint({"warc-truncated", "warc-segment-number"}):
+        # The standard digests the joined chunks, but many crawlers digest the body as it was sent.
+        covered["warc-payload-digest"] = [payload, body]
+    wrong = [name for name, readings in covered.items() if name in fields and not _matches(fields[name], readings)]
     return Record(offset, fields, http, payload, f"{wrong[0]} does not match" if wrong else None)
 
 
-def _matches(label: str, data: bytes) -> bool:
+def _joined_chunks(body: bytes) -> bytes:
+    """Undo HTTP's chunked coding. A body that is no whole run of chunks, such as one already joined, stays as it is."""
+    chunks, position = [], 0
+    while head := _CHUNK_HEAD.match(body, position):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[head.end() : end])
+        position = end + 2
+    return body
+
+
+def _matches(label: str, readings: list[bytes]) -> bool:
     try:
         algorithm, value = parse_digest(label)
     except ValueError:
         return False
-    return hashlib.new(algorithm, data).digest() == value
+    return any(hashlib.new(algorithm, data).digest() == value for data in readings)

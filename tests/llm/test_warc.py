@@ -17,6 +17,7 @@ from tests.llm.support import NO_BROADCASTS, prose, stated, write_tables
 from tests.support import assert_same_rows, sample_tables, session_options, tuples
 
 PAGES = "page_id long, url string, html string"
+CHUNKED = b"5\r\none\r\n\r\nA;note=1\r\n0123456789\r\n0\r\n\r\n"
 
 
 def member(block, *fields, length=None):
@@ -75,6 +76,30 @@ def test_offsets_point_at_members_and_foreign_spellings_are_read():
     assert records[0].fields["note"] == "two lines" and read(b"") == []
 
 
+@pytest.mark.parametrize(
+    ("body", "digested", "payload", "problem"),
+    [
+        (CHUNKED, b"one\r\n0123456789", b"one\r\n0123456789", None),
+        (CHUNKED, CHUNKED, b"one\r\n0123456789", None),
+        (CHUNKED, b"other", b"one\r\n0123456789", "warc-payload-digest does not match"),
+        (CHUNKED[:12], CHUNKED[:12], CHUNKED[:12], None),
+        (b"add\r\nno chunks", b"add\r\nno chunks", b"add\r\nno chunks", None),
+    ],
+    ids=["joined", "as sent", "neither", "cut short", "already joined"],
+)
+def test_a_chunked_body_is_joined_and_verified(body, digested, payload, problem):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    digest = f"WARC-Payload-Digest: sha1:{hashlib.sha1(digested).hexdigest()}"
+    (record,) = read(member(block, "Content-Type: application/http", digest))
+    assert (record.payload, record.problem) == (payload, problem)
+
+
+def test_a_first_segment_is_not_held_to_the_digest_of_the_whole_payload():
+    digest = f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'first second').hexdigest()}"
+    (record,) = read(member(b"first", "WARC-Segment-Number: 1", digest))
+    assert (record.payload, record.problem) == (b"first", None)
+
+
 @pytest.mark.parametrize(
     ("damaged", "problem"),
     [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -28,7 +29,12 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle"
 
 # Openings that say what a credential is for. They are no secret and stay as they are.
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsur]_|xox[abp]-|sk-|[sp]k_(?:live|test)_"
+_WEB_TOKEN_PREFIX = "eyJ"
+_ANY_PREFIX = rf"(?:(?:{_KEY_PREFIXES}|{_WEB_TOKEN_PREFIX})(?=[\w-]{{16}}))?"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
+_ASSIGNMENT = r"[\"']? ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S{0,64}\d))"
+_BASE64 = r"[A-Za-z\d+/=]"
+_HEX = "[0-9A-Fa-f]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 
@@ -67,6 +73,18 @@ def _compact(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
+def _has_digit(value: str) -> bool:
+    return any(map(str.isdigit, value))
+
+
+def _ipv6_digits(written: str) -> str:
+    """All 32 hex digits of an address, or none if it is no address."""
+    try:
+        return ipaddress.IPv6Address(written).packed.hex()
+    except ValueError:
+        return ""
+
+
 # Where matches overlap, the one that starts first wins, then the longer, then that of the earlier rule.
 _RULES = (
     _Rule("email", r"\S@\S", r"(?u)([\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})", str.lower),
@@ -74,9 +92,16 @@ _RULES = (
     _Rule(
         "secret",
         rf"(?i:{_SECRET_NAMES})[\"']? ?[=:]",
-        rf"(?i:{_SECRET_NAMES})[\"']? ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S{{0,64}}\d))([^\s\"',;&]{{5,}}[^\s\"',;&.)])",
+        rf"(?i:{_SECRET_NAMES}){_ASSIGNMENT}{_ANY_PREFIX}([^\s\"',;&]{{5,}}[^\s\"',;&.)])",
         is_valid=lambda value: any(map(str.isalnum, value)),
     ),
+    _Rule("secret", rf"{_WEB_TOKEN_PREFIX}[\w-]{{4}}", rf"\b{_WEB_TOKEN_PREFIX}([\w-]{{16,}}+(?:\.[\w-]{{8,}}+){{2}})"),
+    _Rule("secret", r"Bearer \S{20}", rf"\bBearer {_ANY_PREFIX}([\w.~+/-]{{15,}}[\w~+/-])", is_valid=_has_digit),
+    _Rule(
+        "secret",
+        "PRIVATE KEY-----",
+        rf"BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----\s*+((?:\s*+{_BASE64}{{32,}}+)++(?:\s++{_BASE64}++(?=\s*+-----END))?)",
+    ),
     _Rule(
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}",
@@ -93,13 +118,25 @@ _RULES = (
     ),
     _Rule("ssn", r"\d-\d\d-\d{4}", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])", _compact),
     _Rule("ipv4", r"\d\.\d+\.\d+\.\d", rf"(?<!\w|\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)"),
+    _Rule(
+        "ipv6",
+        rf"{_HEX}{{4}}:{_HEX}{{0,4}}:",
+        rf"(?<!\w)({_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{2,7}})(?!\w|[:.]\d)",
+        _ipv6_digits,
+    ),
+    _Rule(
+        "mac",
+        rf"[:-]{_HEX}{{2}}[:-]{_HEX}{{2}}[:-]",
+        rf"(?<![\w-]|\b{_HEX}{{2}}:)({_HEX}{{2}}([:-])(?:{_HEX}{{2}}\2){{4}}{_HEX}{{2}})(?!\w|\2{_HEX})",
+        lambda written: _compact(written).lower(),
+    ),
     _Rule("phone", r"\d{3}[ .-]\d{4}", r"(?<!\w)(?:\+1[ .-]?)?((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})\b", _compact),
     _Rule("phone", r"\+\d", r"(?<!\w)\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?(\(?\d(?:\)?[ .-]?\(?\d){6,11})\b", _compact),
 )
 
 
 class Detector:
-    """Finds emails, phone, card, account and social security numbers, IP addresses, credentials and people.
+    """Finds emails, phone, card, account and social security numbers, network addresses, credentials and people.
 
     A person is a listed given name or a title, followed by a capitalised word. Once a text has named a person,
     each part of the name is also a mention wherever it stands alone in that text.

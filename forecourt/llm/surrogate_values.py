@@ -62,8 +62,9 @@ def spelled_like(written: str, kind: str, surrogate: str) -> str:
         return "".join(cased) + surrogate[len(written) :]
     if kind in ("ipv4", "secret"):
         return surrogate
-    symbols = iter(surrogate)
-    return "".join([*(next(symbols) if old.isalnum() else old for old in written), *symbols])
+    kept = "0" if kind == "ipv6" else ""
+    symbols = (symbol for symbol in (surrogate.upper() if written.isupper() else surrogate) if symbol != kept)
+    return "".join([*(next(symbols) if old.isalnum() and old != kept else old for old in written), *symbols])
 
 
 def _alphabet(letter: str) -> tuple[str, str]:
@@ -115,6 +116,12 @@ def _ipv4(value: str, pick: Pick, extra: int) -> str:
     return ".".join(pick(widest if extra else _OCTETS_BY_WIDTH[len(octet)]) for octet in value.split("."))
 
 
+def _ipv6(value: str, pick: Pick, extra: int) -> str:
+    """The first group tells the type of address and stays. So do zeros, which a spelling may leave out."""
+    digits = value[4:] + "1" * extra
+    return value[:4] + "".join(old if old == "0" else pick("abcdef" if old > "9" else "123456789") for old in digits)
+
+
 def _surname(value: str, pick: Pick, extra: int) -> str:
     ending = next((each for each in GENDERED_ENDINGS if value[2:].endswith(each)), "")
     stem, sounds = value.removesuffix(ending) + value[0] * extra, _alphabet(value[0])
@@ -127,6 +134,8 @@ _MAKERS: dict[str, Callable[[str, Pick, int], str]] = {
     "card": _card,
     "iban": _iban,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
+    "mac": _same_shape,
     "ssn": _same_shape,
     "secret": _same_shape,
     "surname": _surname,

@@ -95,7 +95,8 @@ def with_uplift(past: DataFrame, users: DataFrame, terms: Mapping[str, Term], we
     if len(groups) < 2:
         emailed = not_emailed = ActivationModel.fit(past, terms, logistic(ARM_PENALTY))
     else:
-        weighted = mailing.score(past, "chance").withColumn("weight", F.expr("abs(emailed - chance)") * weight)
+        scored = mailing.score(past, "chance")
+        weighted = materialize(scored.withColumn("weight", F.expr("abs(emailed - chance)") * weight))
 
         def fit_group(group: int) -> ActivationModel:
             rows = weighted.where(F.col("emailed") == group)

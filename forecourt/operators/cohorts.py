@@ -18,6 +18,10 @@ from forecourt.runtime import materialize_as_table
 
 ANCHOR = ["user_id", "t0"]
 
+# Spark decides what to broadcast by file size. Members repeat a few dates, so millions of them would be packed into
+# files that pass for small, and then be unpacked in one process.
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+
 
 @dataclass(frozen=True)
 class Cohort:
@@ -43,7 +47,9 @@ class Cohort:
 
     def materialized(self) -> Cohort:
         """The same cohort computed once. If it proves small, joins drop other users' facts before shuffling."""
-        return self if self.computed else replace(self, members=materialize_as_table(self.members), computed=True)
+        if self.computed:
+            return self
+        return replace(self, members=materialize_as_table(self.members, **_UNPACKED), computed=True)
 
     def with_lookback(self, months: int) -> Cohort:
         """The same members, each counting the purchases of the ``months`` before their own ``t0``."""

@@ -88,3 +88,14 @@ def test_date_filters_skip_the_row_groups_that_a_cohort_cannot_need(spark, tmp_p
     with rows_moved(spark) as moved:
         assert tuples(programme.purchase_features(cohort).select("tx_count")) == [(120,)]
     assert 120 < moved["scanned"] < 170
+
+
+@pytest.mark.parametrize(("days", "broadcast"), [(1, True), (200, False)])
+def test_a_cohort_is_broadcast_only_if_it_has_few_rows_however_well_they_compress(spark, tmp_path, days, broadcast):
+    programme = Programme(spark, write_sources(tmp_path, users=[(user, "2024-01-01") for user in range(500)]))
+    dates = [date(2025, 1, 1) + timedelta(days=day) for day in range(days)]
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        members = programme.scoring_cohort(dates, recent_only=False).materialized().members
+        joined = spark.range(10**7).toDF("user_id").join(members.select("user_id", "t0"), "user_id")
+        assert ("Broadcast" in plan_of(joined)) == broadcast
+    assert members.count() == 500 * days

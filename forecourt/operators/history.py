@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.cohorts import Cohort
 from forecourt.operators.facts import dated
+from forecourt.operators.shuffles import spread, task_count
 from forecourt.operators.skew import HeavyKeys, heavy_keys, is_heavy, salted_join
 from forecourt.runtime import reads_little
 
@@ -47,21 +48,28 @@ def join_per_user(
     *,
     heavy: HeavyKeys | None = None,
     several_anchors: bool = True,
+    copies: int = 1,
 ) -> DataFrame:
     """Join facts to anchors, which hold one row per user and anchor date, and summarise each user's rows.
 
     An ordinary user's facts are shuffled once: the join and every step of the summary share that shuffle.
     A heavy user's facts are joined where they are read, and each step of the summary then spreads them by its
     own, finer key. The broadcast holds at most ``MAX_HEAVY_KEYS`` users times the number of anchor dates.
+
+    The number of tasks follows the size of the facts times ``copies``, about how many rows each fact becomes.
     """
+    tasks = task_count(facts, copies=copies)
 
     def by_user(rows: DataFrame) -> DataFrame:
+        if tasks:
+            wanted = rows.join(anchors, "user_id", "left_semi") if reads_little(anchors) else rows
+            return spread(wanted, tasks, "user_id").join(spread(anchors, tasks, "user_id"), "user_id")
         if not several_anchors:
             return rows.join(anchors, "user_id").repartition("user_id")
         # Shuffling first moves each fact once instead of once per anchor.
         return rows.join(anchors, "user_id", "left_semi").repartition("user_id").join(anchors, "user_id")
 
-    heavy = heavy_keys(facts, "user_id") if heavy is None else heavy
+    heavy = heavy_keys(facts, "user_id", tasks=tasks) if heavy is None else heavy
     if not heavy:
         return summary(by_user(facts))
     of_heavy_user = is_heavy(heavy, "user_id")

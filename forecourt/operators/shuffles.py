@@ -1,0 +1,36 @@
+"""Shuffles whose number of tasks follows the input, so that more data means more tasks and not larger ones.
+
+Left alone, Spark starts from a fixed number of partitions and merges them by their compressed size. That is far too
+coarse where one task joins, multiplies, sorts and groups its rows, and holds them once for each of those steps.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+from forecourt.runtime import stored_bytes
+
+# Session option: the stored bytes whose rows make up one task. The default is about 200,000 purchases.
+TASK_BYTES_OPTION = "spark.forecourt.taskInputBytes"
+DEFAULT_TASK_BYTES = 4 << 20
+
+# Beyond this, tracking shuffle blocks costs more than letting larger tasks spill.
+MAX_TASKS = 20_000
+
+
+def task_count(*frames: DataFrame, copies: int = 1) -> int | None:
+    """How many tasks the frames' tables need if each row becomes ``copies`` rows.
+
+    None if one task per core is enough or their size is unknown, which leaves the choice to Spark.
+    """
+    spark = frames[0].sparkSession
+    per_task = int(spark.conf.get(TASK_BYTES_OPTION, str(DEFAULT_TASK_BYTES)))
+    tasks = min(MAX_TASKS, math.ceil(copies * sum(map(stored_bytes, frames)) / per_task))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def spread(frame: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Deal rows by ``key`` to that many tasks, if any are given. A join or grouping by the key then reuses them."""
+    return frame.repartition(tasks, *key) if tasks else frame

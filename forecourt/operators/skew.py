@@ -46,11 +46,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(frame: DataFrame, *key: str) -> HeavyKeys:
-    """Find the keys that would overload a task. Unless the input is small, this runs a job over a sample."""
+def heavy_keys(frame: DataFrame, *key: str, tasks: int | None = None) -> HeavyKeys:
+    """Find the keys that would overload a task. Unless the input is small, this runs a job over a sample.
+
+    Give ``tasks`` if the rows may be dealt to more tasks than the session's shuffles have.
+    """
     if reads_little(frame):
         return {}
-    return heavy_keys_in_sample(frame.select(*key).sample(sample_fraction(frame.sparkSession), seed=0), *key)
+    sample = frame.select(*key).sample(sample_fraction(frame.sparkSession), seed=0)
+    return heavy_keys_in_sample(sample, *key, tasks=tasks)
 
 
 def sample_fraction(spark: SparkSession) -> float:
@@ -58,13 +62,13 @@ def sample_fraction(spark: SparkSession) -> float:
     return min(1.0, SAMPLE_HITS / min_heavy_rows(spark))
 
 
-def heavy_keys_in_sample(sample: DataFrame, *key: str) -> HeavyKeys:
+def heavy_keys_in_sample(sample: DataFrame, *key: str, tasks: int | None = None) -> HeavyKeys:
     """Like ``heavy_keys``, for callers that drew the sample in a pass which they had to make anyway."""
     spark = sample.sparkSession
     fewest = min_heavy_rows(spark) * sample_fraction(spark)
     frequent = sample.select(F.xxhash64(*key).alias("key")).rollup("key").count().where(F.col("count") >= fewest)
     hits = dict(frequent.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
-    per_slice = max(fewest, hits.pop(None, 0) / (SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    per_slice = max(fewest, hits.pop(None, 0) / (SLICES_PER_PARTITION * max(shuffle_partitions(spark), tasks or 0)))
     return {hashed: math.ceil(count / per_slice) for hashed, count in hits.items() if count > per_slice}
 
 

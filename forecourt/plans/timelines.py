@@ -1,11 +1,13 @@
 """Per-user time series.
 
-Facts are summed per user and day before any window sees them, so a window holds at most one row per
-calendar day, even for a house card.
+The facts of a heavy user, such as a house card, are summed per day before any window sees them, so their
+window holds at most one row per calendar day.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +85,8 @@ def send_day_features(spark: SparkSession, source: Source, settings: Settings =
         materialize_as_table(send_days.selectExpr("user_id", "'email' AS kind", "day")),
     )
     users = programme.users.select("user_id").join(programme.activations(), "user_id", "left")
-    return join_per_user(facts, users, _totals_on_send_days).select(
+    of_ordinary_users = partial(_totals_on_send_days, condense=False)
+    return join_per_user(facts, users, of_ordinary_users, _totals_on_send_days).select(
         "user_id",
         "t0",
         *(or_zero(name).alias(name) for name in ("tx_1m", "tx_3m")),
@@ -93,20 +96,20 @@ def send_day_features(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
-def _totals_on_send_days(facts: DataFrame) -> DataFrame:
+def _totals_on_send_days(facts: DataFrame, condense: bool = True) -> DataFrame:
+    """With ``condense``, rows are summed per day before each window. That changes no result."""
     user = ["user_id", "activated_on"]
     next_sighting = F.lead("day").over(Window.partitionBy("user_id", "tx_id").orderBy("day"))
-    changes = (
-        facts.where("activated_on IS NULL OR day < activated_on")
-        .groupBy(*user, "kind", "tx_id", "day")
-        .agg(*sums("amount"))
-        .withColumn("handover", next_sighting + 1)
-        .select(*user, F.inline(_changes()))
-    )
-    days = changes.groupBy(*user, "t0").agg(*(combine(name).alias(name) for name, combine in _RUNNING.items()))
+    facts = facts.where("activated_on IS NULL OR day < activated_on")
+    if condense:
+        facts = facts.groupBy(*user, "kind", "tx_id", "day").agg(*sums("amount"))
+    changes = facts.withColumn("handover", next_sighting + 1).select(*user, F.inline(_changes()))
+    if condense:
+        changes = changes.groupBy(*user, "t0").agg(*(combine(name).alias(name) for name, combine in _RUNNING.items()))
     so_far = Window.partitionBy("user_id").orderBy("t0")
-    running = days.withColumns({name: combine(name).over(so_far) for name, combine in _RUNNING.items()})
-    return running.where("emailed_on = t0")
+    running = changes.withColumns({name: combine(name).over(so_far) for name, combine in _RUNNING.items()})
+    # The window's frame takes in all changes of a day, so that day's rows are alike.
+    return running.where("emailed_on = t0").distinct()
 
 
 def _changes() -> Column:

@@ -88,11 +88,17 @@ def materialize_as_table(frame: DataFrame, **write_options: str) -> DataFrame:
 
 def reads_little(frame: DataFrame) -> bool:
     """Whether all that a frame reads is under the session's broadcast threshold, and so fits in any task."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    size = sum(int(table.stats().sizeInBytes()) for table in _inputs(frame))
     return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads. Inputs whose size is unknown or only a guess count as 0."""
+    tables = (table for table in _inputs(frame) if table.nodeName() != "LogicalRDD")
+    sizes = (int(table.stats().sizeInBytes()) for table in tables)
+    return sum(size for size in sizes if size < frame.sparkSession._jconf.defaultSizeInBytes())
+
+
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, under the caller's job group. Results keep their order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -105,3 +111,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: s
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _inputs(frame: DataFrame) -> list[Any]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]

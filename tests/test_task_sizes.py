@@ -1,0 +1,46 @@
+"""Large inputs are dealt to more tasks instead of larger ones, and give the same rows."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from forecourt import plans
+from forecourt.operators.shuffles import TASK_BYTES_OPTION, task_count
+from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
+from forecourt.runtime import materialize, stored_bytes
+from tests.support import AS_IF_LARGE, assert_same_rows, session_options, stated
+
+
+@pytest.fixture
+def small_tasks(spark, awkward):
+    """Makes the purchases alone call for more tasks than there are cores."""
+    size = stored_bytes(spark.read.parquet(f"{awkward}/purchases.parquet"))
+    tasks = spark.sparkContext.defaultParallelism + 8
+    with session_options(spark, AS_IF_LARGE | {TASK_BYTES_OPTION: size // tasks}):
+        yield
+
+
+def nobody_heavy(spark):
+    """Among so few users most pass for heavy. This sends all of them along the ordinary route."""
+    return session_options(spark, {MIN_HEAVY_ROWS_OPTION: 10**9})
+
+
+def largest_task_share(rows):
+    counts = rows.select("*", F.spark_partition_id().alias("task")).toArrow().to_pandas().task.value_counts()
+    return counts.max() / counts.sum()
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_tasks_follow_the_size_of_stored_tables_and_ignore_guesses(spark, awkward):
+    rows = spark.read.parquet(f"{awkward}/purchases.parquet")
+    assert task_count(rows.union(rows)) == task_count(rows, copies=2) == pytest.approx(2 * task_count(rows), abs=1)
+    assert task_count(materialize(rows.join(rows.select("tx_id").distinct(), "tx_id"))) is None
+    assert task_count(spark.range(1)) is None
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_send_day_totals_are_shared_between_tasks(spark, awkward):
+    with nobody_heavy(spark):
+        rows = plans.send_day_features(spark, awkward)
+    assert largest_task_share(rows) < 0.4
+    assert_same_rows(rows, stated(awkward, "send_day_features"))
+    assert_same_rows(plans.send_day_features(spark, awkward), stated(awkward, "send_day_features"))

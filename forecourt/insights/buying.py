@@ -15,6 +15,7 @@ from forecourt.operators.cohorts import ANCHOR
 from forecourt.operators.facts import dated
 from forecourt.operators.features import eligible_users
 from forecourt.operators.history import join_per_user, summarise_history
+from forecourt.operators.shuffles import spread, task_count
 from forecourt.operators.skew import salted_join
 from forecourt.programme import Programme
 from forecourt.runtime import materialize
@@ -90,16 +91,31 @@ def payment_mix_by_month(spark: SparkSession, source: Source, settings: Settings
     programme = Programme(spark, source, settings)
     group = F.coalesce(payment_group_of(F.col("payment_method"), settings.codes), F.lit("UNKNOWN"))
     purchases = programme.purchases.select("user_id", "tx_id", "tx_date", "amount", group.alias("payment_group"))
-    mix = (
-        salted_join(purchases, programme.activations(), ["user_id"], "left")
-        .groupBy(
+    tasks, cell = task_count(purchases), ["tx_month", "activated", "payment_group"]
+    # A purchase is a sighting of its transaction and one of its buyer, which has no tx_id and carries the amount.
+    sightings = (
+        salted_join(purchases, programme.activations(), ["user_id"], "left", tasks=tasks, slice_column="slice")
+        .select(
+            "user_id",
+            "slice",
             month_start("tx_date").alias("tx_month"),
             flag(F.col("activated_on") <= F.col("tx_date")).alias("activated"),
             "payment_group",
+            F.inline(F.expr("array(struct(tx_id, NULL AS amount), struct(NULL AS tx_id, amount))")),
         )
+        .groupBy("user_id", "slice", *cell, "tx_id")
+        .agg(*sums("amount"))
+        .select(*cell, "tx_id", F.when(F.col("tx_id").isNull(), F.col("user_id")).alias("buyer"), "amount")
+    )
+    seen = [*cell, "tx_id", "buyer"]
+    mix = (
+        spread(sightings, tasks, *seen)
+        .groupBy(*seen)
+        .agg(*sums("amount"))
+        .groupBy(*cell)
         .agg(
-            F.count_distinct("tx_id").alias("tx_count"),
-            F.count_distinct("user_id").alias("user_count"),
+            F.count("tx_id").alias("tx_count"),
+            F.count("buyer").alias("user_count"),
             money_total("amount").alias("spend"),
         )
     )

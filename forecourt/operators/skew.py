@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.shuffles import spread
 from forecourt.runtime import reads_little
 
 # Session option: a key with fewer rows than this is left to one task, whatever its share.
@@ -105,23 +106,30 @@ def salted_join(
     *,
     left_heavy: HeavyKeys | None = None,
     right_heavy: HeavyKeys | None = None,
+    tasks: int | None = None,
+    slice_column: str | None = None,
 ) -> DataFrame:
     """An equi-join that cuts each heavy key into slices and copies its partners to every slice.
 
     The left side's heavy keys are looked for unless given. The right side is split only where its heavy keys
     are given, and only in an inner join. Other keys join as usual and are never copied.
+
+    ``tasks`` fixes the number of tasks. ``slice_column`` keeps each row's slice, so that a grouping by key and
+    slice can share the join's shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (right_heavy and how != "inner"):
         raise ValueError(f"a {how} join would repeat the rows that are copied to several slices")
     if any(left.schema[name].dataType != right.schema[name].dataType for name in on):
         raise ValueError("keys are recognised by their hash, so they need the same type on both sides")
-    left_heavy = heavy_keys(left, *on) if left_heavy is None else left_heavy
+    left_heavy = heavy_keys(left, *on, tasks=tasks) if left_heavy is None else left_heavy
     right_heavy = {key: slices for key, slices in (right_heavy or {}).items() if key not in left_heavy}
     if not left_heavy and not right_heavy:
-        return left.join(right, list(on), how)
-    salted_left = _with_salt(left, on, split=left_heavy, copied=right_heavy)
-    salted_right = _with_salt(right, on, split=right_heavy, copied=left_heavy)
-    return salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
+        joined = spread(left, tasks, *on).join(spread(right, tasks, *on), list(on), how)
+        return joined.withColumn(slice_column, F.lit(0)) if slice_column else joined
+    salted_left = spread(_with_salt(left, on, split=left_heavy, copied=right_heavy), tasks, *on, "_salt")
+    salted_right = spread(_with_salt(right, on, split=right_heavy, copied=left_heavy), tasks, *on, "_salt")
+    joined = salted_left.join(salted_right, [*on, "_salt"], how)
+    return joined.withColumnRenamed("_salt", slice_column) if slice_column else joined.drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
@@ -154,8 +162,8 @@ def _with_salt(frame: DataFrame, on: Sequence[str], split: HeavyKeys, copied: He
     # each row to the same slice. The partition number parts identical copies.
     own = F.lit(0)
     if split:
-        spread = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), _slices(split, on))
-        own = F.when(is_heavy(split, *on), spread).otherwise(0)
+        any_slice = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), _slices(split, on))
+        own = F.when(is_heavy(split, *on), any_slice).otherwise(0)
     salted = frame.withColumn("_salt", own)
     if not copied:
         return salted

@@ -1,13 +1,16 @@
 """Large inputs are dealt to more tasks instead of larger ones, and give the same rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt import plans
+from forecourt import insights, plans
 from forecourt.operators.shuffles import TASK_BYTES_OPTION, task_count
 from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
 from forecourt.runtime import materialize, stored_bytes
 from tests.support import AS_IF_LARGE, assert_same_rows, session_options, stated
+from tests.test_plans import plan_of
 
 
 @pytest.fixture
@@ -44,3 +47,11 @@ def test_send_day_totals_are_shared_between_tasks(spark, awkward):
     assert largest_task_share(rows) < 0.4
     assert_same_rows(rows, stated(awkward, "send_day_features"))
     assert_same_rows(plans.send_day_features(spark, awkward), stated(awkward, "send_day_features"))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_payment_mix_sizes_both_shuffles_that_carry_purchases(spark, awkward):
+    rows = insights.payment_mix_by_month(spark, awkward)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*(?:_salt|slice|tx_id)#.*\), (\w+)", plan_of(rows))
+    assert shuffles == ["REPARTITION_BY_NUM"] * 3
+    assert_same_rows(rows, stated(awkward, "payment_mix_by_month"))

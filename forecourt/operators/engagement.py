@@ -15,13 +15,16 @@ from forecourt.config import ONE_DAY, Codes
 from forecourt.functions.arithmetic import flag, sums
 from forecourt.operators.cohorts import ANCHOR, Cohort
 from forecourt.operators.identity import resolve_totals
+from forecourt.operators.shuffles import spread, task_count
 
 
 def points_balance(ledger: DataFrame, cohort: Cohort) -> DataFrame:
     """``(user_id, t0, points)``: the net of all movements before ``t0``, null if none has an amount."""
     measures = {"points": F.col("amount")}
     daily = _daily_totals(ledger, "user_id", "entry_date", measures, cohort)
-    return _totals_before_anchor(cohort.members.select(*ANCHOR).join(daily, "user_id"), measures)
+    tasks = _join_tasks(ledger, cohort)
+    anchors = spread(cohort.members.select(*ANCHOR), tasks, "user_id")
+    return _totals_before_anchor(anchors.join(spread(daily, tasks, "user_id"), "user_id"), measures)
 
 
 def email_engagement(emails: DataFrame, links: DataFrame, cohort: Cohort) -> DataFrame:
@@ -49,7 +52,13 @@ def _linked_totals(
     events: DataFrame, links: DataFrame, key: str, day: str, measures: Mapping[str, Column], cohort: Cohort
 ) -> DataFrame:
     daily = _daily_totals(events, key, day, measures, cohort)
-    return _totals_before_anchor(resolve_totals(daily, links, key, cohort.members.select(*ANCHOR)), measures)
+    days = resolve_totals(daily, links, key, cohort.members.select(*ANCHOR), tasks=_join_tasks(events, cohort))
+    return _totals_before_anchor(days, measures)
+
+
+def _join_tasks(facts: DataFrame, cohort: Cohort) -> int | None:
+    """With a single anchor date a key has one total, which is joined in the task that summed it."""
+    return None if cohort.first_t0 == cohort.last_t0 else task_count(facts, cohort.members)
 
 
 def _daily_totals(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import FeatureRules, Settings
 from forecourt.operators.cohorts import ANCHOR
+from forecourt.operators.shuffles import spread, task_count
 
 
 def zero_filled_features(settings: Settings) -> list[str]:
@@ -21,8 +22,10 @@ def assemble_features(
     members: DataFrame, blocks: Iterable[DataFrame], columns: Sequence[str], zero_filled: Sequence[str]
 ) -> DataFrame:
     """Widen each member with blocks that hold at most one row per ``(user_id, t0)``, keeping ``columns``."""
+    tasks = task_count(members, copies=2)
+    members = spread(members, tasks, *ANCHOR)
     for block in blocks:
-        members = members.join(block, ANCHOR, "left")
+        members = members.join(spread(block, tasks, *ANCHOR), ANCHOR, "left")
     return members.selectExpr(
         *(f"coalesce(`{name}`, 0) AS `{name}`" if name in zero_filled else f"`{name}`" for name in columns)
     )

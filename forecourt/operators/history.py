@@ -21,6 +21,9 @@ Summary = Callable[[DataFrame], DataFrame]
 
 _IN_WINDOW = "tx_date >= purchases_from AND tx_date < t0"
 
+# With several anchors a purchase is held once for each window that it lies in, though many lie in none.
+_WINDOWS_PER_PURCHASE = 2
+
 
 def history_before_anchor(purchases: DataFrame, cohort: Cohort) -> DataFrame:
     """Every member's history row by row, with the member's ``t0`` and ``label``."""
@@ -37,6 +40,7 @@ def summarise_history(
         lambda rows: (heavy_summary or summary)(rows.where(_IN_WINDOW)),
         heavy=cohort.heavy_buyers,
         several_anchors=cohort.has_several_anchors,
+        copies=_WINDOWS_PER_PURCHASE if cohort.has_several_anchors else 1,
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import Codes
 from forecourt.functions.codes import digits_to_id, user_id_of
+from forecourt.operators.shuffles import task_count
 from forecourt.operators.skew import HeavyKeys, heavy_keys, heavy_keys_in_sample, salted_join, sample_fraction
 from forecourt.runtime import materialize, reads_little
 
@@ -40,7 +41,8 @@ def profile_keys(facts: DataFrame) -> KeyProfile:
         return KeyProfile(facts, {})
     keys = facts.select("user_key", "user_id", (F.rand(0) < sample_fraction(facts.sparkSession)).alias("sampled"))
     kept = materialize(keys.where(f"sampled OR {_MALFORMED}"))
-    return KeyProfile(kept, heavy_keys_in_sample(kept.where("sampled AND user_id IS NOT NULL"), "user_id"))
+    sample = kept.where("sampled AND user_id IS NOT NULL")
+    return KeyProfile(kept, heavy_keys_in_sample(sample, "user_id", tasks=task_count(facts)))
 
 
 def with_user_id(facts: DataFrame, codes: Codes) -> DataFrame:
@@ -82,11 +84,13 @@ def resolve(events: DataFrame, links: DataFrame, key: str) -> DataFrame:
     return salted_join(events, links, [key], right_heavy=heavy_keys(links, key))
 
 
-def resolve_totals(totals: DataFrame, links: DataFrame, key: str, users: DataFrame | None = None) -> DataFrame:
+def resolve_totals(
+    totals: DataFrame, links: DataFrame, key: str, users: DataFrame | None = None, *, tasks: int | None = None
+) -> DataFrame:
     """Like ``resolve``, for events already summed to a few rows per key, such as one per day.
 
     Given ``users``, only their links are followed and their columns are added. Those columns travel to the
-    events along the links, so the events are never shuffled by user.
+    events along the links, so the events are never shuffled by user. ``tasks`` is as in ``salted_join``.
     """
     followed = links if users is None else salted_join(links, users, ["user_id"])
-    return salted_join(followed, totals, [key], left_heavy=heavy_keys(links, key))
+    return salted_join(followed, totals, [key], left_heavy=heavy_keys(links, key, tasks=tasks), tasks=tasks)

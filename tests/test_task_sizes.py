@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt import insights, plans
+from forecourt import DEFAULTS, Programme, insights, plans
+from forecourt.config import month_ends
 from forecourt.operators.shuffles import TASK_BYTES_OPTION, task_count
 from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
 from forecourt.runtime import materialize, stored_bytes
@@ -55,3 +56,12 @@ def test_payment_mix_sizes_both_shuffles_that_carry_purchases(spark, awkward):
     shuffles = re.findall(r"Exchange hashpartitioning\(.*(?:_salt|slice|tx_id)#.*\), (\w+)", plan_of(rows))
     assert shuffles == ["REPARTITION_BY_NUM"] * 3
     assert_same_rows(rows, stated(awkward, "payment_mix_by_month"))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_snapshot_features_are_shared_between_tasks(spark, awkward):
+    programme = Programme(spark, awkward)
+    cohort = programme.scoring_cohort(month_ends(DEFAULTS.scoring.as_of, 12), recent_only=False)
+    with nobody_heavy(spark):
+        assert largest_task_share(programme.purchase_features(cohort)) < 0.4
+    assert_same_rows(plans.scoring_snapshot_backfill(spark, awkward), stated(awkward, "scoring_snapshot_backfill"))

@@ -15,6 +15,7 @@ from forecourt.functions.arithmetic import flag
 from forecourt.functions.dates import follows_within
 from forecourt.models.propensity import ActivationModel, Term, model_terms
 from forecourt.operators.facts import stack
+from forecourt.operators.shuffles import spread, task_count
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, materialize
 from forecourt.sources import Source
@@ -88,5 +89,7 @@ def time_to_activation_model(
 
 def _snapshots(programme: Programme, dates: Sequence[date], known_through: date) -> DataFrame:
     """The scoring sets of several dates, with each user's activation date if it is known by then."""
-    rows = programme.dataset(programme.scoring_cohort(dates))
-    return materialize(rows.join(programme.activations(before=known_through + ONE_DAY), "user_id", "left"))
+    cohort = programme.scoring_cohort(dates).materialized()
+    rows, activations = programme.dataset(cohort), programme.activations(before=known_through + ONE_DAY)
+    tasks = task_count(cohort.members, activations)
+    return materialize(spread(rows, tasks, "user_id").join(spread(activations, tasks, "user_id"), "user_id", "left"))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt import DEFAULTS, Programme, insights, plans
+from forecourt import DEFAULTS, Programme, insights, models, plans
 from forecourt.config import month_ends
 from forecourt.operators.shuffles import TASK_BYTES_OPTION, task_count
 from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
@@ -65,3 +65,10 @@ def test_snapshot_features_are_shared_between_tasks(spark, awkward):
     with nobody_heavy(spark):
         assert largest_task_share(programme.purchase_features(cohort)) < 0.4
     assert_same_rows(plans.scoring_snapshot_backfill(spark, awkward), stated(awkward, "scoring_snapshot_backfill"))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_walk_forward_snapshots_are_shared_between_tasks(spark, awkward):
+    scores = models.walk_forward_scores(spark, awkward, scored_months=1)
+    assert scores.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert_same_rows(scores.select("user_id"), stated(awkward, "scoring_set").select(["user_id"]))

@@ -18,6 +18,7 @@ from forecourt.operators.engagement import email_measures
 from forecourt.operators.facts import dated, stack
 from forecourt.operators.history import join_per_user
 from forecourt.operators.identity import resolve_totals
+from forecourt.operators.shuffles import task_count
 from forecourt.programme import Programme
 from forecourt.runtime import materialize_as_table
 from forecourt.sources import Source
@@ -51,22 +52,27 @@ def user_daily_timeline(spark: SparkSession, source: Source, settings: Settings
     email_totals = {name: F.sum(value) for name, value in email_measures().items()}
     emails = per_day(programme.emails, "contact_key", "event_on", **email_totals)
     views = per_day(programme.views, "device_id", "event_date", app_views=F.count("*"))
-    days = stack(
-        per_day(programme.purchases, "user_id", "tx_date", tx_count=F.count_distinct("tx_id"), spend=F.sum("amount")),
+    own = stack(
+        programme.purchases.selectExpr("user_id", "tx_date AS fact_date", "tx_id", "amount AS spend"),
         programme.ledger.selectExpr("user_id", "entry_date AS fact_date", "amount AS net_points"),
         programme.activity.selectExpr("user_id", "date(activity_at) AS fact_date", "1 AS app_transactions"),
-        resolve_totals(emails, programme.contact_links, "contact_key"),
-        resolve_totals(views, programme.device_links, "device_id"),
     )
-    counts = ("emails_sent", "emails_opened", "app_views", "app_transactions")
-    timeline = days.groupBy("user_id", "fact_date").agg(
-        or_zero(F.sum("tx_count")).alias("tx_count"),
-        money_total("spend").alias("spend"),
-        money_total("net_points").alias("net_points"),
-        *(or_zero(F.sum(name)).alias(name) for name in counts),
+    linked = stack(
+        resolve_totals(emails, programme.contact_links, "contact_key", tasks=task_count(emails)).drop("contact_key"),
+        resolve_totals(views, programme.device_links, "device_id", tasks=task_count(views)).drop("device_id"),
     )
-    # An inner join stays above the grouping, whereas Spark would push a semi join down to the raw rows.
-    return timeline.join(programme.users.select("user_id"), "user_id")
+
+    def timeline(facts: DataFrame) -> DataFrame:
+        counts = ("emails_sent", "emails_opened", "app_views", "app_transactions")
+        return facts.groupBy("user_id", "fact_date").agg(
+            F.count_distinct("tx_id").alias("tx_count"),
+            money_total("spend").alias("spend"),
+            money_total("net_points").alias("net_points"),
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
+        )
+
+    # The facts are read once to find heavy users and once for each route, so links are followed beforehand.
+    return join_per_user(stack(own, materialize_as_table(linked)), programme.users.select("user_id"), timeline)
 
 
 def send_day_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -72,3 +72,12 @@ def test_walk_forward_snapshots_are_shared_between_tasks(spark, awkward):
     scores = models.walk_forward_scores(spark, awkward, scored_months=1)
     assert scores.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert_same_rows(scores.select("user_id"), stated(awkward, "scoring_set").select(["user_id"]))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_daily_timelines_are_shared_between_tasks(spark, awkward):
+    with nobody_heavy(spark):
+        rows = plans.user_daily_timeline(spark, awkward)
+    assert largest_task_share(rows) < 0.4
+    assert_same_rows(rows, stated(awkward, "user_daily_timeline"))
+    assert_same_rows(plans.user_daily_timeline(spark, awkward), stated(awkward, "user_daily_timeline"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.config import DEFAULTS, Codes, Settings
 from forecourt.functions.arithmetic import money_total
 from forecourt.functions.codes import category_of, is_in_scope
-from forecourt.functions.dates import month_label
+from forecourt.functions.dates import month_label, week_start
 from forecourt.operators import history, identity, purchases
 from forecourt.operators.facts import dated, stack
+from forecourt.operators.shuffles import task_count
 from forecourt.programme import Programme
 from forecourt.runtime import materialize, output_folder
 from forecourt.sources import Source, Sources, StoredTable
@@ -99,7 +100,10 @@ def validated_purchase_load(
     raw = Sources(spark, source, settings.names)["purchases"]
     # Until they are set aside, rows that are not loaded carry their status in place of a month.
     status = F.col("tx_month").alias("status")
-    with checked.replacing(checked.clustered(_sorted_purchases(raw, settings.codes)), _NOT_LOADED) as rest:
+    # A large source is written week by week, and its set-aside rows, whose status spans all months, day by day.
+    period = F.when(F.col("tx_month").isin(*_NOT_LOADED), F.col("tx_date")).otherwise(week_start(F.col("tx_date")))
+    rows = checked.clustered(_sorted_purchases(raw, settings.codes), within=period if task_count(raw) else None)
+    with checked.replacing(rows, _NOT_LOADED) as rest:
         quarantine.replace(rest.select(*raw.columns, status).where("status != 'out_of_scope'"))
         unloaded = materialize(_monthly_totals(rest, status))
     return _monthly_totals(checked.read(), F.lit("loaded").alias("status")).union(unloaded)

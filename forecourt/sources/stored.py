@@ -116,13 +116,17 @@ class StoredTable(VersionedFolder):
             pieces = pieces.where(F.col(name).between(*(F.lit(end).cast(kind) for end in ends)))
         return self._current(lookup(pieces, keys, *keys.columns, how="left_semi"))
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """Rows regrouped for writing, so that a small partition gets one file and a large one many tasks.
 
-        Only adaptive execution can split the large ones, so without it the rows stay where they are.
+        Only adaptive execution can split the large ones, so without it the rows stay where they are. It never
+        parts rows that were read together and goes by compressed size, so ``within`` can divide partitions further.
         """
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        return rows.hint("rebalance", self.partition_by) if adaptive else rows
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            return rows
+        if within is None:
+            return rows.hint("rebalance", self.partition_by)
+        return rows.withColumn("_within", within).hint("rebalance", self.partition_by, "_within").drop("_within")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from forecourt.config import month_ends
 from forecourt.operators.shuffles import TASK_BYTES_OPTION, task_count
 from forecourt.operators.skew import MIN_HEAVY_ROWS_OPTION
 from forecourt.runtime import materialize, stored_bytes
-from tests.support import AS_IF_LARGE, assert_same_rows, session_options, stated
+from tests.support import AS_IF_LARGE, assert_same_rows, purchase, session_options, stated, write_sources
 from tests.test_plans import plan_of
 
 
@@ -81,3 +82,17 @@ def test_daily_timelines_are_shared_between_tasks(spark, awkward):
     assert largest_task_share(rows) < 0.4
     assert_same_rows(rows, stated(awkward, "user_daily_timeline"))
     assert_same_rows(plans.user_daily_timeline(spark, awkward), stated(awkward, "user_daily_timeline"))
+
+
+def test_no_task_writes_a_whole_month_of_a_large_load(spark, tmp_path):
+    bought = [
+        purchase(number, str(number), f"2025-03-{number % 31 + 1:02d}", merchant=merchant)
+        for number in range(620)
+        for merchant in ("FUEL", "OTHER")
+    ]
+    folder = write_sources(tmp_path / "source", purchases=bought)
+    with session_options(spark, {TASK_BYTES_OPTION: 1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = plans.validated_purchase_load(spark, folder, output=tmp_path / "load")
+    assert_same_rows(totals, stated(folder, "validated_purchase_load"))
+    written = [pq.read_metadata(path).num_rows for path in (tmp_path / "load/purchases").rglob("*.parquet")]
+    assert sum(written) == 620 and max(written) < 620

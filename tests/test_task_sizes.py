@@ -68,9 +68,12 @@ def test_snapshot_features_are_shared_between_tasks(spark, awkward):
     assert_same_rows(plans.scoring_snapshot_backfill(spark, awkward), stated(awkward, "scoring_snapshot_backfill"))
 
 
-@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.usefixtures("as_if_large")
 def test_walk_forward_snapshots_are_shared_between_tasks(spark, awkward):
-    scores = models.walk_forward_scores(spark, awkward, scored_months=1)
+    size = stored_bytes(spark.read.parquet(f"{awkward}/app_activity.parquet"))
+    per_task = size // spark.sparkContext.defaultParallelism
+    with nobody_heavy(spark), session_options(spark, {TASK_BYTES_OPTION: per_task}):
+        scores = models.walk_forward_scores(spark, awkward, scored_months=1)
     assert scores.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert_same_rows(scores.select("user_id"), stated(awkward, "scoring_set").select(["user_id"]))
 

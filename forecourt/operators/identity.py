@@ -53,11 +53,15 @@ def with_user_id(facts: DataFrame, codes: Codes) -> DataFrame:
 
 
 def report_malformed_keys(tables: Mapping[str, DataFrame], strict: bool = False) -> dict[str, int]:
-    """Count, per table, the rows that have a ``user_key`` but no ``user_id``. Log them, or raise if strict."""
-    malformed = [
-        facts.where(_MALFORMED).select(F.lit(name).alias("table"), "user_key") for name, facts in tables.items()
-    ]
-    summary = reduce(DataFrame.union, malformed).groupBy("table").agg(F.count("*"), F.max("user_key"))
+    """Count, per table, the rows that have a ``user_key`` but no ``user_id``. Log them, or raise if strict.
+
+    A table that is already grouped says in ``rows`` how many rows each of its own stands for.
+    """
+    malformed = []
+    for name, facts in tables.items():
+        weight = F.col("rows") if "rows" in facts.columns else F.lit(1)
+        malformed.append(facts.where(_MALFORMED).select(F.lit(name).alias("table"), "user_key", weight.alias("rows")))
+    summary = reduce(DataFrame.union, malformed).groupBy("table").agg(F.sum("rows"), F.max("user_key"))
     found = sorted(summary.collect())
     if found:
         details = "; ".join(f"{rows} in {table}, such as {example!r}" for table, rows, example in found)

@@ -51,8 +51,8 @@ class ModelDataset:
 def _keys_read(programme: Programme, start: date, end: date, activity_end: date) -> dict[str, DataFrame]:
     return {
         "purchases": programme.buyer_keys(start, end).suspects,
-        "app_activity": dated(programme.keyed("app_activity"), "activity_at", end=activity_end),
-        "points_ledger": dated(programme.keyed("points_ledger"), "entry_date", end=end),
+        "app_activity": dated(programme.suspects("app_activity"), "activity_at", end=activity_end),
+        "points_ledger": dated(programme.suspects("points_ledger"), "entry_date", end=end),
     }
 
 
@@ -67,7 +67,7 @@ def _scoring_keys(programme: Programme) -> dict[str, DataFrame]:
 
 
 def _outcome_keys(programme: Programme) -> dict[str, DataFrame]:
-    return {"app_activity": programme.keyed("app_activity")}
+    return {"app_activity": programme.suspects("app_activity")}
 
 
 TRAINING = ModelDataset(

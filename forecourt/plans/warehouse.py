@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.config import DEFAULTS, Settings
 from forecourt.operators.facts import stack
 from forecourt.plans.release import RELEASED
+from forecourt.plans.shared import SharedProgramme
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, output_folder
 from forecourt.sources import Source
@@ -40,6 +41,7 @@ def deliver_model_tables(
     for table in tables.values():
         require_replaceable(spark, table)
 
-    deliveries = [partial(each.deliver, programme, f"{folder}/{each.name}", tables[each], strict) for each in RELEASED]
+    shared = SharedProgramme(programme)
+    deliveries = [partial(each.deliver, shared, f"{folder}/{each.name}", tables[each], strict) for each in RELEASED]
     in_parallel(spark, deliveries)
     return stack(*(spark.table(tables[each]).select(F.lit(each.name).alias("dataset"), "*") for each in RELEASED))

@@ -47,6 +47,10 @@ class Programme:
             self._buyer_keys[start, end] = identity.profile_keys(rows)
         return self._buyer_keys[start, end]
 
+    def suspects(self, table: str) -> DataFrame:
+        """The rows of a table in which to look for malformed keys."""
+        return self.keyed(table)
+
     def attributed(self, table: str) -> DataFrame:
         """The rows of ``keyed`` that have a user id and a date. Others count for nobody."""
         return self.keyed(table).where(f"{DATE_COLUMNS[table]} IS NOT NULL AND user_id IS NOT NULL")

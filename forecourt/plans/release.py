@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.config import DEFAULTS, Settings
 from forecourt.operators.facts import stack
 from forecourt.plans.datasets import OUTCOMES, SCORING, TRAINING, ModelDataset
+from forecourt.plans.shared import SharedProgramme
 from forecourt.programme import Programme
 from forecourt.runtime import in_parallel, output_folder
 from forecourt.sources import Source, StoredTable
@@ -36,15 +37,22 @@ def publish_model_datasets(
     programme = Programme(spark, source, settings)
     programme.sources.check()
     folder = output_folder(spark, output, "release")
+    files = {dataset: programme.sources.fingerprint(*dataset.tables) for dataset in RELEASED}
+
+    def is_due(dataset: ModelDataset) -> bool:
+        notes = StoredTable(spark, f"{folder}/{dataset.name}").notes
+        same_files = files[dataset] is not None and notes.get("files") == files[dataset]
+        current = same_files and notes["parameters"] == dataset.parameters(programme)
+        return rebuild or not current or (strict and any(notes["malformed_keys"].values()))
+
+    due = [dataset for dataset in RELEASED if is_due(dataset)]
+    builder = SharedProgramme(programme) if TRAINING in due and SCORING in due else programme
 
     def ensure_stored(dataset: ModelDataset) -> StoredTable:
         stored = StoredTable(spark, f"{folder}/{dataset.name}")
-        files = programme.sources.fingerprint(*dataset.tables)
-        same_files = files is not None and stored.notes.get("files") == files
-        current = same_files and stored.notes["parameters"] == dataset.parameters(programme)
-        if rebuild or not current or (strict and any(stored.notes["malformed_keys"].values())):
-            rows, notes = dataset.checked_rows(programme, strict)
-            stored.replace(rows, files=files, **notes)
+        if dataset in due:
+            rows, notes = dataset.checked_rows(builder, strict)
+            stored.replace(rows, files=files[dataset], **notes)
         return stored
 
     tables = in_parallel(spark, [partial(ensure_stored, dataset) for dataset in RELEASED])

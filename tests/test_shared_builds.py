@@ -11,7 +11,16 @@ from forecourt.plans.release import RELEASED
 from forecourt.plans.shared import SharedProgramme
 from forecourt.runtime import in_parallel
 from forecourt.sources import export_notes
-from tests.support import AS_IF_LARGE, assert_same_rows, key, purchase, rows_moved, session_options, write_sources
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    key,
+    purchase,
+    rows_moved,
+    session_options,
+    stated,
+    write_sources,
+)
 
 LOG_ROWS = 2000
 
@@ -40,6 +49,18 @@ def test_a_delivery_reads_each_log_once(spark, three_long_logs):
     assert [row.emails_sent for row in delivered.collect()] == [LOG_ROWS] * 2
 
 
+def test_a_release_reads_each_log_once_and_a_restart_only_what_is_still_needed(spark, three_long_logs, tmp_path):
+    def logs_read(settings):
+        with rows_moved(spark) as moved:
+            manifest = plans.publish_model_datasets(spark, three_long_logs, settings, output=tmp_path / "release")
+        assert_same_rows(manifest, stated(three_long_logs, "publish_model_datasets"))
+        return moved["scanned"] // LOG_ROWS
+
+    assert logs_read(DEFAULTS) == 3
+    assert logs_read(DEFAULTS) == 0
+    assert logs_read(DEFAULTS.changed(outcome={"last_day": date(2025, 10, 2)})) < 3
+
+
 @pytest.mark.parametrize(
     ("as_of", "options"),
     [

Shuffle each row once in source_quality_report

Symptom: source_quality_report wrote and read 459 MB of shuffle for 0.11 GB of input, and its projected disk use of 4.14 times the input was over the limit of 4 (the profiler).
Evidence: Each table was shuffled by all its columns to find repeats (337 MB), and again by key to count distinct keys (122 MB). Summing before the first shuffle removed only 4% of the rows.
Fix: One shuffle and sort by key gives both counts, still by comparing the values themselves, with tasks that follow the input size. A sample finds heavy keys, which are cut into slices, and mass copies of one row, which are summed first. Nothing is broadcast.
Effect: at 1 GB of input CPU 757 -> 777 s, shuffle 5.06 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 2.23 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 3567 -> 2533 s, shuffle 32.04 -> 18.95 GB, spill 11.78 -> 0.00 GB, read 6.68 -> 13.36 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 757 -> 744 s, shuffle 4.69 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 2.15 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import DEFAULTS, Settings
-from forecourt.functions.arithmetic import money_total, or_zero, sums
+from forecourt.functions.arithmetic import flag, money_total, or_zero, sums
 from forecourt.functions.dates import day_of
 from forecourt.operators.facts import stack
 from forecourt.operators.identity import with_user_id
-from forecourt.operators.skew import per_key, salted_join
+from forecourt.operators.shuffles import task_count
+from forecourt.operators.skew import heavy_keys_in_sample, is_heavy, per_key, salted_join, sample_fraction
 from forecourt.programme import Programme
+from forecourt.runtime import in_parallel, materialize, reads_little
 from forecourt.sources import DATE_COLUMNS, FACT_TABLES, SCHEMAS, Source, Sources, key_column
 
 
@@ -25,7 +29,8 @@ def source_quality_report(
     """
     sources = Sources(spark, source, settings.names)
     sources.check()
-    return stack(*(_profile(name, sources[name], late_after_days) for name in SCHEMAS)).select(
+    profiles = in_parallel(spark, [partial(_profile, name, sources[name], late_after_days) for name in SCHEMAS])
+    return stack(*profiles).select(
         "source_table",
         "row_count",
         "null_keys",
@@ -140,14 +145,20 @@ def repeated_transaction_audit(spark: SparkSession, source: Source, settings: Se
 
 
 def _profile(name: str, table: DataFrame, late_after_days: int) -> DataFrame:
-    key = F.col(key_column(name))
-    per_version = [F.count("*").alias("rows")]
+    """One shuffle and sort by key serves both distinct counts, by marking the first row of each key and version."""
+    key, kinds = key_column(name), dict(table.drop("loaded_at").dtypes)
+    # A shuffle compresses better with the texts side by side, and the numbers and times, which vary most, last.
+    content = sorted(kinds, key=lambda column: {"date": 0, "string": 1}.get(kinds[column], 2))
+    counters = [F.lit(1).alias("rows")]
+
+    keyed, cut = F.col(key).isNotNull(), F.col("slice").isNotNull()
+    whole_keys, cut_keys = F.count_if(F.col("new_key") & keyed & ~cut), F.count_distinct(F.when(cut, F.col(key)))
     per_table = [
         F.lit(name).alias("source_table"),
         or_zero(F.sum("rows")).alias("row_count"),
-        or_zero(F.sum(F.when(key.isNull(), F.col("rows")))).alias("null_keys"),
-        F.count_distinct(key).alias("distinct_keys"),
-        or_zero(F.sum(F.col("rows") - 1)).alias("repeated_rows"),
+        or_zero(F.sum(F.when(~keyed, F.col("rows")))).alias("null_keys"),
+        (whole_keys + cut_keys).alias("distinct_keys"),
+        (or_zero(F.sum("rows")) - F.count_if("new_version")).alias("repeated_rows"),
     ]
     if name in DATE_COLUMNS:
         day = day_of(DATE_COLUMNS[name])
@@ -157,7 +168,31 @@ def _profile(name: str, table: DataFrame, late_after_days: int) -> DataFrame:
             F.max(day).alias("last_date"),
         ]
         if name in FACT_TABLES:
-            per_version.append(F.count_if(F.datediff(day_of("loaded_at"), day) > late_after_days).alias("late"))
+            counters.append(flag(F.datediff(day_of("loaded_at"), day) > late_after_days).alias("late"))
             per_table.append(or_zero(F.sum("late")).alias("late_rows"))
-    content = [column for column in table.columns if column != "loaded_at"]
-    return table.groupBy(*content).agg(*per_version).select(*per_table)
+
+    rows = _dealt_by_key(table.select(*counters, *content), key, content)
+    # Keys tend to share a long prefix, so their hash leads the sort. Only the values decide what is equal.
+    in_order = Window.partitionBy(F.hash(key), key, "slice").orderBy(*(column for column in content if column != key))
+    position, version_start = F.row_number().over(in_order), F.rank().over(in_order)
+    return rows.withColumns({"new_key": position == 1, "new_version": position == version_start}).select(*per_table)
+
+
+def _dealt_by_key(rows: DataFrame, key: str, content: list[str]) -> DataFrame:
+    """Deal rows to tasks by key and ``slice``, which is null unless the key is heavy. Equal rows stay together.
+
+    No slice can part the copies of one row, so where those are heavy themselves their counters are summed first.
+    """
+    # A task holds a row while it is sorted, and may hold it again in the window.
+    tasks, heavy = task_count(rows, copies=2), {}
+    if not reads_little(rows):
+        sample = materialize(rows.select(*content).sample(sample_fraction(rows.sparkSession), seed=0))
+        heavy = heavy_keys_in_sample(sample, key, tasks=tasks)
+        if heavy and (heavy_rows := heavy_keys_in_sample(sample, *content, tasks=tasks)):
+            copied = is_heavy(heavy_rows, *content)
+            summed = rows.where(copied).groupBy(*content).agg(*sums(*rows.drop(*content).columns))
+            rows = rows.where(~copied).unionByName(summed)
+    any_slice = F.pmod(F.hash(*content), F.lit(max(heavy.values(), default=1)))
+    sliced = rows.withColumn("slice", F.when(is_heavy(heavy, key), any_slice))
+    by = [key, "slice"] if heavy else [key]
+    return sliced.repartition(tasks, *by) if tasks else sliced.repartition(*by)
